@@ -67,11 +67,29 @@ def category_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def frequency_index(df: DataFrame, cols: list[str]) -> DataFrame:
     """Index values by frequency: the most frequent is 0, ties by value ascending."""
-    counts = value_counts(df, cols)
+    return index_counts(value_counts(df, cols))
+
+
+def index_counts(counts: DataFrame) -> DataFrame:
+    """Number ``feature, value, n`` rows by descending n, ties by value ascending."""
     w = Window.partitionBy("feature").orderBy(F.desc("n"), F.asc("value"))
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
 
+def checked_frequency_index(df: DataFrame, cols: list[str], max_width: int = MAX_ONE_HOT_WIDTH) -> tuple[DataFrame, dict[str, int]]:
+    """Frequency dictionary and widths of ``cols``, failing when a column is too wide.
+
+    The exact counts are one distributed aggregate; only the per-feature
+    widths reach the driver, and the ranking window runs after the check.
+    """
+    counts = value_counts(df, cols).checkpoint(eager=True)
+    widths = {r["feature"]: int(r["w"]) for r in counts.groupBy("feature").agg(F.count(F.lit(1)).alias("w")).collect()}
+    for c, w in widths.items():
+        if w > max_width:
+            raise ValueError(f"categorical feature {c} has {w} values; over {max_width}")
+    return index_counts(counts), widths
+
+
 def dictionary_widths(dictionary: DataFrame) -> dict[str, int]:
     """Width of every feature of a dictionary, read to the driver (one row per feature)."""
     return {r["feature"]: int(r["w"]) for r in dictionary.groupBy("feature").agg(F.count(F.lit(1)).alias("w")).collect()}

@@ -58,17 +58,55 @@ def assign(points: DataFrame, packed: DataFrame, keys: list[str], small: bool =
     )
 
 
-def centers_of(assigned: DataFrame, keys: list[str], dim: int, weight: str | None = None) -> DataFrame:
-    """Exact weighted means per ``(group, cluster)``: ``keys, cluster_id, n, center``."""
-    w = F.col(weight).cast("decimal(18,0)") if weight else F.lit(1).cast("decimal(18,0)")
-    sums = [
-        F.sum(fixed_point(F.col("features")[j]).cast("decimal(20,0)") * w).alias(f"_s{j}") for j in range(dim)
-    ]
+LONG_SUM_LIMIT = (1 << 63) - 1
+
+
+def sum_type(max_abs_coordinate: float, total_weight: int) -> str:
+    """Narrowest exact type for sums of fixed-point coordinates times weights.
+
+    Long arithmetic is exact, and so independent of order, while no partial
+    sum can exceed the bound; beyond it the sums are decimals.
+    """
+    bound = (abs(max_abs_coordinate) * FIXED_POINT_SCALE + 1) * max(int(total_weight), 1)
+    return "long" if bound < LONG_SUM_LIMIT else "decimal(38,0)"
+
+
+def sum_bounds(points: DataFrame, weight: str | None = None) -> tuple[int, float, int]:
+    """Dimension, largest absolute coordinate and total weight of ``points``."""
+    w = F.sum(weight) if weight else F.count(F.lit(1))
+    r = points.agg(
+        F.max(F.size("features")),
+        F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))),
+        w,
+    ).first()
+    return int(r[0] or 0), float(r[1] or 0.0), int(r[2] or 0)
+
+
+def _mean_exprs(dim: int, weight: str | None, exact: str = "decimal(38,0)") -> list[Column]:
+    if exact == "long":
+        w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+        sums = [F.sum(fixed_point(F.col("features")[j]) * w).alias(f"_s{j}") for j in range(dim)]
+    else:
+        w = F.col(weight).cast("decimal(18,0)") if weight else F.lit(1).cast("decimal(18,0)")
+        sums = [
+            F.sum(fixed_point(F.col("features")[j]).cast("decimal(20,0)") * w).alias(f"_s{j}") for j in range(dim)
+        ]
     n = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    agg = assigned.groupBy(*keys, "cluster_id").agg(n.cast("long").alias("n"), *sums)
+    return [n.cast("long").alias("n"), *sums]
+
+
+def _center_expr(dim: int) -> Column:
     denom = F.col("n").cast("double") * F.lit(float(FIXED_POINT_SCALE))
-    center = F.array(*[F.col(f"_s{j}").cast("double") / denom for j in range(dim)])
-    return agg.select(*keys, "cluster_id", "n", center.alias("center"))
+    return F.array(*[F.col(f"_s{j}").cast("double") / denom for j in range(dim)]).alias("center")
+
+
+def centers_of(
+    assigned: DataFrame, keys: list[str], dim: int, weight: str | None = None, exprs: tuple | None = None
+) -> DataFrame:
+    """Exact weighted means per ``(group, cluster)``: ``keys, cluster_id, n, center``."""
+    aggs, center = exprs if exprs is not None else (_mean_exprs(dim, weight), _center_expr(dim))
+    agg = assigned.groupBy(*keys, "cluster_id").agg(*aggs)
+    return agg.select(*keys, "cluster_id", "n", center)
 
 
 def lloyd(
@@ -79,6 +117,7 @@ def lloyd(
     max_iter: int = 10,
     weight: str | None = None,
     small: bool = True,
+    exact: str = "decimal(38,0)",
 ) -> tuple[DataFrame, int]:
     """Run Lloyd iterations for every group at once.
 
@@ -88,14 +127,16 @@ def lloyd(
     ``max_iter`` iterations or as soon as no centre moves, which cannot change
     the result.  Returns the final centres, with ``n`` the points assigned in
     the last iteration, and the number of iterations run.  Centres are
-    checkpointed each iteration so the plan does not grow.
+    checkpointed each iteration so the plan does not grow.  ``exact`` is the
+    type of the coordinate sums (see :func:`sum_type`).
     """
     checkpoint_root(points.sparkSession)
     current = centers.select(*keys, "cluster_id", "center", F.lit(0).cast("long").alias("n"))
+    exprs = (_mean_exprs(dim, weight, exact), _center_expr(dim))
     done = 0
     for _ in range(max_iter):
         assigned = assign(points, pack_centers(current, keys), keys, small)
-        moved = centers_of(assigned, keys, dim, weight)
+        moved = centers_of(assigned, keys, dim, weight, exprs)
         nxt = (
             current.alias("o")
             .join(moved.alias("m"), [*keys, "cluster_id"], "left")
@@ -154,11 +195,11 @@ def kmeans_by_group(
     cluster: ``cluster_id, n, center`` (n rows assigned to the final centres).
     """
     collapsed = points.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    stats = collapsed.agg(F.countDistinct(*group_cols) if group_cols else F.lit(1), F.max(F.size("features"))).first()
-    n_groups, dim = int(stats[0]), int(stats[1] or 0)
+    n_groups = collapsed.select(*group_cols).distinct().count() if group_cols else 1
+    dim, max_abs, total = sum_bounds(collapsed, "w")
     small = broadcast_ok(n_groups, k, dim)
     init = init_centers(collapsed, group_cols, k, seed).checkpoint(eager=True)
-    centers, _ = lloyd(collapsed, init, group_cols, dim, max_iter, "w", small)
+    centers, _ = lloyd(collapsed, init, group_cols, dim, max_iter, "w", small, sum_type(max_abs, total))
     final = assign(collapsed, pack_centers(centers, group_cols), group_cols, small)
     sizes = final.groupBy(*group_cols, "cluster_id").agg(F.sum("w").cast("long").alias("n"))
     return sizes.join(centers.select(*group_cols, "cluster_id", "center"), [*group_cols, "cluster_id"])
@@ -182,13 +223,13 @@ def kmeans_fit(
         return _mllib_fit(points, k, max_iter, seed)
     tagged = points.withColumn("_all", F.lit(0))
     collapsed = tagged.groupBy("_all", "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    dim = int(collapsed.agg(F.max(F.size("features"))).first()[0] or 0)
+    dim, max_abs, total = sum_bounds(collapsed, "w")
     if init_centers_df is not None:
         start = init_centers_df.select(F.lit(0).alias("_all"), "cluster_id", F.col("center").cast("array<double>").alias("center"))
     else:
         start = init_centers(collapsed, ["_all"], k, seed)
     start = start.checkpoint(eager=True)
-    centers, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True)
+    centers, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True, sum_type(max_abs, total))
     return centers.select("cluster_id", "n", "center")
 
 

@@ -24,16 +24,21 @@ finished depth.
 
 from __future__ import annotations
 
+import logging
 import os
+import time
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from segtree.operators import kmeans
+from segtree.operators import kmeans, local_tree
 from segtree.session import work_dir
 
+log = logging.getLogger("segtree.tree")
+
 NODE_COLUMNS = ["node_id", "parent_id", "depth", "cluster_id", "n_rows", "is_leaf", "stop_reason"]
 
 
@@ -110,6 +115,20 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Distinct points per partition on the distributed path: the work per point
+# is CPU-bound, so partitions are kept small enough to use every core.
+POINTS_PER_PARTITION = 50_000
+
+
+def _partitions(spark: SparkSession, n_points: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-n_points // POINTS_PER_PARTITION))
+
+
+# A node whose distinct points times dimensions fit this many cells has its
+# whole subtree grown inside one task (see segtree.operators.local_tree).
+LOCAL_BUDGET_CELLS = 2_000_000
+
+
 def cluster_tree(
     points: DataFrame,
     k: int = 5,
@@ -120,11 +139,15 @@ def cluster_tree(
     group_cols: list[str] | tuple[str, ...] = (),
     state_dir: str | None = None,
     resume: bool = False,
+    local_budget_cells: int = LOCAL_BUDGET_CELLS,
 ) -> SegmentTree:
     """Grow a segment tree over ``points`` (``group_cols..., features``).
 
     With ``group_cols`` every group gets its own root and its own tree; all
-    trees grow together.
+    trees grow together.  Roots are always fitted on the distributed path;
+    below them, a node whose distinct points times dimensions fit
+    ``local_budget_cells`` is finished in one task (0 keeps every node
+    distributed).  The result is the same either way.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -132,15 +155,19 @@ def cluster_tree(
     groups = list(group_cols)
     keys = [*groups, "node_id"]
     state = state_dir or work_dir(spark, "segment-tree")
-    p_points, p_nodes, p_centers = (os.path.join(state, t) for t in ("points", "nodes", "centers"))
+    p_points, p_nodes, p_centers, p_local = (os.path.join(state, t) for t in ("points", "nodes", "centers", "local"))
 
+    t0 = time.time()
     done_nodes = _read(spark, p_nodes) if resume else None
     if done_nodes is not None:
         level = int(done_nodes.agg(F.max("level")).first()[0])
     else:
-        collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w"))
-        root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("is_leaf", F.lit(False))
-        root_pts.write.mode("overwrite").partitionBy("is_leaf").parquet(f"{p_points}/level=0")
+        collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+        n_points = collapsed.count()
+        root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("state", F.lit("open"))
+        root_pts.repartition(_partitions(spark, n_points)).write.mode("overwrite").partitionBy("state").parquet(
+            f"{p_points}/level=0"
+        )
         roots = (
             spark.read.parquet(f"{p_points}/level=0")
             .groupBy(*groups)
@@ -161,23 +188,34 @@ def cluster_tree(
         ).write.mode("overwrite").parquet(f"{p_nodes}/level=0")
         level = 0
 
-    dim = None
+    dim, max_abs, total = kmeans.sum_bounds(spark.read.parquet(f"{p_points}/level=0"), "w")
+    exact = kmeans.sum_type(max_abs, total)
+    # Ship the subtree code with the task, so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(local_tree)
+    grower = local_tree.subtree_grower(groups, k, max_leaf_size, max_depth, max_iter, seed)
+    log.debug("tree: roots written (%.1fs)", time.time() - t0)
     while level < max_depth:
-        nodes_here = spark.read.parquet(f"{p_nodes}/level={level}")
-        n_open = nodes_here.filter(~F.col("is_leaf")).count()
-        if n_open == 0:
+        here = spark.read.parquet(f"{p_points}/level={level}")
+        states = {r[0] for r in here.select("state").distinct().collect()}
+        if "local" in states and _read(spark, f"{p_local}/level={level}") is None:
+            local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w")
+            (
+                local_pts.withColumn("depth", F.lit(level))
+                .groupBy(*keys)
+                .applyInPandas(grower, _record_schema(points, groups))
+                .write.mode("overwrite")
+                .parquet(f"{p_local}/level={level}")
+            )
+            log.debug("tree: level %d local subtrees done (%.1fs)", level, time.time() - t0)
+        if "open" not in states:
             break
-        pts = (
-            spark.read.parquet(f"{p_points}/level={level}")
-            .filter(~F.col("is_leaf"))
-            .select(*keys, "features", "w")
-            .persist()
-        )
-        if dim is None:
-            dim = int(pts.agg(F.max(F.size("features"))).first()[0])
+        n_open = spark.read.parquet(f"{p_nodes}/level={level}").filter(~F.col("is_leaf")).count()
+        pts = here.filter(F.col("state") == "open").select(*keys, "features", "w").persist()
         small = kmeans.broadcast_ok(n_open, k, dim)
         start = kmeans.init_centers(pts, keys, k, seed).checkpoint(eager=True)
-        centers, _ = kmeans.lloyd(pts, start, keys, dim, max_iter, "w", small)
+        log.debug("tree: level %d init (%.1fs)", level, time.time() - t0)
+        centers, n_iter = kmeans.lloyd(pts, start, keys, dim, max_iter, "w", small, exact)
+        log.debug("tree: level %d lloyd %d iterations (%.1fs)", level, n_iter, time.time() - t0)
         assigned = kmeans.assign(pts, kmeans.pack_centers(centers, keys), keys, small).withColumn(
             "child_id", F.concat(F.col("node_id"), F.lit("."), F.col("cluster_id").cast("string"))
         )
@@ -190,6 +228,7 @@ def cluster_tree(
             .when(F.col("n_distinct") < 2, "unsplittable")
             .when(F.lit(depth) >= max_depth, "max_depth")
         )
+        fits = F.col("n_distinct") * F.lit(dim) <= F.lit(local_budget_cells)
         children = child_stats.select(
             *groups,
             F.col("child_id").alias("node_id"),
@@ -200,15 +239,18 @@ def cluster_tree(
             "n_distinct",
             stop.isNotNull().alias("is_leaf"),
             stop.alias("stop_reason"),
+            F.when(stop.isNotNull(), "leaf").when(fits, "local").otherwise("open").alias("state"),
         ).checkpoint(eager=True)
         n_children = children.count()
-        status = children.select(*groups, F.col("node_id").alias("child_id"), "is_leaf")
+        status = children.select(*groups, F.col("node_id").alias("child_id"), "state")
         status_side = F.broadcast(status) if kmeans.broadcast_ok(n_children, 1, 0) else status
+        n_next = children.filter(F.col("state") != "leaf").agg(F.sum("n_distinct")).first()[0] or 0
         (
             assigned.join(status_side, [*groups, "child_id"])
-            .select(*groups, F.col("child_id").alias("node_id"), "features", "w", "is_leaf")
+            .select(*groups, F.col("child_id").alias("node_id"), "features", "w", "state")
+            .repartition(_partitions(spark, int(n_next)))
             .write.mode("overwrite")
-            .partitionBy("is_leaf")
+            .partitionBy("state")
             .parquet(f"{p_points}/level={depth}")
         )
         sizes = child_stats.select(*groups, "node_id", "cluster_id", "n_rows")
@@ -225,19 +267,35 @@ def cluster_tree(
             .parquet(f"{p_centers}/level={level}")
         )
         # The nodes table is written last: its presence marks the depth as finished.
-        children.write.mode("overwrite").parquet(f"{p_nodes}/level={depth}")
+        children.drop("state").write.mode("overwrite").parquet(f"{p_nodes}/level={depth}")
         pts.unpersist()
+        log.debug("tree: level %d written (%.1fs)", level, time.time() - t0)
         level = depth
 
-    nodes = spark.read.parquet(p_nodes).drop("level")
+    local = _read(spark, p_local)
+    node_cols = [*groups, "node_id", "parent_id", "depth", "cluster_id", "n_rows", "n_distinct", "is_leaf", "stop_reason"]
+    center_cols = [*groups, "parent_id", "cluster_id", "n_rows", "center"]
+    nodes = spark.read.parquet(p_nodes).select(*node_cols)
     centers_all = _read(spark, p_centers)
-    if centers_all is None:
-        centers_all = spark.createDataFrame([], "parent_id string, cluster_id int, n_rows long, center array<double>")
-    else:
-        centers_all = centers_all.drop("level")
+    centers_all = (
+        centers_all.select(*center_cols)
+        if centers_all is not None
+        else spark.createDataFrame([], "parent_id string, cluster_id int, n_rows long, center array<double>")
+    )
     leaves = (
         spark.read.parquet(p_points)
-        .filter(F.col("is_leaf"))
+        .filter(F.col("state") == "leaf")
         .select(*groups, "features", F.col("node_id").alias("leaf_id"), "w")
     )
+    if local is not None:
+        nodes = nodes.unionByName(local.filter(F.col("kind") == "node").select(*node_cols))
+        centers_all = centers_all.unionByName(local.filter(F.col("kind") == "center").select(*center_cols))
+        leaves = leaves.unionByName(
+            local.filter(F.col("kind") == "leaf").select(*groups, "features", F.col("node_id").alias("leaf_id"), "w")
+        )
     return SegmentTree(nodes, centers_all, leaves, tuple(groups), state)
+
+
+def _record_schema(points: DataFrame, groups: list[str]) -> str:
+    types = dict(points.dtypes)
+    return ", ".join([*(f"{g} {types[g]}" for g in groups), local_tree.RECORD_SCHEMA])

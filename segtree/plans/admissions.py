@@ -202,9 +202,7 @@ def one_hot_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission type one-hot encoded per distinct row, slots by frequency over all rows."""
     adm = _admissions(spark, data_dir)
     col = "admission_type_itemid"
-    E.check_widths(adm, [col])
-    index = E.frequency_index(adm, [col]).checkpoint(eager=True)
-    widths = E.dictionary_widths(index)
+    index, widths = E.checked_frequency_index(adm, [col])
     rows = A.distinct_rows(adm).select(*A.ROW_KEY, col)
     return E.one_hot(rows, col, index, widths[col], "vec").select(*A.ROW_KEY, "vec")
 
@@ -235,9 +233,8 @@ def encode_points(points: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, Data
     all given rows).
     """
     cats = spec.categorical_in_order
-    E.check_widths(points, cats)
-    dictionary = E.frequency_index(points, cats).checkpoint(eager=True) if cats else None
-    widths = E.dictionary_widths(dictionary) if cats else {}
+    points = points.checkpoint(eager=True)
+    dictionary, widths = E.checked_frequency_index(points, cats) if cats else (None, {})
     encoded = E.assemble(points, [f"{c}__value" for c in spec.numeric], cats, dictionary, widths)
     return encoded, dictionary
 
