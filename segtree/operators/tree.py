@@ -164,6 +164,8 @@ def cluster_tree(
     else:
         collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
         n_points = collapsed.count()
+        if n_points == 0:
+            raise ValueError("no rows to segment")
         root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("state", F.lit("open"))
         root_pts.repartition(_partitions(spark, n_points)).write.mode("overwrite").partitionBy("state").parquet(
             f"{p_points}/level=0"
@@ -173,8 +175,6 @@ def cluster_tree(
             .groupBy(*groups)
             .agg(F.sum("w").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         )
-        if roots.limit(1).count() == 0:
-            raise ValueError("no rows to segment")
         roots.select(
             *groups,
             F.lit("r").alias("node_id"),
