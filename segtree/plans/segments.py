@@ -135,3 +135,236 @@ def segment_report_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = seg.tree.profiles(seg.members(), feats)
     nodes = seg.tree.nodes.select("site_code", "node_id", "n_rows")
     return prof.join(nodes, ["site_code", "node_id"]).select("site_code", "node_id", "n_rows", "feature", "value", "n")
+
+
+def _node_rows(tree: SegmentTree, profiles: DataFrame) -> DataFrame:
+    return tree.node_table().join(profiles, "node_id").select(
+        "node_id", "parent_id", "depth", "cluster_id", "n_rows", "is_leaf", "stop_reason", "feature", "value", "n"
+    )
+
+
+def _records_doc(nodes: DataFrame, members: DataFrame, profiles: DataFrame, id_col: str, seed: int = SEED) -> DataFrame:
+    """Nest a tree in the records dialect: one ``{name: id, size}`` child per row under its leaf.
+
+    Cluster ids count from 1; every node's histograms list the whole tree's
+    values of each feature, zero counts kept.
+    """
+    from segtree.operators import documents as J
+
+    domain = profiles.filter(F.col("node_id") == "r").select("feature", "value").distinct()
+    features = [r[0] for r in domain.select("feature").distinct().collect()]
+    per_node = nodes.select("node_id", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    full = (
+        per_node.join(F.broadcast(domain), "feature")
+        .join(profiles, ["node_id", "feature", "value"], "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+    )
+    hists = J.object_histogram(full, [])
+    own_hist = hists.groupBy("node_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.concat(F.regexp_extract(F.to_json(F.array("feature")), r"^\[(.*)\]$", 1), F.lit(":"), F.col("hist")))), ",").alias("_h")
+    )
+    cid = F.when(F.col("parent_id").isNull(), F.lit('"Initial Data"')).otherwise((F.col("cluster_id") + 1).cast("string"))
+    own = F.concat(F.lit('{"name":'), F.col("n_rows").cast("string"), F.lit(',"clusterId":'), cid, F.lit(","), F.col("_h"), F.lit("}"))
+    cluster_nodes = nodes.join(own_hist, "node_id").select(
+        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key"), own.alias("own")
+    )
+    depth_of = nodes.select(F.col("node_id").alias("leaf_id"), (F.col("depth") + 1).alias("depth"))
+    records = members.join(depth_of, "leaf_id").select(
+        F.lit(0).alias("_doc"),
+        F.concat(F.col("leaf_id"), F.lit("#"), F.monotonically_increasing_id().cast("string")).alias("node_id"),
+        F.col("leaf_id").alias("parent_id"),
+        "depth",
+        F.col(id_col).cast("long").alias("sort_key"),
+        F.concat(F.lit('{"name":'), F.col(id_col).cast("string"), F.lit(',"size":'), leaf_weight("leaf_id", seed).cast("string"), F.lit("}")).alias("own"),
+    )
+    return J.fold(cluster_nodes.unionByName(records), ["_doc"]).select("doc")
+
+
+def _codes_by_frequency(rows: DataFrame, col: str, prefix: str) -> DataFrame:
+    """``value, code``: the column's values numbered from 1 by descending frequency, prefixed."""
+    from segtree.operators.encoding import frequency_index
+
+    idx = frequency_index(rows, [col])
+    return idx.select(F.col("value").alias(col), F.concat(F.lit(prefix), (F.col("idx") + 1).cast("string")).alias(f"_{col}_code"))
+
+
+def record_leaf_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admissions tree as one records-dialect document, one child per admission row.
+
+    Histograms are ``gender`` (sex 1 is ``M``, 0 is ``F``), ``adm`` and
+    ``payor`` (admission type and payor group numbered from 1 by frequency,
+    prefixed ``a`` and ``p``).
+    """
+    from segtree.operators.tree import node_profiles
+
+    seg = admission_segments(spark, data_dir)
+    rows = seg.members()
+    adm = _codes_by_frequency(seg.rows, "admission_type_itemid", "a")
+    payor = _codes_by_frequency(seg.rows, "overall_payor_group_itemid", "p")
+    coded = (
+        rows.join(F.broadcast(adm), "admission_type_itemid")
+        .join(F.broadcast(payor), "overall_payor_group_itemid")
+        .select(
+            "hadm_id",
+            "leaf_id",
+            F.when(F.col("sex__value") == 1.0, "M").when(F.col("sex__value") == 0.0, "F").otherwise(F.col("sex")).alias("gender"),
+            F.col("_admission_type_itemid_code").alias("adm"),
+            F.col("_overall_payor_group_itemid_code").alias("payor"),
+        )
+    )
+    profiles = node_profiles(coded, ["gender", "adm", "payor"])
+    return _records_doc(seg.tree.node_table(), coded, profiles, "hadm_id")
+
+
+def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
+    """The tree in the packed dialect: every value a string, histograms as ``value:count`` lists."""
+    from segtree.operators import documents as J
+
+    hists = J.packed_histogram(profiles, [])
+    fields = hists.select("node_id", F.col("feature").alias("k"), F.col("hist").alias("s"))
+    nodes = tree.node_table()
+    base = nodes.select(
+        "node_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("name").alias("k"), F.col("n_rows").cast("string").alias("s")),
+                F.struct(
+                    F.lit("clusterId").alias("k"),
+                    F.coalesce(F.col("cluster_id").cast("string"), F.lit("Initial Data")).alias("s"),
+                ),
+                F.struct(
+                    F.lit("size").alias("k"),
+                    F.when(F.col("is_leaf"), leaf_weight("node_id", seed).cast("string")).alias("s"),
+                ),
+            )
+        ).alias("_f"),
+    ).select("node_id", "_f.k", "_f.s").filter(F.col("s").isNotNull())
+    own = base.unionByName(fields).groupBy("node_id").agg(
+        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "s"))))).alias("own")
+    )
+    shaped = nodes.select(
+        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key")
+    ).join(own, "node_id")
+    return J.fold(shaped, ["_doc"]).select("doc")
+
+
+def _prefixed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
+    """The tree in the prefixed dialect: numbers, and ``eth``/``payor``/``adm`` objects."""
+    from segtree.operators import documents as J
+
+    hists = J.object_histogram(profiles, [])
+    pivot = hists.groupBy("node_id").agg(F.map_from_entries(F.collect_list(F.struct("feature", "hist"))).alias("_m"))
+    nodes = tree.node_table().join(pivot, "node_id", "left")
+    cid = F.when(F.col("parent_id").isNull(), F.lit('"Initial Data"')).otherwise(F.col("cluster_id").cast("string"))
+    size = F.when(F.col("is_leaf"), F.concat(F.lit(',"size":'), leaf_weight("node_id", seed).cast("string"))).otherwise(F.lit(""))
+    parts = [F.lit('{"name":'), F.col("n_rows").cast("string"), F.lit(',"clusterId":'), cid]
+    for short in ("eth", "payor", "adm"):
+        parts += [F.lit(f',"{short}":'), F.coalesce(F.try_element_at("_m", F.lit(short)), F.lit("{}"))]
+    parts += [size, F.lit("}")]
+    shaped = nodes.select(
+        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key"), F.concat(*parts).alias("own")
+    )
+    return J.fold(shaped, ["_doc"]).select("doc")
+
+
+def segment_report_configured(
+    spark: SparkSession,
+    data_dir: str,
+    spec_id: int = 1,
+    out_dir: str | None = None,
+    max_leaf_size: int = MAX_LEAF_SIZE,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
+    """The configured segmentation job, from landed CSV lines to a profiled tree.
+
+    Header copies and lines with an empty interior field are dropped; lines
+    with a wrong field count or non-finite numerics are quarantined; the
+    spec is checked against the header before anything runs.  One row per
+    node, feature and value present there.  With ``out_dir`` the nodes,
+    centres, members, profiles and quarantine tables are written there and
+    the packed tree is published as ``results.json``.
+    """
+    from segtree.functions.text import csv_fields, finite_double
+    from segtree.plans.admissions import encode_points
+    from segtree.sources import lines as L
+    from segtree.sources.sinks import write_report, write_tables
+
+    spec = spec_of(spark, data_dir, spec_id)
+    raw = L.clean_lines(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
+    headers = L.file_headers(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
+    known = {r[0] for r in headers.select(F.explode(csv_fields("header"))).distinct().collect()}
+    spec.validate(known)
+    features = list(spec.feature)
+    parsed = L.parse_by_header(raw, features, headers=headers)
+    numeric, cats = spec.numeric, spec.categorical_in_order
+    bad = F.lit(False)
+    for c in numeric:
+        bad = bad | finite_double(c).isNull()
+    rows = parsed.rows.withColumn("_bad", bad)
+    quarantine = parsed.quarantine.unionByName(
+        rows.filter("_bad").select("file_name", "line_no", F.lit("bad_numeric").alias("reason"), F.lit(None).cast("string").alias("value"))
+    )
+    clean = rows.filter(~F.col("_bad")).select(
+        "file_name", "line_no", *cats, *numeric, *[finite_double(c).alias(f"{c}__value") for c in numeric]
+    )
+    encoded, _ = encode_points(clean, spec)
+    encoded = encoded.checkpoint(eager=True)
+    tree = cluster_tree(encoded.select("features"), k=spec.k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
+    members = tree.members(encoded)
+    profiles = tree.profiles(members, features).checkpoint(eager=True)
+    if out_dir:
+        write_tables(
+            {
+                "nodes": tree.node_table(),
+                "centers": tree.centers,
+                "members": members.select("file_name", "line_no", "path", "leaf_id"),
+                "profiles": profiles,
+                "quarantine": quarantine,
+            },
+            out_dir,
+        )
+        write_report(_packed_doc(tree, profiles), out_dir)
+    return _node_rows(tree, profiles)
+
+
+def segment_report_positional(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    out_dir: str | None = None,
+    max_leaf_size: int = MAX_LEAF_SIZE,
+    max_depth: int = MAX_DEPTH,
+) -> DataFrame:
+    """The positional segmentation job: column 0 an id, 1-3 categorical, the rest numeric.
+
+    Categories are numbered in sorted order and their one-hot blocks follow
+    the numerics in reverse column order (admission, payor, ethnicity).
+    Nodes are profiled on the three categoricals, named ``eth``, ``payor``
+    and ``adm`` with values prefixed ``e``, ``p`` and ``a``.  With
+    ``out_dir`` the tree is published in the prefixed dialect.
+    """
+    from segtree.operators import encoding as E
+    from segtree.sources import lines as L
+    from segtree.sources.sinks import write_report
+
+    split = L.positional_split(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
+    clean = split.rows.filter(~F.exists("numerics", lambda x: x.isNull())).checkpoint(eager=True)
+    cats = ["admission", "payor", "ethnicity"]
+    dictionary = E.category_dictionary(clean, cats).checkpoint(eager=True)
+    widths = E.dictionary_widths(dictionary)
+    for c, w in widths.items():
+        if w > E.MAX_ONE_HOT_WIDTH:
+            raise ValueError(f"categorical column {c} has {w} values; over {E.MAX_ONE_HOT_WIDTH}")
+    with_nums = clean.select("*", *[F.col("numerics")[i].alias(f"_x{i}") for i in range(4)])
+    encoded = E.assemble(with_nums, [f"_x{i}" for i in range(4)], cats, dictionary, widths).checkpoint(eager=True)
+    tree = cluster_tree(encoded.select("features"), k=k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
+    members = tree.members(encoded).select(
+        "leaf_id",
+        F.concat(F.lit("e"), F.col("ethnicity")).alias("eth"),
+        F.concat(F.lit("p"), F.col("payor")).alias("payor"),
+        F.concat(F.lit("a"), F.col("admission")).alias("adm"),
+    )
+    profiles = tree.profiles(members, ["eth", "payor", "adm"]).checkpoint(eager=True)
+    if out_dir:
+        write_report(_prefixed_doc(tree, profiles), out_dir)
+    return _node_rows(tree, profiles).drop("stop_reason")

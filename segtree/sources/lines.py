@@ -36,9 +36,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_name", F.col("value").alias("header"))
 
 
-def with_header(lines: DataFrame) -> DataFrame:
-    """Lines with their file's header text attached (null when a file has no line 1)."""
-    return lines.join(file_headers(lines), "file_name", "left")
+def with_header(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Lines with their file's header text attached (null when a file has no line 1).
+
+    ``headers`` (``file_name, header``) defaults to the lines' own line 1s;
+    pass it when the lines were already filtered.
+    """
+    return lines.join(headers if headers is not None else file_headers(lines), "file_name", "left")
 
 
 def is_header_copy(value: Column | str = "value", header: Column | str = "header") -> Column:
@@ -82,7 +86,9 @@ class ParsedLines:
     quarantine: DataFrame
 
 
-def parse_by_header(lines: DataFrame, columns: list[str], quoted: bool = True) -> ParsedLines:
+def parse_by_header(
+    lines: DataFrame, columns: list[str], quoted: bool = True, headers: DataFrame | None = None
+) -> ParsedLines:
     """Split lines into the named string columns, by each file's header.
 
     Header copies are dropped.  A line whose field count differs from its
@@ -91,7 +97,7 @@ def parse_by_header(lines: DataFrame, columns: list[str], quoted: bool = True) -
     empty field is ''.  A column its header does not name is null.
     """
     tagged = (
-        with_header(lines)
+        with_header(lines, headers)
         .filter(~is_header_copy())
         .withColumn("_fields", csv_fields("value", quoted))
         .withColumn("_names", csv_fields("header", quoted))
@@ -100,7 +106,7 @@ def parse_by_header(lines: DataFrame, columns: list[str], quoted: bool = True) -
     quarantine = tagged.filter(ragged).select(
         "file_name", "line_no", F.lit("field_count").alias("reason"), "value"
     )
-    named = F.map_from_arrays("_names", "_fields")
+    named = F.when(~ragged, F.map_from_arrays("_names", "_fields"))
     rows = tagged.filter(~ragged).select(
         "file_name", "line_no", *[F.try_element_at(named, F.lit(c)).alias(c) for c in columns]
     )
@@ -143,7 +149,8 @@ def line_quality(lines: DataFrame, numeric_columns: list[str], expected_fields:
     a finite double after trimming), else ``kept``.
     """
     t = with_header(lines).withColumn("_fields", csv_fields("value", quoted))
-    named = F.map_from_arrays(csv_fields("header", quoted), F.col("_fields"))
+    names = csv_fields("header", quoted)
+    named = F.when(F.size(names) == F.size("_fields"), F.map_from_arrays(names, F.col("_fields")))
     bad_numeric = F.lit(False)
     for c in numeric_columns:
         ok = F.coalesce(is_finite_double_text(F.try_element_at(named, F.lit(c))), F.lit(False))
