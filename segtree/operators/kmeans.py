@@ -17,12 +17,17 @@ Spark limits before the shuffle.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segtree.functions.vectors import FIXED_POINT_SCALE, fixed_point, nearest_center
 from segtree.session import checkpoint_root
 
+log = logging.getLogger("segtree.kmeans")
+
 # Packed centres up to this many bytes are broadcast to the points.
 BROADCAST_CENTERS_BYTES = 64 << 20
 
@@ -58,6 +63,11 @@ def assign(points: DataFrame, packed: DataFrame, keys: list[str], small: bool =
     )
 
 
+def assign_packed(points: DataFrame, packed: DataFrame, keys: list[str], small: bool = True) -> DataFrame:
+    """:func:`assign` against centres packed by :func:`lloyd`."""
+    return assign(points, packed.select(*keys, "centers"), keys, small)
+
+
 LONG_SUM_LIMIT = (1 << 63) - 1
 
 
@@ -109,6 +119,19 @@ def centers_of(
     return agg.select(*keys, "cluster_id", "n", center)
 
 
+def pack_with_sizes(centers: DataFrame, keys: list[str]) -> DataFrame:
+    """Packed centres with a size per centre: ``keys, centers`` of struct<cluster_id, center, n>."""
+    n = F.col("n") if "n" in centers.columns else F.lit(0).cast("long")
+    return centers.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("cluster_id", "center", n.cast("long").alias("n")))).alias("centers")
+    )
+
+
+def unpack(packed: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per centre: ``keys, cluster_id, center, n``."""
+    return packed.select(*keys, F.explode("centers").alias("_c")).select(*keys, "_c.cluster_id", "_c.center", "_c.n")
+
+
 def lloyd(
     points: DataFrame,
     centers: DataFrame,
@@ -125,41 +148,63 @@ def lloyd(
     points to the current centres and moves every centre to the mean of its
     points; a centre left without points keeps its place.  Stops after
     ``max_iter`` iterations or as soon as no centre moves, which cannot change
-    the result.  Returns the final centres, with ``n`` the points assigned in
-    the last iteration, and the number of iterations run.  Centres are
-    checkpointed each iteration so the plan does not grow.  ``exact`` is the
-    type of the coordinate sums (see :func:`sum_type`).
+    the result.  Returns the packed final centres (``keys, centers`` of
+    struct<cluster_id, center, n>, n the points assigned in the last
+    iteration) and the number of iterations run.  ``exact`` is the type of
+    the coordinate sums (see :func:`sum_type`).
+
+    Centres stay packed one row per group, so an iteration is one job: the
+    broadcast of the packed centres, the assignment with map-side partial
+    sums, and the final sums merged back into the packed rows.  Each result
+    is cached, checked for movement and checkpointed, so the plan does not
+    grow.
     """
     checkpoint_root(points.sparkSession)
-    current = centers.select(*keys, "cluster_id", "center", F.lit(0).cast("long").alias("n"))
-    exprs = (_mean_exprs(dim, weight, exact), _center_expr(dim))
+    packed = pack_with_sizes(centers, keys).checkpoint(eager=True)
+    aggs, center = _mean_exprs(dim, weight, exact), _center_expr(dim)
     done = 0
     for _ in range(max_iter):
-        assigned = assign(points, pack_centers(current, keys), keys, small)
-        moved = centers_of(assigned, keys, dim, weight, exprs)
+        t0 = time.time()
+        side = F.broadcast(packed) if small else packed
+        nearest = nearest_center(F.col("features"), F.col("centers"))
+        assigned = points.join(side, keys).select(*keys, "features", *([weight] if weight else []), nearest["cluster_id"].alias("cluster_id"))
+        moved = (
+            assigned.groupBy(*keys, "cluster_id")
+            .agg(*aggs)
+            .select(*keys, "cluster_id", "n", center)
+            .groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct("center", "n")))).alias("_m"))
+        )
+        merged = F.transform(
+            "centers",
+            lambda c: F.struct(
+                c["cluster_id"].alias("cluster_id"),
+                F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["center"], c["center"]).alias("center"),
+                F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["n"], F.lit(0).cast("long")).alias("n"),
+            ),
+        )
+        moved_any = F.exists(
+            "centers",
+            lambda c: F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["center"] != c["center"], F.lit(False)),
+        )
+        # Every group has points, so each packed row meets its moved centres.
         nxt = (
-            current.alias("o")
-            .join(moved.alias("m"), [*keys, "cluster_id"], "left")
-            .select(
-                *keys,
-                "cluster_id",
-                F.coalesce(F.col("m.center"), F.col("o.center")).alias("center"),
-                F.coalesce(F.col("m.n"), F.lit(0)).cast("long").alias("n"),
-            )
-            .checkpoint(eager=True)
+            (F.broadcast(packed) if small else packed)
+            .join(moved, keys)
+            .select(*keys, merged.alias("centers"), moved_any.alias("_moved"))
+            .persist()
         )
+        t1 = time.time()
+        changed = nxt.agg(F.max(F.col("_moved").cast("int"))).first()[0]
+        t2 = time.time()
+        fresh = nxt.drop("_moved").checkpoint(eager=True)
+        nxt.unpersist()
+        log.debug("lloyd: build %.2fs, step %.2fs, checkpoint %.2fs", t1 - t0, t2 - t1, time.time() - t2)
+        packed = fresh
         done += 1
-        changed = (
-            nxt.alias("a")
-            .join(current.alias("b"), [*keys, "cluster_id"])
-            .filter(F.col("a.center") != F.col("b.center"))
-            .limit(1)
-            .count()
-        )
-        current = nxt
-        if changed == 0:
+        if not changed:
             break
-    return current, done
+    return packed, done
 
 
 def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42) -> DataFrame:
@@ -199,10 +244,10 @@ def kmeans_by_group(
     dim, max_abs, total = sum_bounds(collapsed, "w")
     small = broadcast_ok(n_groups, k, dim)
     init = init_centers(collapsed, group_cols, k, seed).checkpoint(eager=True)
-    centers, _ = lloyd(collapsed, init, group_cols, dim, max_iter, "w", small, sum_type(max_abs, total))
-    final = assign(collapsed, pack_centers(centers, group_cols), group_cols, small)
+    packed, _ = lloyd(collapsed, init, group_cols, dim, max_iter, "w", small, sum_type(max_abs, total))
+    final = assign(collapsed, packed, group_cols, small)
     sizes = final.groupBy(*group_cols, "cluster_id").agg(F.sum("w").cast("long").alias("n"))
-    return sizes.join(centers.select(*group_cols, "cluster_id", "center"), [*group_cols, "cluster_id"])
+    return sizes.join(unpack(packed, group_cols).select(*group_cols, "cluster_id", "center"), [*group_cols, "cluster_id"])
 
 
 def kmeans_fit(
@@ -229,8 +274,8 @@ def kmeans_fit(
     else:
         start = init_centers(collapsed, ["_all"], k, seed)
     start = start.checkpoint(eager=True)
-    centers, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True, sum_type(max_abs, total))
-    return centers.select("cluster_id", "n", "center")
+    packed, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True, sum_type(max_abs, total))
+    return unpack(packed, ["_all"]).select("cluster_id", "n", "center")
 
 
 def _mllib_fit(points: DataFrame, k: int, max_iter: int, seed: int) -> DataFrame:

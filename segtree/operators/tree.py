@@ -214,9 +214,10 @@ def cluster_tree(
         small = kmeans.broadcast_ok(n_open, k, dim)
         start = kmeans.init_centers(pts, keys, k, seed).checkpoint(eager=True)
         log.debug("tree: level %d init (%.1fs)", level, time.time() - t0)
-        centers, n_iter = kmeans.lloyd(pts, start, keys, dim, max_iter, "w", small, exact)
+        packed, n_iter = kmeans.lloyd(pts, start, keys, dim, max_iter, "w", small, exact)
         log.debug("tree: level %d lloyd %d iterations (%.1fs)", level, n_iter, time.time() - t0)
-        assigned = kmeans.assign(pts, kmeans.pack_centers(centers, keys), keys, small).withColumn(
+        centers = kmeans.unpack(packed, keys)
+        assigned = kmeans.assign(pts, packed, keys, small).withColumn(
             "child_id", F.concat(F.col("node_id"), F.lit("."), F.col("cluster_id").cast("string"))
         )
         child_stats = assigned.groupBy(*groups, "node_id", "cluster_id", "child_id").agg(
