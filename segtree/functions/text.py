@@ -31,16 +31,19 @@ def csv_fields(c: Column | str, quoted: bool = True) -> Column:
     it the split is literal.  An empty line gives one empty field.
     """
     line = _col(c)
+    plain = F.split(line, ",", -1)
     if not quoted:
-        return F.split(line, ",", -1)
+        return plain
     parts = F.split(line, _UNQUOTED_COMMA, -1)
-    return F.transform(
+    unquoted = F.transform(
         parts,
         lambda f: F.when(
             f.rlike(r'^".*"$') & (F.length(f) >= 2),
             F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
         ).otherwise(f),
     )
+    # Only a line holding a quote needs the quote-aware split.
+    return F.when(line.contains('"'), unquoted).otherwise(plain)
 
 
 def csv_field_count(c: Column | str, quoted: bool = True) -> Column:

@@ -32,6 +32,16 @@ log = logging.getLogger("segtree.kmeans")
 BROADCAST_CENTERS_BYTES = 64 << 20
 
 
+# Distinct points per partition: the work per point is CPU-bound.
+POINTS_PER_PARTITION = 50_000
+
+
+def spread(points: DataFrame, n_points: int) -> DataFrame:
+    """Spread points over enough partitions to use every core (and more as data grows)."""
+    sc = points.sparkSession.sparkContext
+    return points.repartition(max(sc.defaultParallelism, -(-n_points // POINTS_PER_PARTITION)))
+
+
 def broadcast_ok(n_groups: int, k: int, dim: int, limit: int = BROADCAST_CENTERS_BYTES) -> bool:
     """Whether ``n_groups`` x ``k`` centres of ``dim`` doubles fit the broadcast budget."""
     return n_groups * k * (dim * 8 + 32) <= limit
@@ -239,7 +249,8 @@ def kmeans_by_group(
     collapsed into weights first.  Returns one row per group and non-empty
     cluster: ``cluster_id, n, center`` (n rows assigned to the final centres).
     """
-    collapsed = points.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    grouped = points.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w"))
+    collapsed = spread(grouped, grouped.count()).checkpoint(eager=True)
     n_groups = collapsed.select(*group_cols).distinct().count() if group_cols else 1
     dim, max_abs, total = sum_bounds(collapsed, "w")
     small = broadcast_ok(n_groups, k, dim)
@@ -267,7 +278,8 @@ def kmeans_fit(
     if init == "parallel":
         return _mllib_fit(points, k, max_iter, seed)
     tagged = points.withColumn("_all", F.lit(0))
-    collapsed = tagged.groupBy("_all", "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    grouped = tagged.groupBy("_all", "features").agg(F.count(F.lit(1)).alias("w"))
+    collapsed = spread(grouped, grouped.count()).checkpoint(eager=True)
     dim, max_abs, total = sum_bounds(collapsed, "w")
     if init_centers_df is not None:
         start = init_centers_df.select(F.lit(0).alias("_all"), "cluster_id", F.col("center").cast("array<double>").alias("center"))

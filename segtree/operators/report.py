@@ -56,6 +56,10 @@ def partition_layout(nodes: DataFrame, weights: DataFrame, keys: list[str]) -> D
     the weight of the siblings ordered before each; all sums are exact
     integers and divided once by the root weight.
     """
+    if not keys:
+        one = F.lit(0).alias("_tree")
+        out = partition_layout(nodes.select("*", one), weights.select("*", one), ["_tree"])
+        return out.drop("_tree")
     ranked = sibling_rank(nodes, weights, keys)
     w = Window.partitionBy(*keys, "parent_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranked.select(*keys, "node_id", F.coalesce(F.sum("weight").over(w), F.lit(0)).cast("long").alias("_off"))
@@ -119,6 +123,8 @@ def captions(nodes: DataFrame, keys: list[str]) -> DataFrame:
 
 def largest_child_drilldown(nodes: DataFrame, keys: list[str]) -> DataFrame:
     """The root's most populous child and every node below it, with relative depth."""
+    if not keys:
+        return largest_child_drilldown(nodes.select("*", F.lit(0).alias("_tree")), ["_tree"]).drop("_tree")
     top = nodes.filter(F.col("parent_id") == "r").groupBy(*keys).agg(
         F.min_by("node_id", F.struct((-F.col("n_rows")).alias("a"), F.col("cluster_id").alias("b"))).alias("_sel")
     )

@@ -69,6 +69,7 @@ class SegmentTree:
     leaves: DataFrame
     group_cols: tuple[str, ...]
     state_dir: str
+    small_leaves: bool = False
 
     def node_table(self) -> DataFrame:
         return self.nodes.select(*self.group_cols, *NODE_COLUMNS)
@@ -77,10 +78,14 @@ class SegmentTree:
         """Attach ``leaf_id`` and ``path`` to source rows, joined on the vector.
 
         Rows with equal vectors share a leaf.  The join is on the group and
-        the vector itself, never on row position.
+        the vector itself, never on row position.  One vector may carry a
+        large share of the rows, so the vector-to-leaf table is broadcast
+        when its size is known to be small; beyond that AQE splits the hot
+        key's partition.
         """
         lv = self.leaves.select(*self.group_cols, "features", "leaf_id")
-        return rows.join(lv, [*self.group_cols, "features"]).withColumn("path", path_of("leaf_id"))
+        side = F.broadcast(lv) if self.small_leaves else lv
+        return rows.join(side, [*self.group_cols, "features"]).withColumn("path", path_of("leaf_id"))
 
     def profiles(self, members: DataFrame, features: list[str]) -> DataFrame:
         """Count every feature's raw text values at every node, internal or leaf.
@@ -115,13 +120,8 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-# Distinct points per partition on the distributed path: the work per point
-# is CPU-bound, so partitions are kept small enough to use every core.
-POINTS_PER_PARTITION = 50_000
-
-
 def _partitions(spark: SparkSession, n_points: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-n_points // POINTS_PER_PARTITION))
+    return max(spark.sparkContext.defaultParallelism, -(-n_points // kmeans.POINTS_PER_PARTITION))
 
 
 # A node whose distinct points times dimensions fit this many cells has its
@@ -294,7 +294,9 @@ def cluster_tree(
         leaves = leaves.unionByName(
             local.filter(F.col("kind") == "leaf").select(*groups, "features", F.col("node_id").alias("leaf_id"), "w")
         )
-    return SegmentTree(nodes, centers_all, leaves, tuple(groups), state)
+    n_distinct = int(spark.read.parquet(f"{p_nodes}/level=0").agg(F.sum("n_distinct")).first()[0] or 0)
+    small_leaves = kmeans.broadcast_ok(n_distinct, 1, dim)
+    return SegmentTree(nodes, centers_all, leaves, tuple(groups), state, small_leaves)
 
 
 def _record_schema(points: DataFrame, groups: list[str]) -> str:

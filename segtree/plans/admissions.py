@@ -40,6 +40,23 @@ def admissions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     return typed.rows
 
 
+_FINITE = "regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(trim({c}) AS DOUBLE))"
+
+ADMISSIONS_CLEAN_LOAD_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (hadm_id, loaded_at) * FROM admissions)
+SELECT hadm_id, subject_id, site_code,
+  coalesce(ethnicity_itemid, '') AS ethnicity_itemid,
+  coalesce(overall_payor_group_itemid, '') AS overall_payor_group_itemid,
+  coalesce(admission_type_itemid, '') AS admission_type_itemid,
+  TRY_CAST(trim(sex) AS DOUBLE) AS sex, TRY_CAST(trim(hospital_expire_flg) AS DOUBLE) AS hospital_expire_flg,
+  TRY_CAST(trim(stay) AS DOUBLE) AS stay, TRY_CAST(trim(freq) AS DOUBLE) AS freq,
+  admit_time, loaded_at, source_file
+FROM d
+WHERE coalesce({_FINITE.format(c="sex")}, false) AND coalesce({_FINITE.format(c="hospital_expire_flg")}, false)
+  AND coalesce({_FINITE.format(c="stay")}, false) AND coalesce({_FINITE.format(c="freq")}, false)
+"""
+
+
 def admissions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct admission rows that typing rejects, with the first failing column."""
     return A.type_admissions(_admissions(spark, data_dir)).quarantine
@@ -78,6 +95,21 @@ def admissions_current_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     return A.latest_per_admission(rows)
 
 
+ADMISSIONS_CURRENT_UPSERT_SQL = """
+WITH d AS (SELECT DISTINCT ON (hadm_id, loaded_at) * EXCLUDE (note) FROM admissions)
+SELECT hadm_id,
+  arg_max(subject_id, loaded_at) AS subject_id, arg_max(site_code, loaded_at) AS site_code,
+  arg_max(ethnicity_itemid, loaded_at) AS ethnicity_itemid,
+  arg_max(overall_payor_group_itemid, loaded_at) AS overall_payor_group_itemid,
+  arg_max(admission_type_itemid, loaded_at) AS admission_type_itemid,
+  arg_max(sex, loaded_at) AS sex, arg_max(hospital_expire_flg, loaded_at) AS hospital_expire_flg,
+  arg_max(stay, loaded_at) AS stay, arg_max(freq, loaded_at) AS freq,
+  arg_max(admit_time, loaded_at) AS admit_time, max(loaded_at) AS loaded_at,
+  arg_max(source_file, loaded_at) AS source_file, count(*) AS n_loads
+FROM d GROUP BY hadm_id
+"""
+
+
 class CurrentState:
     """A current-state table of admissions kept as versioned Parquet folders.
 
@@ -207,6 +239,16 @@ def one_hot_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.one_hot(rows, col, index, widths[col], "vec").select(*A.ROW_KEY, "vec")
 
 
+ONE_HOT_ADMISSION_TYPE_SQL = """
+WITH c AS (SELECT coalesce(admission_type_itemid, '') AS value, count(*) AS n FROM admissions GROUP BY 1),
+i AS (SELECT value, row_number() OVER (ORDER BY n DESC, value COLLATE "C") - 1 AS idx, count(*) OVER () AS width FROM c),
+d AS (SELECT DISTINCT ON (hadm_id, loaded_at) hadm_id, loaded_at, coalesce(admission_type_itemid, '') AS value FROM admissions)
+SELECT d.hadm_id, d.loaded_at,
+  list_transform(range(i.width), lambda k: CASE WHEN k = i.idx THEN 1.0 ELSE 0.0 END) AS vec
+FROM d JOIN i USING (value)
+"""
+
+
 def clean_points(admissions: DataFrame, spec: FeatureSpec, keep: list[str] | None = None) -> DataFrame:
     """Distinct admissions whose spec numerics are all finite doubles, ready to encode.
 

@@ -174,6 +174,14 @@ def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DUPLICATE_REPORTS_SQL = """
+SELECT doc_id, first_doc_id FROM (
+  SELECT doc_id, first_value(doc_id) OVER (PARTITION BY doc ORDER BY saved_at, doc_id) AS first_doc_id
+  FROM tree_documents WHERE doc IS NOT NULL)
+WHERE doc_id <> first_doc_id
+"""
+
+
 def latest_report_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current report of every output path: its latest valid document.
 
@@ -194,6 +202,13 @@ def latest_report_per_source(spark: SparkSession, data_dir: str, out_dir: str |
     return out.drop("doc")
 
 
+LATEST_REPORT_PER_SOURCE_SQL = """
+SELECT source, arg_max(doc_id, (saved_at, doc_id)) AS doc_id, arg_max(dialect, (saved_at, doc_id)) AS dialect,
+       count(*) AS n_versions
+FROM tree_documents WHERE doc IS NOT NULL AND json_valid(doc) GROUP BY source
+"""
+
+
 def root_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each source's root profile shifts between successive report versions."""
     valid = _valid(spark, data_dir)

@@ -118,6 +118,28 @@ def leaf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def segment_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-percent share of every raw value at every node of the admissions tree.
+
+    The pie charts of a freshly built report: ``100 n / n_rows`` rounded
+    half up in exact integer arithmetic.
+    """
+    from segtree.operators.report import value_shares
+
+    seg = admission_segments(spark, data_dir)
+    feats = list(dict.fromkeys(seg.spec.feature))
+    return value_shares(seg.tree.profiles(seg.members(), feats), []).select("node_id", "feature", "value", "n", "pct")
+
+
+def segment_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Icicle rectangles of the admissions tree, weighted by population."""
+    from segtree.operators.report import partition_layout
+
+    nodes = admission_segments(spark, data_dir).tree.node_table()
+    weights = nodes.select("node_id", F.col("n_rows").alias("weight"))
+    return partition_layout(nodes, weights, [])
+
+
 def kmeans_by_site(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 10) -> DataFrame:
     """A separate k-means inside every sending site, all sites in one pass.
 

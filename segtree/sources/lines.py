@@ -96,11 +96,12 @@ def parse_by_header(
     ``file_name, line_no, reason, value``.  Fields keep their spacing; an
     empty field is ''.  A column its header does not name is null.
     """
+    hdr = headers if headers is not None else file_headers(lines)
+    hdr = hdr.withColumn("_names", csv_fields("header", quoted))
     tagged = (
-        with_header(lines, headers)
+        with_header(lines, hdr)
         .filter(~is_header_copy())
         .withColumn("_fields", csv_fields("value", quoted))
-        .withColumn("_names", csv_fields("header", quoted))
     )
     ragged = F.size("_fields") != F.size("_names")
     quarantine = tagged.filter(ragged).select(

@@ -20,6 +20,9 @@ from tests.compare import assert_same
         (P.frequency_index, P.FREQUENCY_INDEX_SQL),
         (P.distinct_category_values, P.DISTINCT_CATEGORY_VALUES_SQL),
         (P.record_labels, P.RECORD_LABELS_SQL),
+        (P.admissions_clean_load, P.ADMISSIONS_CLEAN_LOAD_SQL),
+        (P.admissions_current_upsert, P.ADMISSIONS_CURRENT_UPSERT_SQL),
+        (P.one_hot_admission_type, P.ONE_HOT_ADMISSION_TYPE_SQL),
     ],
 )
 def test_admission_jobs_match_sql(spark, duck, sf_dir, job, sql):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 from collections import defaultdict
 
@@ -299,3 +300,84 @@ def test_numeric_series_order(spark, docs_dir, walked):
         pts.sort(key=lambda r: r.pos)
         assert [r.pos for r in pts] == list(range(1, len(pts) + 1))
         assert all((a.x, a.value) < (b.x, b.value) for a, b in zip(pts, pts[1:]))
+
+
+@pytest.mark.parametrize("name", ["duplicate_reports", "latest_report_per_source"])
+def test_report_versions_match_sql(spark, duck, sf_dir, name):
+    from tests.compare import assert_same
+
+    sql = {"duplicate_reports": P.DUPLICATE_REPORTS_SQL, "latest_report_per_source": P.LATEST_REPORT_PER_SOURCE_SQL}[name]
+    assert_same(getattr(P, name)(spark, sf_dir), duck, sql)
+
+
+def test_root_share_history(spark, docs_dir, walked):
+    rows, nodes, entries = walked
+    valid = {n["doc"]["doc_id"]: n["doc"] for n in nodes if n["node_id"] == "r"}
+    shares = {}
+    for d in valid:
+        root = [(f, v, n) for dd, nid, f, v, n in entries if dd == d and nid == "r" and n > 0]
+        tot = defaultdict(int)
+        for f, v, n in root:
+            tot[f] += n
+        shares[d] = {(f, v): (200 * n + tot[f]) // (2 * tot[f]) for f, v, n in root}
+    by_src = defaultdict(list)
+    for d, r in valid.items():
+        by_src[r["source"]].append(r)
+    want = []
+    for src, docs in by_src.items():
+        docs.sort(key=lambda r: (r["saved_at"], r["doc_id"]))
+        for i, r in enumerate(docs):
+            prev = shares[docs[i - 1]["doc_id"]] if i else None
+            for (f, v), pct in shares[r["doc_id"]].items():
+                want.append((src, r["doc_id"], i + 1, f, v, pct, None if prev is None else prev.get((f, v), 0)))
+    cols = ["source", "doc_id", "version", "feature", "value", "pct", "prev_pct"]
+    got = sorted(tuple(r[c] for c in cols) for r in P.root_share_history(spark, docs_dir).collect())
+    assert got == sorted(want, key=lambda t: tuple(t))
+
+
+def test_labelled_counts_and_display(spark, docs_dir, walked):
+    import pyarrow.parquet as pq
+
+    _, nodes, entries = walked
+    labels = {}
+    for r in pq.read_table(os.path.join(docs_dir, "code_labels.parquet")).to_pylist():
+        labels[(r["feature"], r["code"])] = r["label"]
+    have = {(d, nid, f, v): n for d, nid, f, v, n in entries}
+    want = []
+    for n in nodes:
+        if n["doc"]["dialect"] != "records":
+            continue
+        for (f, code), label in labels.items():
+            if f in ("gender", "adm", "payor"):
+                want.append((n["doc"]["doc_id"], n["node_id"], f, code, label, have.get((n["doc"]["doc_id"], n["node_id"], f, code), 0)))
+    got = _collect(P.coded_label_counts(spark, docs_dir), ["doc_id", "node_id", "feature", "code", "label", "n"])
+    assert got == sorted(want)
+    spec = [r for r in pq.read_table(os.path.join(docs_dir, "feature_specs.parquet")).to_pylist() if r["spec_id"] == 1][0]
+    rename = {}
+    for e in spec["display_rename"] or []:
+        rename.setdefault(e["feature"], e["label"])
+    packed = {n["doc"]["doc_id"] for n in nodes if n["doc"]["dialect"] == "packed"}
+    want = sorted(
+        (d, nid, f, rename.get(f, f), v, n) for d, nid, f, v, n in entries if d in packed and f in (spec["display_features"] or [])
+    )
+    got = _collect(P.display_profiles(spark, docs_dir), ["doc_id", "node_id", "feature", "display_name", "value", "n"])
+    assert got == want
+
+
+def test_series_extent(spark, docs_dir, walked):
+    _, nodes, entries = walked
+    packed = {n["doc"]["doc_id"] for n in nodes if n["doc"]["dialect"] == "packed"}
+    ext = {}
+    for d, nid, f, v, n in entries:
+        if d not in packed or f not in ("sex", "hospital_expire_flg", "stay", "freq"):
+            continue
+        try:
+            x = float(v.strip())
+        except ValueError:
+            continue
+        if not math.isfinite(x):
+            continue
+        lo = ext.get((d, nid, f))
+        ext[(d, nid, f)] = (x, x, n, n) if lo is None else (min(lo[0], x), max(lo[1], x), min(lo[2], n), max(lo[3], n))
+    got = _collect(P.series_extent(spark, docs_dir), ["doc_id", "node_id", "feature", "x_min", "x_max", "y_min", "y_max"])
+    assert got == sorted((*k, *v) for k, v in ext.items())

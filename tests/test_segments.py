@@ -127,3 +127,20 @@ def test_positional_report(spark, small_dir, scratch):
 
     doc = json.loads("".join(r.value for r in spark.read.text(f"{scratch}/results.json").collect()))
     assert doc["name"] == nodes["r"].n_rows and sum(doc["adm"].values()) == doc["name"]
+
+
+def test_tree_shares_and_layout(spark, small_dir):
+    shares = S.segment_value_shares(spark, small_dir).collect()
+    nodes = {r.node_id: r for r in S.segment_tree_admissions(spark, small_dir).collect()}
+    for r in shares:
+        total = nodes[r.node_id].n_rows
+        assert r.pct == (200 * r.n + total) // (2 * total)
+    layout = {r.node_id: r for r in S.segment_partition_layout(spark, small_dir).collect()}
+    assert set(layout) == set(nodes) and layout["r"].x == 0.0 and layout["r"].dx == 1.0
+    for nid in nodes:
+        kids = sorted((layout[k] for k in nodes if nodes[k].parent_id == nid), key=lambda r: r.x)
+        if kids:
+            assert abs(sum(k.dx for k in kids) - layout[nid].dx) < 1e-9
+            assert abs(kids[0].x - layout[nid].x) < 1e-9
+            for a, b in zip(kids, kids[1:]):
+                assert abs(a.x + a.dx - b.x) < 1e-9
