@@ -142,6 +142,11 @@ def unpack(packed: DataFrame, keys: list[str]) -> DataFrame:
     return packed.select(*keys, F.explode("centers").alias("_c")).select(*keys, "_c.cluster_id", "_c.center", "_c.n")
 
 
+def _moved_of(c: Column) -> Column:
+    """The moved centre, if any, of a packed centre ``c`` (from the ``_m`` map)."""
+    return F.element_at(F.col("_m"), c["cluster_id"])
+
+
 def lloyd(
     points: DataFrame,
     centers: DataFrame,
@@ -172,12 +177,22 @@ def lloyd(
     checkpoint_root(points.sparkSession)
     packed = pack_with_sizes(centers, keys).checkpoint(eager=True)
     aggs, center = _mean_exprs(dim, weight, exact), _center_expr(dim)
+    nearest = nearest_center(F.col("features"), F.col("centers"))
+    merged = F.transform(
+        "centers",
+        lambda c: F.struct(
+            c["cluster_id"].alias("cluster_id"),
+            F.coalesce(_moved_of(c)["center"], c["center"]).alias("center"),
+            F.coalesce(_moved_of(c)["n"], F.lit(0).cast("long")).alias("n"),
+        ),
+    )
+    moved_any = F.exists("centers", lambda c: F.coalesce(_moved_of(c)["center"] != c["center"], F.lit(False)))
+    carried = [*keys, "features", *([weight] if weight else [])]
     done = 0
     for _ in range(max_iter):
         t0 = time.time()
         side = F.broadcast(packed) if small else packed
-        nearest = nearest_center(F.col("features"), F.col("centers"))
-        assigned = points.join(side, keys).select(*keys, "features", *([weight] if weight else []), nearest["cluster_id"].alias("cluster_id"))
+        assigned = points.join(side, keys).select(*carried, nearest["cluster_id"].alias("cluster_id"))
         moved = (
             assigned.groupBy(*keys, "cluster_id")
             .agg(*aggs)
@@ -185,25 +200,8 @@ def lloyd(
             .groupBy(*keys)
             .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct("center", "n")))).alias("_m"))
         )
-        merged = F.transform(
-            "centers",
-            lambda c: F.struct(
-                c["cluster_id"].alias("cluster_id"),
-                F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["center"], c["center"]).alias("center"),
-                F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["n"], F.lit(0).cast("long")).alias("n"),
-            ),
-        )
-        moved_any = F.exists(
-            "centers",
-            lambda c: F.coalesce(F.element_at(F.col("_m"), c["cluster_id"])["center"] != c["center"], F.lit(False)),
-        )
         # Every group has points, so each packed row meets its moved centres.
-        nxt = (
-            (F.broadcast(packed) if small else packed)
-            .join(moved, keys)
-            .select(*keys, merged.alias("centers"), moved_any.alias("_moved"))
-            .persist()
-        )
+        nxt = side.join(moved, keys).select(*keys, merged.alias("centers"), moved_any.alias("_moved")).persist()
         t1 = time.time()
         changed = nxt.agg(F.max(F.col("_moved").cast("int"))).first()[0]
         t2 = time.time()

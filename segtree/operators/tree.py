@@ -163,18 +163,14 @@ def cluster_tree(
         level = int(done_nodes.agg(F.max("level")).first()[0])
     else:
         collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-        n_points = collapsed.count()
+        n_points, dim, max_abs, total = _point_stats(collapsed)
         if n_points == 0:
             raise ValueError("no rows to segment")
         root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("state", F.lit("open"))
         root_pts.repartition(_partitions(spark, n_points)).write.mode("overwrite").partitionBy("state").parquet(
             f"{p_points}/level=0"
         )
-        roots = (
-            spark.read.parquet(f"{p_points}/level=0")
-            .groupBy(*groups)
-            .agg(F.sum("w").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-        )
+        roots = collapsed.groupBy(*groups).agg(F.sum("w").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         roots.select(
             *groups,
             F.lit("r").alias("node_id"),
@@ -185,10 +181,12 @@ def cluster_tree(
             "n_distinct",
             F.lit(False).alias("is_leaf"),
             F.lit(None).cast("string").alias("stop_reason"),
+            F.lit("open").alias("state"),
         ).write.mode("overwrite").parquet(f"{p_nodes}/level=0")
         level = 0
+    if done_nodes is not None:
+        n_points, dim, max_abs, total = _point_stats(spark.read.parquet(f"{p_points}/level=0"))
 
-    dim, max_abs, total = kmeans.sum_bounds(spark.read.parquet(f"{p_points}/level=0"), "w")
     exact = kmeans.sum_type(max_abs, total)
     # Ship the subtree code with the task, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(local_tree)
@@ -196,8 +194,10 @@ def cluster_tree(
     log.debug("tree: roots written (%.1fs)", time.time() - t0)
     while level < max_depth:
         here = spark.read.parquet(f"{p_points}/level={level}")
-        states = {r[0] for r in here.select("state").distinct().collect()}
-        if "local" in states and _read(spark, f"{p_local}/level={level}") is None:
+        n_open, n_local = spark.read.parquet(f"{p_nodes}/level={level}").agg(
+            F.count_if(F.col("state") == "open"), F.count_if(F.col("state") == "local")
+        ).first()
+        if n_local and _read(spark, f"{p_local}/level={level}") is None:
             local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w")
             (
                 local_pts.withColumn("depth", F.lit(level))
@@ -207,9 +207,8 @@ def cluster_tree(
                 .parquet(f"{p_local}/level={level}")
             )
             log.debug("tree: level %d local subtrees done (%.1fs)", level, time.time() - t0)
-        if "open" not in states:
+        if not n_open:
             break
-        n_open = spark.read.parquet(f"{p_nodes}/level={level}").filter(~F.col("is_leaf")).count()
         pts = here.filter(F.col("state") == "open").select(*keys, "features", "w").persist()
         small = kmeans.broadcast_ok(n_open, k, dim)
         start = kmeans.init_centers(pts, keys, k, seed).checkpoint(eager=True)
@@ -242,10 +241,11 @@ def cluster_tree(
             stop.alias("stop_reason"),
             F.when(stop.isNotNull(), "leaf").when(fits, "local").otherwise("open").alias("state"),
         ).checkpoint(eager=True)
-        n_children = children.count()
+        n_children, n_next = children.agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("state") != "leaf", F.col("n_distinct"))), F.lit(0))
+        ).first()
         status = children.select(*groups, F.col("node_id").alias("child_id"), "state")
         status_side = F.broadcast(status) if kmeans.broadcast_ok(n_children, 1, 0) else status
-        n_next = children.filter(F.col("state") != "leaf").agg(F.sum("n_distinct")).first()[0] or 0
         (
             assigned.join(status_side, [*groups, "child_id"])
             .select(*groups, F.col("child_id").alias("node_id"), "features", "w", "state")
@@ -268,7 +268,7 @@ def cluster_tree(
             .parquet(f"{p_centers}/level={level}")
         )
         # The nodes table is written last: its presence marks the depth as finished.
-        children.drop("state").write.mode("overwrite").parquet(f"{p_nodes}/level={depth}")
+        children.write.mode("overwrite").parquet(f"{p_nodes}/level={depth}")
         pts.unpersist()
         log.debug("tree: level %d written (%.1fs)", level, time.time() - t0)
         level = depth
@@ -294,11 +294,21 @@ def cluster_tree(
         leaves = leaves.unionByName(
             local.filter(F.col("kind") == "leaf").select(*groups, "features", F.col("node_id").alias("leaf_id"), "w")
         )
-    n_distinct = int(spark.read.parquet(f"{p_nodes}/level=0").agg(F.sum("n_distinct")).first()[0] or 0)
-    small_leaves = kmeans.broadcast_ok(n_distinct, 1, dim)
+    small_leaves = kmeans.broadcast_ok(n_points, 1, dim)
     return SegmentTree(nodes, centers_all, leaves, tuple(groups), state, small_leaves)
 
 
+def _point_stats(points: DataFrame) -> tuple[int, int, float, int]:
+    """Distinct points, dimension, largest absolute coordinate and total weight, in one pass."""
+    r = points.agg(
+        F.count(F.lit(1)),
+        F.max(F.size("features")),
+        F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))),
+        F.sum("w"),
+    ).first()
+    return int(r[0]), int(r[1] or 0), float(r[2] or 0.0), int(r[3] or 0)
+
+
 def _record_schema(points: DataFrame, groups: list[str]) -> str:
     types = dict(points.dtypes)
     return ", ".join([*(f"{g} {types[g]}" for g in groups), local_tree.RECORD_SCHEMA])
