@@ -15,3 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir``, or a fresh folder for this run beside the session's checkpoints."""
+    if out_dir:
+        return out_dir
+    from segtree.session import work_dir
+
+    return work_dir(spark, name)

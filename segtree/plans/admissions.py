@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.operators import encoding as E
-from segtree.plans import table
+from segtree.plans import output_dir, table
 from segtree.sources import admissions as A
 from segtree.functions.text import csv_fields, finite_double
 from segtree.sources.lines import file_headers
@@ -30,14 +30,15 @@ def spec_of(spark: SparkSession, data_dir: str, spec_id: int = 1) -> FeatureSpec
 def admissions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated admissions; rows whose numerics cannot be typed are quarantined.
 
-    With ``out_dir`` the typed table and the quarantine are written there.
+    The typed table and the quarantine (with the failing column as reason)
+    are written under ``out_dir`` (a fresh run folder when not given); the
+    typed table is returned as written.
     """
     typed = A.type_admissions(_admissions(spark, data_dir))
-    if out_dir:
-        typed.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        typed.rows.write.mode("overwrite").parquet(os.path.join(out_dir, "admissions"))
-        return spark.read.parquet(os.path.join(out_dir, "admissions"))
-    return typed.rows
+    out = output_dir(spark, out_dir, "admissions-clean-load")
+    typed.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    typed.rows.write.mode("overwrite").parquet(os.path.join(out, "admissions"))
+    return spark.read.parquet(os.path.join(out, "admissions"))
 
 
 _FINITE = "regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(trim({c}) AS DOUBLE))"
@@ -84,15 +85,14 @@ FROM t WHERE "column" IS NOT NULL
 def admissions_current_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest load of every admission, with the number of distinct loads.
 
-    With ``out_dir`` the loads are merged into a persistent current-state
-    table there (see :class:`CurrentState`).
+    The loads are merged into a persistent current-state table under
+    ``out_dir`` (a fresh run folder when not given; see :class:`CurrentState`).
+    Merging the same loads again changes nothing.
     """
     rows = _admissions(spark, data_dir).select(*A.OUTPUT_COLUMNS)
-    if out_dir:
-        state = CurrentState(spark, out_dir)
-        state.merge(rows)
-        return state.current()
-    return A.latest_per_admission(rows)
+    state = CurrentState(spark, os.path.join(output_dir(spark, out_dir, "admissions-current"), "current"))
+    state.merge(rows)
+    return state.current()
 
 
 ADMISSIONS_CURRENT_UPSERT_SQL = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segtree.operators import documents as J
 from segtree.operators import report as R
-from segtree.plans import table
+from segtree.plans import output_dir, table
 from segtree.plans.admissions import spec_of
 from segtree.sources import documents as D
 
@@ -34,16 +34,16 @@ def _nodes(spark: SparkSession, data_dir: str, dialects: list[str] | None = None
 def tree_documents_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate saved reports and flatten every tree into a node table.
 
-    With ``out_dir`` the quarantine (null or unparsable documents) and the
-    node table are written there.
+    The quarantine (null or unparsable documents, with doc_id and reason)
+    and the node table are written under ``out_dir`` (a fresh run folder
+    when not given); the node table is returned as written.
     """
     docs = D.validate(table(spark, data_dir, "tree_documents"))
     nodes = D.node_table(D.flatten(docs.valid))
-    if out_dir:
-        docs.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        nodes.write.mode("overwrite").parquet(os.path.join(out_dir, "nodes"))
-        return spark.read.parquet(os.path.join(out_dir, "nodes"))
-    return nodes
+    out = output_dir(spark, out_dir, "tree-documents")
+    docs.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    nodes.write.mode("overwrite").parquet(os.path.join(out, "nodes"))
+    return spark.read.parquet(os.path.join(out, "nodes"))
 
 
 def tree_document_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,20 +185,19 @@ WHERE doc_id <> first_doc_id
 def latest_report_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current report of every output path: its latest valid document.
 
-    With ``out_dir`` each chosen document is published as the only
-    ``results.json`` under ``<out_dir>/<source>``, replacing earlier output;
-    all sources are written by one job, one file each.
+    Each chosen document is published as the only file under its source's
+    folder in ``out_dir`` (a fresh run folder when not given), replacing
+    earlier output; all sources are written by one job, one file each.
     """
     valid = _valid(spark, data_dir)
     latest = valid.groupBy("source").agg(
         F.max_by(F.struct("doc_id", "dialect", "doc"), F.struct("saved_at", "doc_id")).alias("_d"),
         F.count(F.lit(1)).alias("n_versions"),
     )
-    out = latest.select("source", "_d.doc_id", "_d.dialect", "n_versions", "_d.doc")
-    if out_dir:
-        from segtree.sources.sinks import publish_per_key
+    out = latest.select("source", "_d.doc_id", "_d.dialect", "n_versions", "_d.doc").checkpoint(eager=True)
+    from segtree.sources.sinks import publish_per_key
 
-        publish_per_key(out, "source", "doc", out_dir)
+    publish_per_key(out, "source", "doc", output_dir(spark, out_dir, "published-reports"))
     return out.drop("doc")
 
 

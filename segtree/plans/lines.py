@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segtree.plans import table
+from segtree.plans import output_dir, table
 from segtree.sources import lines as L
 
 # Columns of a landed admissions file, in header order: an id, three
@@ -86,12 +86,13 @@ def admission_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_lines_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines parsed into the header's named string columns.
 
-    Header copies are dropped; ragged lines go to a quarantine table, written
-    to ``<out_dir>/quarantine`` when ``out_dir`` is given.
+    Header copies are dropped; ragged lines go to a quarantine table with
+    their file and line number, written to ``<out_dir>/quarantine`` (a fresh
+    run folder when ``out_dir`` is not given).
     """
     parsed = L.parse_by_header(_lines(spark, data_dir), ADMISSION_LINE_COLUMNS)
-    if out_dir:
-        parsed.quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    out = output_dir(spark, out_dir, "admission-lines-parse")
+    parsed.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return parsed.rows
 
 

@@ -8,6 +8,7 @@ rows.  The tree is grown by :func:`segtree.operators.tree.cluster_tree`.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segtree.operators import kmeans
 from segtree.operators.tree import SegmentTree, cluster_tree
-from segtree.plans import table
+from segtree.plans import output_dir, table
 from segtree.plans.admissions import clean_points, encode_points, spec_of
 from segtree.spec import FeatureSpec
 
@@ -50,6 +51,7 @@ def admission_segments(
     state_dir: str | None = None,
     max_leaf_size: int = MAX_LEAF_SIZE,
     max_depth: int = MAX_DEPTH,
+    resume: bool = False,
 ) -> AdmissionSegments:
     """Grow the admissions segment tree (one per group when ``group_cols`` is given)."""
     spec, encoded = encoded_admissions(spark, data_dir, spec_id)
@@ -62,13 +64,32 @@ def admission_segments(
         seed=SEED,
         group_cols=group_cols,
         state_dir=state_dir,
+        resume=resume,
     )
     return AdmissionSegments(spec, encoded, tree)
 
 
-def segment_tree_admissions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Node structure of the admissions tree: sizes, parents and stop reasons."""
-    return admission_segments(spark, data_dir, state_dir=state_dir).tree.node_table()
+def segment_tree_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Node structure of the admissions tree: sizes, parents and stop reasons.
+
+    The tree's per-depth state lives under ``<out_dir>/state``, so running
+    again with the same ``out_dir`` resumes after the last finished depth;
+    the nodes, centres and members tables are written under ``out_dir`` (a
+    fresh run folder when not given).
+    """
+    from segtree.sources.sinks import write_tables
+
+    out = output_dir(spark, out_dir, "segment-tree")
+    seg = admission_segments(spark, data_dir, state_dir=os.path.join(out, "state"), resume=True)
+    write_tables(
+        {
+            "nodes": seg.tree.node_table(),
+            "centers": seg.tree.centers,
+            "members": seg.members().select("hadm_id", "loaded_at", "path", "leaf_id"),
+        },
+        out,
+    )
+    return spark.read.parquet(os.path.join(out, "nodes"))
 
 
 def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,9 +323,10 @@ def segment_report_configured(
     Header copies and lines with an empty interior field are dropped; lines
     with a wrong field count or non-finite numerics are quarantined; the
     spec is checked against the header before anything runs.  One row per
-    node, feature and value present there.  With ``out_dir`` the nodes,
-    centres, members, profiles and quarantine tables are written there and
-    the packed tree is published as ``results.json``.
+    node, feature and value present there.  The nodes, centres, members,
+    profiles and quarantine tables are written under ``out_dir`` (a fresh run
+    folder when not given) and the packed tree is published there as
+    ``results.json``.
     """
     from segtree.functions.text import csv_fields, finite_double
     from segtree.plans.admissions import encode_points
@@ -334,18 +356,18 @@ def segment_report_configured(
     tree = cluster_tree(encoded.select("features"), k=spec.k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
     members = tree.members(encoded)
     profiles = tree.profiles(members, features).checkpoint(eager=True)
-    if out_dir:
-        write_tables(
-            {
-                "nodes": tree.node_table(),
-                "centers": tree.centers,
-                "members": members.select("file_name", "line_no", "path", "leaf_id"),
-                "profiles": profiles,
-                "quarantine": quarantine,
-            },
-            out_dir,
-        )
-        write_report(_packed_doc(tree, profiles), out_dir)
+    out = output_dir(spark, out_dir, "segment-report")
+    write_tables(
+        {
+            "nodes": tree.node_table(),
+            "centers": tree.centers,
+            "members": members.select("file_name", "line_no", "path", "leaf_id"),
+            "profiles": profiles,
+            "quarantine": quarantine,
+        },
+        out,
+    )
+    write_report(_packed_doc(tree, profiles), out)
     return _node_rows(tree, profiles)
 
 
@@ -362,15 +384,22 @@ def segment_report_positional(
     Categories are numbered in sorted order and their one-hot blocks follow
     the numerics in reverse column order (admission, payor, ethnicity).
     Nodes are profiled on the three categoricals, named ``eth``, ``payor``
-    and ``adm`` with values prefixed ``e``, ``p`` and ``a``.  With
-    ``out_dir`` the tree is published in the prefixed dialect.
+    and ``adm`` with values prefixed ``e``, ``p`` and ``a``.  Ragged lines
+    and lines with non-numeric values are quarantined, and the tree is
+    published in the prefixed dialect, under ``out_dir`` (a fresh run folder
+    when not given).
     """
     from segtree.operators import encoding as E
     from segtree.sources import lines as L
     from segtree.sources.sinks import write_report
 
     split = L.positional_split(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
-    clean = split.rows.filter(~F.exists("numerics", lambda x: x.isNull())).checkpoint(eager=True)
+    bad = F.exists("numerics", lambda x: x.isNull())
+    clean = split.rows.filter(~bad).checkpoint(eager=True)
+    out = output_dir(spark, out_dir, "segment-report-positional")
+    split.quarantine.unionByName(
+        split.rows.filter(bad).select("file_name", "line_no", F.lit("bad_numeric").alias("reason"), F.lit(None).cast("string").alias("value"))
+    ).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     cats = ["admission", "payor", "ethnicity"]
     dictionary = E.category_dictionary(clean, cats).checkpoint(eager=True)
     widths = E.dictionary_widths(dictionary)
@@ -387,6 +416,5 @@ def segment_report_positional(
         F.concat(F.lit("a"), F.col("admission")).alias("adm"),
     )
     profiles = tree.profiles(members, ["eth", "payor", "adm"]).checkpoint(eager=True)
-    if out_dir:
-        write_report(_prefixed_doc(tree, profiles), out_dir)
+    write_report(_prefixed_doc(tree, profiles), out)
     return _node_rows(tree, profiles).drop("stop_reason")
