@@ -56,12 +56,21 @@ def check_widths(df: DataFrame, cols: list[str], max_width: int = MAX_ONE_HOT_WI
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct values per column with the column's width: ``feature, value, width``."""
     d = value_counts(df, cols).select("feature", "value")
-    return d.withColumn("width", F.count(F.lit(1)).over(Window.partitionBy("feature")))
+    widths = d.groupBy("feature").agg(F.count(F.lit(1)).alias("width"))
+    return d.join(widths, "feature")
 
 
-def category_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Number each column's distinct values from 0 in ascending binary order."""
-    d = value_counts(df, cols).select("feature", "value")
+def category_dictionary(df: DataFrame, cols: list[str], max_width: int = MAX_ONE_HOT_WIDTH) -> DataFrame:
+    """Number each column's distinct values from 0 in ascending binary order.
+
+    The per-feature numbering runs after the width check, so no feature with
+    more than ``max_width`` values is ever ranked in one task.
+    """
+    counts = value_counts(df, cols).checkpoint(eager=True)
+    for r in counts.groupBy("feature").agg(F.count(F.lit(1)).alias("w")).collect():
+        if r["w"] > max_width:
+            raise ValueError(f"categorical feature {r['feature']} has {r['w']} values; over {max_width}")
+    d = counts.select("feature", "value")
     return d.withColumn("idx", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.operators import documents as J
@@ -210,11 +210,13 @@ FROM tree_documents WHERE doc IS NOT NULL AND json_valid(doc) GROUP BY source
 
 def root_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each source's root profile shifts between successive report versions."""
+    from segtree.operators.ranking import rank_within
+
     valid = _valid(spark, data_dir)
-    versions = valid.select(
-        "source",
-        "doc_id",
-        F.row_number().over(Window.partitionBy("source").orderBy("saved_at", "doc_id")).cast("int").alias("version"),
+    # One source may hold a large share of all reports, so versions are
+    # numbered without gathering a source into one task.
+    versions = rank_within(valid.select("source", "doc_id", "saved_at"), ["source"], ["saved_at", "doc_id"], out="version").select(
+        "source", "doc_id", F.col("version").cast("int")
     )
     roots = D.with_node_facts(
         valid.select(*D.DOC_COLUMNS, F.lit("r").alias("node_id"), F.lit(None).cast("string").alias("parent_id"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("cid"), "v")

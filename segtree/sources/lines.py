@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions.text import csv_fields, is_finite_double_text
-from segtree.session import checkpoint_root
 
 LINE_COLUMNS = ["file_name", "line_no", "value"]
 
@@ -171,30 +170,8 @@ def line_index(lines: DataFrame, order_by: list[str]) -> DataFrame:
 
     No global window: the rows are range-partitioned and sorted, each row
     takes its position inside its partition, and a tiny table of partition
-    sizes (one row per partition) gives every partition its starting offset.
-    The sorted rows are checkpointed first so the positions are stable.
+    sizes gives every partition its starting offset.
     """
-    checkpoint_root(lines.sparkSession)
-    ordered = (
-        lines.orderBy(*order_by)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = sizes.select(
-        "_pid",
-        "_first",
-        (F.sum("_n").over(_partition_order()) - F.col("_n")).alias("_offset"),
-    )
-    return (
-        ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn("idx", F.col("_offset") + F.col("_mid") - F.col("_first"))
-        .drop("_pid", "_mid", "_first", "_offset")
-    )
-
-
-def _partition_order():
-    from pyspark.sql import Window
+    from segtree.operators.ranking import rank_within
 
-    return Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rank_within(lines, [], order_by, out="idx", start=0)
