@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 # up to the end of the line, i.e. when it is not inside a quoted field.
 _UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-# Plain decimal or scientific notation; rejects NaN, Infinity, hex and the
-# Java float suffixes that a bare cast would accept.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Any character outside plain decimal or scientific notation: a cast would
+# accept NaN, Infinity, hex floats and Java's d/f suffixes, which are not
+# numbers here.
+_NOT_DECIMAL_CHAR = r"[^0-9eE+\-.\s]"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,14 +55,15 @@ def csv_field_count(c: Column | str, quoted: bool = True) -> Column:
 def is_finite_double_text(c: Column | str) -> Column:
     """True when the text, white space trimmed, is a finite decimal number.
 
-    Null for null input, so callers decide how a missing value counts.
+    The cast trims white space itself; the character check keeps out what the
+    cast would accept but is not a plain decimal.  Null for null input, so
+    callers decide how a missing value counts.
     """
-    t = strip_ws(c)
-    parsed = t.try_cast("double")
-    return t.rlike(_DECIMAL_TEXT) & parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf")))
+    raw = _col(c)
+    parsed = raw.try_cast("double")
+    return ~raw.rlike(_NOT_DECIMAL_CHAR) & parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf")))
 
 
 def finite_double(c: Column | str) -> Column:
     """The text as a double when it is a finite decimal number, else null."""
-    t = strip_ws(c)
-    return F.when(is_finite_double_text(c), t.try_cast("double"))
+    return F.when(is_finite_double_text(c), _col(c).try_cast("double"))

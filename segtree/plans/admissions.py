@@ -198,7 +198,8 @@ SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY val
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical values indexed by descending frequency, ties by value."""
-    return E.frequency_index(_admissions(spark, data_dir), CATEGORICAL)
+    index, _ = E.checked_frequency_index(_admissions(spark, data_dir), CATEGORICAL)
+    return index
 
 
 FREQUENCY_INDEX_SQL = """
