@@ -215,20 +215,30 @@ def lloyd(
     return packed, done
 
 
-def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42) -> DataFrame:
+def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, distinct: bool = True) -> DataFrame:
     """Each group's first ``k`` distinct points in md5(seed, group, point) order.
 
-    ``points`` must hold distinct ``features`` per group.  The filter on the
-    row number lets Spark keep only k rows per group and task before the
-    shuffle, so a hot group costs no more than any other.
+    With ``distinct`` the points are already distinct per group.  Otherwise
+    a few times k candidates are kept per group first (equal points share a
+    hash, so they sit together in this order), de-duplicated, and the first k
+    taken.  The filter on the row number lets Spark keep only that many rows
+    per group and task before the shuffle, so a hot group costs no more than
+    any other.
     """
     key = point_key(F.col("features"))
     parts = [F.lit(str(seed))] + [F.col(c).cast("string") for c in keys] + [key]
     h = F.md5(F.concat_ws("|", *parts))
     w = Window.partitionBy(*keys).orderBy(F.col("_h"), F.col("_key"), F.col("features"))
+    ranked = points.select(*keys, "features", h.alias("_h"), key.alias("_key"))
+    if not distinct:
+        ranked = (
+            ranked.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") <= 4 * k)
+            .dropDuplicates([*keys, "_key"])
+            .drop("_rn")
+        )
     return (
-        points.select(*keys, "features", h.alias("_h"), key.alias("_key"))
-        .withColumn("_rn", F.row_number().over(w))
+        ranked.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= k)
         .select(*keys, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))
     )
@@ -266,25 +276,37 @@ def kmeans_fit(
     seed: int = 42,
     init: str = "hash",
     init_centers_df: DataFrame | None = None,
+    collapse: bool = False,
 ) -> DataFrame:
     """Flat k-means over ``features``; returns ``cluster_id, n, center``.
 
     ``init="hash"`` uses the reproducible md5 start, or ``init_centers_df``
     (``cluster_id, center``) when given.  ``init="parallel"`` hands the fit to
-    MLlib's k-means|| with the seed.
+    MLlib's k-means|| with the seed.  With ``collapse`` equal points are
+    first merged into weights (worth a shuffle only when points repeat
+    often); otherwise the points are cached as they are, each with weight 1.
     """
     if init == "parallel":
         return _mllib_fit(points, k, max_iter, seed)
     tagged = points.withColumn("_all", F.lit(0))
-    grouped = tagged.groupBy("_all", "features").agg(F.count(F.lit(1)).alias("w"))
-    collapsed = spread(grouped, grouped.count()).checkpoint(eager=True)
-    dim, max_abs, total = sum_bounds(collapsed, "w")
+    if collapse:
+        grouped = tagged.groupBy("_all", "features").agg(F.count(F.lit(1)).alias("w"))
+        base = spread(grouped, grouped.count()).checkpoint(eager=True)
+    else:
+        base = tagged.select("_all", "features", F.lit(1).cast("long").alias("w"))
+        if base.rdd.getNumPartitions() < base.sparkSession.sparkContext.defaultParallelism:
+            base = base.repartition(base.sparkSession.sparkContext.defaultParallelism)
+        base = base.persist()
+    dim, max_abs, total = sum_bounds(base, "w")
+    collapsed = base
     if init_centers_df is not None:
         start = init_centers_df.select(F.lit(0).alias("_all"), "cluster_id", F.col("center").cast("array<double>").alias("center"))
     else:
-        start = init_centers(collapsed, ["_all"], k, seed)
+        start = init_centers(collapsed, ["_all"], k, seed, distinct=collapse)
     start = start.checkpoint(eager=True)
     packed, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True, sum_type(max_abs, total))
+    if not collapse:
+        base.unpersist()
     return unpack(packed, ["_all"]).select("cluster_id", "n", "center")
 
 
