@@ -8,6 +8,7 @@ rows.  The tree is grown by :func:`segtree.operators.tree.cluster_tree`.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from segtree.plans import output_dir, table
 from segtree.plans.admissions import clean_points, encode_points, spec_of
 from segtree.spec import FeatureSpec
 
+log = logging.getLogger("segtree.segments")
+
 MAX_LEAF_SIZE = 100
 MAX_DEPTH = 32
 SEED = 42
@@ -367,7 +370,12 @@ def segment_report_configured(
         },
         out,
     )
-    write_report(_packed_doc(tree, profiles), out)
+    if profiles.filter(F.col("value").contains(",")).limit(1).count():
+        # A value holding a comma cannot be read back from a packed histogram;
+        # the tables above stay whole and the document is not published.
+        log.warning("segment report: a value contains a comma; results.json not published")
+    else:
+        write_report(_packed_doc(tree, profiles), out)
     return _node_rows(tree, profiles)
 
 
