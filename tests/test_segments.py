@@ -144,3 +144,25 @@ def test_tree_shares_and_layout(spark, small_dir):
             assert abs(kids[0].x - layout[nid].x) < 1e-9
             for a, b in zip(kids, kids[1:]):
                 assert abs(a.x + a.dx - b.x) < 1e-9
+
+
+def test_configured_report_keeps_rows_whose_value_holds_a_comma(spark, small_dir, scratch):
+    import os
+
+    data = os.path.join(scratch, "data")
+    spark.read.parquet(os.path.join(small_dir, "feature_specs.parquet")).write.parquet(os.path.join(data, "feature_specs.parquet"))
+    header = "hadm_id,ethnicity_itemid,overall_payor_group_itemid,admission_type_itemid,sex,hospital_expire_flg,stay,freq"
+    # Made-up landed lines; one categorical value is quoted and holds a comma.
+    lines = [("f.csv", 1, header)]
+    for i in range(150):
+        eth = '"31,8006"' if i % 10 == 0 else "318006"
+        lines.append(("f.csv", i + 2, f"{i},{eth},527101,640002,{i % 2},0,{1 + i % 40},1"))
+    spark.createDataFrame(lines, "file_name string, line_no long, value string").write.parquet(
+        os.path.join(data, "admission_lines.parquet")
+    )
+    out = os.path.join(scratch, "out")
+    rows = S.segment_report_configured(spark, data, out_dir=out).collect()
+    root = {(r.feature, r.value): r.n for r in rows if r.node_id == "r"}
+    assert root[("ethnicity_itemid", "31,8006")] == 15 and root[("ethnicity_itemid", "318006")] == 135
+    assert spark.read.parquet(os.path.join(out, "members")).count() == 150
+    assert not os.path.exists(os.path.join(out, "results.json"))
