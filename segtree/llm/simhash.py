@@ -145,11 +145,13 @@ def close_links(points: DataFrame, max_distance: int = 4) -> DataFrame:
         raise ValueError("the grid finds fingerprints that differ in at most 5 bits")
     entered = points.mapInArrow(_enter_cells, "cell long, fp long, doc long")
     shared = entered.withColumn("n", F.count("*").over(Window.partitionBy("cell"))).where("n > 1")
+    # An ordinary cell is one group. A crowded one is split, and every two of its parts meet in a group.
+    one = shared.where(F.col("n") <= CELL_ROWS).select(F.xxhash64("cell").alias("group"), "fp", "doc")
     parts = F.ceil(F.col("n") / CELL_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fp"), parts).cast("int")
-    groups = shared.select("cell", "fp", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    group = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    groups = groups.select(group.alias("group"), "fp", "doc")
+    crowded = shared.where(F.col("n") > CELL_ROWS).select("cell", "fp", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    pair = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    groups = one.union(crowded.select(pair.alias("group"), "fp", "doc"))
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return groups.repartition(partitions, "group").sortWithinPartitions("group").mapInArrow(_close_pairs(max_distance), "a long, b long")
 
