@@ -67,3 +67,8 @@ def is_finite_double_text(c: Column | str) -> Column:
 def finite_double(c: Column | str) -> Column:
     """The text as a double when it is a finite decimal number, else null."""
     return F.when(is_finite_double_text(c), _col(c).try_cast("double"))
+
+
+def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(cast(floor(unix_seconds(`{column}`) / 86400) as int))")

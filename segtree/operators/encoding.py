@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segtree.operators.ranking import rank_within
+
 # Widest one-hot block the encoders accept.
 MAX_ONE_HOT_WIDTH = 1000
 
@@ -60,23 +62,22 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return d.join(widths, "feature")
 
 
-def category_dictionary(df: DataFrame, cols: list[str], max_width: int = MAX_ONE_HOT_WIDTH) -> DataFrame:
+def category_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Number each column's distinct values from 0 in ascending binary order.
 
-    The per-feature numbering runs after the width check, so no feature with
-    more than ``max_width`` values is ever ranked in one task.
+    A column may have any number of values: no task ranks a whole column.
     """
-    counts = value_counts(df, cols).checkpoint(eager=True)
-    for r in counts.groupBy("feature").agg(F.count(F.lit(1)).alias("w")).collect():
-        if r["w"] > max_width:
-            raise ValueError(f"categorical feature {r['feature']} has {r['w']} values; over {max_width}")
-    d = counts.select("feature", "value")
-    return d.withColumn("idx", (F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1).cast("int"))
+    values = value_counts(df, cols).select("feature", "value")
+    return rank_within(values, ["feature"], ["value"], "idx", start=0).withColumn("idx", F.col("idx").cast("int"))
 
 
 def frequency_index(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Index values by frequency: the most frequent is 0, ties by value ascending."""
-    return index_counts(value_counts(df, cols))
+    """Index values by frequency: the most frequent is 0, ties by value ascending.
+
+    A column may have any number of values: no task ranks a whole column.
+    """
+    indexed = rank_within(value_counts(df, cols), ["feature"], [F.desc("n"), "value"], "idx", start=0)
+    return indexed.withColumn("idx", F.col("idx").cast("int"))
 
 
 def index_counts(counts: DataFrame) -> DataFrame:

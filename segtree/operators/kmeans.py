@@ -219,11 +219,10 @@ def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, dis
     """Each group's first ``k`` distinct points in md5(seed, group, point) order.
 
     With ``distinct`` the points are already distinct per group.  Otherwise
-    a few times k candidates are kept per group first (equal points share a
-    hash, so they sit together in this order), de-duplicated, and the first k
-    taken.  The filter on the row number lets Spark keep only that many rows
-    per group and task before the shuffle, so a hot group costs no more than
-    any other.
+    equal points share a dense rank, all rows of the first k ranks are kept and
+    then de-duplicated.  The filter on the rank lets Spark drop the others
+    per group and task before the shuffle, so a hot group costs little more
+    than any other.
     """
     key = point_key(F.col("features"))
     parts = [F.lit(str(seed))] + [F.col(c).cast("string") for c in keys] + [key]
@@ -232,8 +231,8 @@ def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, dis
     ranked = points.select(*keys, "features", h.alias("_h"), key.alias("_key"))
     if not distinct:
         ranked = (
-            ranked.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") <= 4 * k)
+            ranked.withColumn("_rn", F.dense_rank().over(w))
+            .filter(F.col("_rn") <= k)
             .dropDuplicates([*keys, "_key"])
             .drop("_rn")
         )

@@ -34,7 +34,7 @@ def value_shares(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Each positive entry as a whole percent of its node and feature, rounded half up exactly."""
     pos = entries.filter(F.col("n") > 0)
     total = pos.groupBy(*keys, "node_id", "feature").agg(F.sum("n").alias("_total"))
-    pct = F.floor((F.lit(200) * F.col("n") + F.col("_total")) / (F.lit(2) * F.col("_total"))).cast("int")
+    pct = F.expr("cast((200 * n + _total) div (2 * _total) as int)")
     return pos.join(total, [*keys, "node_id", "feature"]).withColumn("pct", pct).drop("_total")
 
 

@@ -32,10 +32,9 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from segtree.operators import kmeans, local_tree
-from segtree.session import work_dir
+from segtree.session import read_if_present, work_dir
 
 log = logging.getLogger("segtree.tree")
 
@@ -113,11 +112,6 @@ def node_profiles(members: DataFrame, features: list[str], group_cols: list[str]
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 def _partitions(spark: SparkSession, n_points: int) -> int:
@@ -158,7 +152,7 @@ def cluster_tree(
     p_points, p_nodes, p_centers, p_local = (os.path.join(state, t) for t in ("points", "nodes", "centers", "local"))
 
     t0 = time.time()
-    done_nodes = _read(spark, p_nodes) if resume else None
+    done_nodes = read_if_present(spark, p_nodes) if resume else None
     if done_nodes is not None:
         level = int(done_nodes.agg(F.max("level")).first()[0])
     else:
@@ -197,7 +191,7 @@ def cluster_tree(
         n_open, n_local = spark.read.parquet(f"{p_nodes}/level={level}").agg(
             F.count_if(F.col("state") == "open"), F.count_if(F.col("state") == "local")
         ).first()
-        if n_local and _read(spark, f"{p_local}/level={level}") is None:
+        if n_local and read_if_present(spark, f"{p_local}/level={level}") is None:
             local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w")
             (
                 local_pts.withColumn("depth", F.lit(level))
@@ -273,11 +267,11 @@ def cluster_tree(
         log.debug("tree: level %d written (%.1fs)", level, time.time() - t0)
         level = depth
 
-    local = _read(spark, p_local)
+    local = read_if_present(spark, p_local)
     node_cols = [*groups, "node_id", "parent_id", "depth", "cluster_id", "n_rows", "n_distinct", "is_leaf", "stop_reason"]
     center_cols = [*groups, "parent_id", "cluster_id", "n_rows", "center"]
     nodes = spark.read.parquet(p_nodes).select(*node_cols)
-    centers_all = _read(spark, p_centers)
+    centers_all = read_if_present(spark, p_centers)
     centers_all = (
         centers_all.select(*center_cols)
         if centers_all is not None

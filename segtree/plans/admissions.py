@@ -13,6 +13,7 @@ from segtree.sources import admissions as A
 from segtree.functions.text import csv_fields, finite_double
 from segtree.sources.lines import file_headers
 from segtree.spec import FeatureSpec, feature_roles, load_spec, spec_validation
+from segtree.session import read_if_present
 
 CATEGORICAL = A.CATEGORICAL
 NUMERIC = A.NUMERIC
@@ -123,11 +124,8 @@ class CurrentState:
         self.path = path
 
     def _versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception:
-            return []
-        return sorted(int(r[0]) for r in df.select("version").distinct().collect())
+        df = read_if_present(self.spark, self.path)
+        return [] if df is None else sorted(int(r[0]) for r in df.select("version").distinct().collect())
 
     def state(self) -> DataFrame | None:
         v = self._versions()
@@ -198,8 +196,7 @@ SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY val
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical values indexed by descending frequency, ties by value."""
-    index, _ = E.checked_frequency_index(_admissions(spark, data_dir), CATEGORICAL)
-    return index
+    return E.frequency_index(_admissions(spark, data_dir), CATEGORICAL)
 
 
 FREQUENCY_INDEX_SQL = """

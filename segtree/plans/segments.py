@@ -9,6 +9,7 @@ rows.  The tree is grown by :func:`segtree.operators.tree.cluster_tree`.
 from __future__ import annotations
 
 import logging
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -46,19 +47,31 @@ def encoded_admissions(spark: SparkSession, data_dir: str, spec_id: int = 1) ->
     return spec, encoded
 
 
+def _fingerprint(rows: DataFrame, *parameters: object) -> str:
+    """A name for the rows, in any order, and the parameters."""
+    hashed = rows.select(F.xxhash64(*rows.columns).alias("h"))
+    n, total, mixed = hashed.agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)")), F.sum(F.hash("h").cast("long"))).first()
+    return hashlib.sha256(repr((n, str(total), mixed, rows.columns, parameters)).encode()).hexdigest()[:16]
+
+
 def admission_segments(
     spark: SparkSession,
     data_dir: str,
     spec_id: int = 1,
     group_cols: tuple[str, ...] = (),
-    state_dir: str | None = None,
+    state_root: str | None = None,
     max_leaf_size: int = MAX_LEAF_SIZE,
     max_depth: int = MAX_DEPTH,
-    resume: bool = False,
 ) -> AdmissionSegments:
-    """Grow the admissions segment tree (one per group when ``group_cols`` is given)."""
+    """Grow the admissions segment tree (one per group when ``group_cols`` is given).
+
+    With ``state_root`` a stopped run over the same rows and parameters is resumed.
+    """
     spec, encoded = encoded_admissions(spark, data_dir, spec_id)
     encoded = encoded.checkpoint(eager=True)
+    state_dir = None
+    if state_root:
+        state_dir = os.path.join(state_root, _fingerprint(encoded.select(*group_cols, "features"), spec.k, max_leaf_size, max_depth, SEED))
     tree = cluster_tree(
         encoded.select(*group_cols, "features"),
         k=spec.k,
@@ -67,7 +80,7 @@ def admission_segments(
         seed=SEED,
         group_cols=group_cols,
         state_dir=state_dir,
-        resume=resume,
+        resume=state_dir is not None,
     )
     return AdmissionSegments(spec, encoded, tree)
 
@@ -75,15 +88,16 @@ def admission_segments(
 def segment_tree_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Node structure of the admissions tree: sizes, parents and stop reasons.
 
-    The tree's per-depth state lives under ``<out_dir>/state``, so running
-    again with the same ``out_dir`` resumes after the last finished depth;
+    The tree's per-depth state lives under ``<out_dir>/state``, in a folder
+    named for the encoded rows, so running again with the same ``out_dir`` and
+    unchanged input resumes after the last finished depth;
     the nodes, centres and members tables are written under ``out_dir`` (a
     fresh run folder when not given).
     """
     from segtree.sources.sinks import write_tables
 
     out = output_dir(spark, out_dir, "segment-tree")
-    seg = admission_segments(spark, data_dir, state_dir=os.path.join(out, "state"), resume=True)
+    seg = admission_segments(spark, data_dir, state_root=os.path.join(out, "state"))
     write_tables(
         {
             "nodes": seg.tree.node_table(),
@@ -263,11 +277,12 @@ def record_leaf_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
-    """The tree in the packed dialect: every value a string, histograms as ``value:count`` lists."""
+    """The tree as one document: names and sizes as strings, histograms as objects, which carry any value."""
     from segtree.operators import documents as J
 
-    hists = J.packed_histogram(profiles, [])
-    fields = hists.select("node_id", F.col("feature").alias("k"), F.col("hist").alias("s"))
+    quoted = F.expr("substring(to_json(array(feature)), 2, length(to_json(array(feature))) - 2)")
+    hists = J.object_histogram(profiles, []).withColumn("field", F.concat(quoted, F.lit(":"), "hist"))
+    fields = hists.groupBy("node_id").agg(F.array_join(F.array_sort(F.collect_list("field")), ",").alias("fields"))
     nodes = tree.node_table()
     base = nodes.select(
         "node_id",
@@ -285,8 +300,9 @@ def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> Dat
             )
         ).alias("_f"),
     ).select("node_id", "_f.k", "_f.s").filter(F.col("s").isNotNull())
-    own = base.unionByName(fields).groupBy("node_id").agg(
-        F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "s"))))).alias("own")
+    plain = base.groupBy("node_id").agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "s"))))).alias("own"))
+    own = plain.join(fields, "node_id", "left").select(
+        "node_id", F.expr("if(fields is null, own, concat(substring(own, 1, length(own) - 1), ',', fields, '}'))").alias("own")
     )
     shaped = nodes.select(
         F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key")
@@ -370,12 +386,7 @@ def segment_report_configured(
         },
         out,
     )
-    if profiles.filter(F.col("value").contains(",")).limit(1).count():
-        # A value holding a comma cannot be read back from a packed histogram;
-        # the tables above stay whole and the document is not published.
-        log.warning("segment report: a value contains a comma; results.json not published")
-    else:
-        write_report(_packed_doc(tree, profiles), out)
+    write_report(_packed_doc(tree, profiles), out)
     return _node_rows(tree, profiles)
 
 

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "segtree") -> SparkSession:
@@ -53,3 +54,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, beside the checkpoints."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), "segtree-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

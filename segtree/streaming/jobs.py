@@ -18,7 +18,8 @@ from segtree.operators import encoding as E
 from segtree.operators import kmeans as K
 from segtree.plans import table
 from segtree.plans.admissions import CurrentState, spec_of
-from segtree.session import work_dir
+from segtree.functions.text import utc_date
+from segtree.session import read_if_present, work_dir
 from segtree.sources import admissions as A
 from segtree.sources import matrix as M
 from segtree.streaming.sources import batch_folder, run_available, stream_files
@@ -115,7 +116,7 @@ def stream_daily_site_admissions(
     late = F.col("loaded_at") > F.col("admit_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     daily = (
         stream.dropDuplicates(A.ROW_KEY)
-        .groupBy("site_code", F.to_date("admit_time").alias("day"))
+        .groupBy("site_code", utc_date("admit_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"))
     )
 
@@ -136,11 +137,8 @@ def stream_daily_site_admissions(
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return []
-    return sorted(int(r[0]) for r in df.select("batch").distinct().collect())
+    df = read_if_present(spark, root)
+    return [] if df is None else sorted(int(r[0]) for r in df.select("batch").distinct().collect())
 
 
 def stream_matrix_assignment(
@@ -179,10 +177,10 @@ def stream_matrix_assignment(
         parsed.quarantine.write.mode("overwrite").parquet(batch_folder(os.path.join(out, "quarantine"), batch_id))
 
     run_available(stream.writeStream.foreachBatch(score), ck)
-    try:
-        return spark.read.parquet(os.path.join(out, "assigned")).drop("batch")
-    except Exception:
+    assigned = read_if_present(spark, os.path.join(out, "assigned"))
+    if assigned is None:
         return spark.createDataFrame([], "row_no long, cluster_id int, distance_sq double")
+    return assigned.drop("batch")
 
 
 def descend(rows: DataFrame, centers: DataFrame, depth: int) -> DataFrame:

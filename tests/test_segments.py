@@ -146,7 +146,8 @@ def test_tree_shares_and_layout(spark, small_dir):
                 assert abs(a.x + a.dx - b.x) < 1e-9
 
 
-def test_configured_report_keeps_rows_whose_value_holds_a_comma(spark, small_dir, scratch):
+def test_configured_report_carries_a_value_that_holds_a_comma(spark, small_dir, scratch):
+    import json
     import os
 
     data = os.path.join(scratch, "data")
@@ -165,4 +166,17 @@ def test_configured_report_keeps_rows_whose_value_holds_a_comma(spark, small_dir
     root = {(r.feature, r.value): r.n for r in rows if r.node_id == "r"}
     assert root[("ethnicity_itemid", "31,8006")] == 15 and root[("ethnicity_itemid", "318006")] == 135
     assert spark.read.parquet(os.path.join(out, "members")).count() == 150
-    assert not os.path.exists(os.path.join(out, "results.json"))
+    doc = json.loads("".join(r.value for r in spark.read.text(os.path.join(out, "results.json")).collect()))
+    assert doc["name"] == "150" and doc["ethnicity_itemid"] == {"31,8006": 15, "318006": 135}
+
+
+def test_tree_job_follows_changed_input_in_one_folder(spark, small_dir, scratch):
+    import os
+
+    out, half = os.path.join(scratch, "out"), os.path.join(scratch, "half")
+    for name in ("admissions", "feature_specs"):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        (rows.where("hadm_id % 2 = 0") if name == "admissions" else rows).write.parquet(os.path.join(half, f"{name}.parquet"))
+    first = S.segment_tree_admissions(spark, half, out_dir=out).where("parent_id is null").first().n_rows
+    second = S.segment_tree_admissions(spark, small_dir, out_dir=out).where("parent_id is null").first().n_rows
+    assert first < second == spark.read.parquet(os.path.join(out, "members")).count()
