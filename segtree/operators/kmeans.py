@@ -1,18 +1,16 @@
 """Euclidean k-means as DataFrame jobs.
 
-Every group of points (a tree node, a site, or the whole table) is fitted
-at once: one Lloyd iteration is a join of points to their group's packed
-centres, a nearest-centre expression and one aggregate by
-``(group, cluster)``.  When the packed centres are known to be small they are
-broadcast, so points are never shuffled and the only exchange is the
-partial aggregate of k sums per group and task; beyond that bound the join
-is a shuffle join and AQE splits a hot group's partition.
-
-Sums are exact: coordinates become integer millionths and are summed as
-``decimal(38,0)``, so centres do not depend on row order or partitioning.
-Initial centres are each group's first k distinct points ordered by an md5
-of the seed, the group and the point, picked with a per-group top-k that
-Spark limits before the shuffle.
+Every group of points (a tree node, a site, or the whole table) is fitted at
+once.  While the centres of all groups are known to be small they are sent to
+the tasks, and one Lloyd iteration is one pass over the points: each task
+returns exact sums per group and cluster, which the cluster adds up, so points
+are never shuffled.  Beyond that bound the points are joined to their group's
+centres and the sums are a grouped aggregate.
+
+Coordinates are summed as integer millionths, so centres do not depend on row
+order or partitioning.  Initial centres are each group's first k distinct points
+ordered by an md5 of the seed, the group and the point, picked with a per-group
+top-k that Spark limits before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,15 +18,18 @@ from __future__ import annotations
 import logging
 import time
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segtree.functions import batches
 from segtree.functions.vectors import FIXED_POINT_SCALE, fixed_point, nearest_center
 from segtree.session import checkpoint_root
 
 log = logging.getLogger("segtree.kmeans")
 
-# Packed centres up to this many bytes are broadcast to the points.
+# Centres up to this many bytes are sent to every task.
 BROADCAST_CENTERS_BYTES = 64 << 20
 
 
@@ -59,25 +60,45 @@ def pack_centers(centers: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _group_name(keys: list[str]) -> Column:
+    return F.to_json(F.struct(*keys)).alias("_group")
+
+
+def _center_array(packed: DataFrame, keys: list[str]) -> tuple[list, dict[str, int], np.ndarray, np.ndarray]:
+    """Small packed centres on the driver: group keys, positions by name, centres and cluster ids.
+
+    Centres are (groups, most centres, dims); a group with fewer has infinitely
+    distant ones in their place.
+    """
+    rows = packed.select(_group_name(keys), F.struct(*keys).alias("_keys"), "centers").collect()
+    most = max((len(r["centers"]) for r in rows), default=0)
+    dim = len(rows[0]["centers"][0]["center"]) if most else 0
+    centers, ids = np.full((len(rows), most, dim), np.inf), np.full((len(rows), most), -1)
+    for i, r in enumerate(rows):
+        centers[i, : len(r["centers"])] = [c["center"] for c in r["centers"]]
+        ids[i, : len(r["centers"])] = [c["cluster_id"] for c in r["centers"]]
+    return [tuple(r["_keys"]) for r in rows], {r["_group"]: i for i, r in enumerate(rows)}, centers, ids
+
+
 def assign(points: DataFrame, packed: DataFrame, keys: list[str], small: bool = True) -> DataFrame:
     """Label points with the nearest centre of their group (ties to the lowest id).
 
-    Adds ``cluster_id`` and ``distance_sq``.
+    Adds ``cluster_id`` and ``distance_sq``.  Points of a group without centres
+    are left out.
     """
-    side = F.broadcast(packed) if small else packed
+    if small:
+        cloudpickle.register_pickle_by_value(batches)
+        _, positions, centers, ids = _center_array(packed, keys)
+        schema = points.withColumns({"cluster_id": F.lit(0), "distance_sq": F.lit(0.0)}).schema
+        return points.select("*", _group_name(keys)).mapInArrow(batches.center_labels(positions, centers, ids), schema)
     nearest = nearest_center(F.col("features"), F.col("centers"))
     return (
-        points.join(side, keys)
+        points.join(packed, keys)
         .withColumn("_near", nearest)
         .select(*points.columns, F.col("_near.cluster_id").alias("cluster_id"), F.col("_near.distance_sq").alias("distance_sq"))
     )
 
 
-def assign_packed(points: DataFrame, packed: DataFrame, keys: list[str], small: bool = True) -> DataFrame:
-    """:func:`assign` against centres packed by :func:`lloyd`."""
-    return assign(points, packed.select(*keys, "centers"), keys, small)
-
-
 LONG_SUM_LIMIT = (1 << 63) - 1
 
 
@@ -120,15 +141,6 @@ def _center_expr(dim: int) -> Column:
     return F.array(*[F.col(f"_s{j}").cast("double") / denom for j in range(dim)]).alias("center")
 
 
-def centers_of(
-    assigned: DataFrame, keys: list[str], dim: int, weight: str | None = None, exprs: tuple | None = None
-) -> DataFrame:
-    """Exact weighted means per ``(group, cluster)``: ``keys, cluster_id, n, center``."""
-    aggs, center = exprs if exprs is not None else (_mean_exprs(dim, weight), _center_expr(dim))
-    agg = assigned.groupBy(*keys, "cluster_id").agg(*aggs)
-    return agg.select(*keys, "cluster_id", "n", center)
-
-
 def pack_with_sizes(centers: DataFrame, keys: list[str]) -> DataFrame:
     """Packed centres with a size per centre: ``keys, centers`` of struct<cluster_id, center, n>."""
     n = F.col("n") if "n" in centers.columns else F.lit(0).cast("long")
@@ -168,14 +180,14 @@ def lloyd(
     iteration) and the number of iterations run.  ``exact`` is the type of
     the coordinate sums (see :func:`sum_type`).
 
-    Centres stay packed one row per group, so an iteration is one job: the
-    broadcast of the packed centres, the assignment with map-side partial
-    sums, and the final sums merged back into the packed rows.  Each result
-    is cached, checked for movement and checkpointed, so the plan does not
-    grow.
+    Past the size bound (``small`` false) centres stay packed one row per group.
+    Each result is cached, checked for movement and checkpointed, so the plan
+    does not grow.
     """
     checkpoint_root(points.sparkSession)
     packed = pack_with_sizes(centers, keys).checkpoint(eager=True)
+    if small:
+        return _lloyd_in_tasks(points, packed, keys, max_iter, weight)
     aggs, center = _mean_exprs(dim, weight, exact), _center_expr(dim)
     nearest = nearest_center(F.col("features"), F.col("centers"))
     merged = F.transform(
@@ -191,8 +203,7 @@ def lloyd(
     done = 0
     for _ in range(max_iter):
         t0 = time.time()
-        side = F.broadcast(packed) if small else packed
-        assigned = points.join(side, keys).select(*carried, nearest["cluster_id"].alias("cluster_id"))
+        assigned = points.join(packed, keys).select(*carried, nearest["cluster_id"].alias("cluster_id"))
         moved = (
             assigned.groupBy(*keys, "cluster_id")
             .agg(*aggs)
@@ -201,7 +212,7 @@ def lloyd(
             .agg(F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct("center", "n")))).alias("_m"))
         )
         # Every group has points, so each packed row meets its moved centres.
-        nxt = side.join(moved, keys).select(*keys, merged.alias("centers"), moved_any.alias("_moved")).persist()
+        nxt = packed.join(moved, keys).select(*keys, merged.alias("centers"), moved_any.alias("_moved")).persist()
         t1 = time.time()
         changed = nxt.agg(F.max(F.col("_moved").cast("int"))).first()[0]
         t2 = time.time()
@@ -215,6 +226,39 @@ def lloyd(
     return packed, done
 
 
+def _lloyd_in_tasks(
+    points: DataFrame, packed: DataFrame, keys: list[str], max_iter: int, weight: str | None
+) -> tuple[DataFrame, int]:
+    """:func:`lloyd` for centres that are small enough to send to every task."""
+    cloudpickle.register_pickle_by_value(batches)
+    groups, positions, centers, ids = _center_array(packed, keys)
+    n_groups, most, dim = centers.shape
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    weighted = points.select("features", w.alias("w"), _group_name(keys))
+    sizes, done = np.zeros((n_groups, most), dtype=np.int64), 0
+    while done < max_iter:
+        sums = (
+            weighted.mapInArrow(batches.center_sums(positions, centers), "slot long, dim int, total decimal(38,0)")
+            .groupBy("slot", "dim")
+            .agg(F.sum("total").cast("double").alias("total"))
+            .toArrow()
+        )
+        totals = np.zeros((n_groups * most, dim + 1))
+        totals[sums["slot"].to_numpy(), sums["dim"].to_numpy()] = sums["total"].to_numpy()
+        totals = totals.reshape(n_groups, most, dim + 1)
+        sizes, filled = totals[:, :, dim].astype(np.int64), totals[:, :, dim] > 0
+        moved = centers.copy()
+        moved[filled] = totals[filled][:, :dim] / (totals[filled][:, dim:] * float(batches.SCALE))
+        same, centers, done = np.array_equal(moved, centers), moved, done + 1
+        if same:
+            break
+    rows = [
+        (*group, [(int(c), centers[i, j].tolist(), int(sizes[i, j])) for j, c in enumerate(ids[i]) if c >= 0])
+        for i, group in enumerate(groups)
+    ]
+    return points.sparkSession.createDataFrame(rows, packed.schema), done
+
+
 def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, distinct: bool = True) -> DataFrame:
     """Each group's first ``k`` distinct points in md5(seed, group, point) order.
 

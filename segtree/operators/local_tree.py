@@ -22,52 +22,20 @@ import heapq
 import numpy as np
 import pandas as pd
 
-SCALE = 1_000_000
-
-
-def fixed_point(x: np.ndarray) -> np.ndarray:
-    """Round x * 10^6 half away from zero, as Spark's ``round`` does."""
-    y = x * float(SCALE)
-    r = np.trunc(y)
-    frac = y - r
-    r = r + (frac >= 0.5) - (frac <= -0.5)
-    return r.astype(np.int64)
-
-
-def squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """(n, m) squared distances, folded over dimensions in order."""
-    acc = np.zeros((x.shape[0], centers.shape[0]), dtype=np.float64)
-    for j in range(x.shape[1]):
-        d = x[:, j, None] - centers[None, :, j]
-        acc = acc + d * d
-    return acc
-
+from segtree.functions.batches import SCALE, exact_sums, fixed_point, squared_distances
 
 def nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Index of the nearest centre; the first (lowest id) among equals."""
-    return np.argmin(squared_distances(x, centers), axis=1)
+    return squared_distances(x, centers).argmin(axis=0)
 
 
-def exact_means(fp: np.ndarray, w: np.ndarray, labels: np.ndarray, old: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def exact_means(fp: np.ndarray, w: np.ndarray, labels: np.ndarray, old: np.ndarray) -> np.ndarray:
     """Weighted means per cluster from exact integer sums; empty clusters keep ``old``."""
-    m = old.shape[0]
     out = old.copy()
-    counts = np.zeros(m, dtype=np.int64)
-    bound = (int(np.abs(fp).max(initial=0)) + 1) * max(int(w.sum()), 1)
-    int64_exact = bound < (1 << 63) - 1
-    for c in range(m):
-        sel = labels == c
-        if not sel.any():
-            continue
-        n = int(w[sel].sum())
-        counts[c] = n
-        if int64_exact:
-            sums = (fp[sel] * w[sel, None]).sum(axis=0)
-        else:
-            sums = (fp[sel].astype(object) * w[sel].astype(object)[:, None]).sum(axis=0)
-        denom = float(n) * float(SCALE)
-        out[c] = np.array([float(int(s)) for s in sums], dtype=np.float64) / denom
-    return out, counts
+    found, sums = exact_sums(fp, w, labels)
+    weights = np.bincount(labels, weights=w, minlength=len(old))[found]
+    out[found] = sums.astype(np.float64) / (weights * float(SCALE))[:, None]
+    return out
 
 
 def point_keys(fp: np.ndarray) -> list[str]:
@@ -107,7 +75,7 @@ def grow_subtree(
         centers = initial_centers(xs, [keys[i] for i in idx], prefix, k)
         for _ in range(max_iter):
             labels = nearest(xs, centers)
-            moved, _ = exact_means(fps, ws, labels, centers)
+            moved = exact_means(fps, ws, labels, centers)
             same = np.array_equal(moved, centers)
             centers = moved
             if same:

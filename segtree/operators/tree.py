@@ -33,6 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segtree.functions import batches
 from segtree.operators import kmeans, local_tree
 from segtree.session import read_if_present, work_dir
 
@@ -184,6 +185,7 @@ def cluster_tree(
     exact = kmeans.sum_type(max_abs, total)
     # Ship the subtree code with the task, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(local_tree)
+    cloudpickle.register_pickle_by_value(batches)
     grower = local_tree.subtree_grower(groups, k, max_leaf_size, max_depth, max_iter, seed)
     log.debug("tree: roots written (%.1fs)", time.time() - t0)
     while level < max_depth:

@@ -144,3 +144,24 @@ def test_resume_continues_after_last_finished_depth(spark, scratch):
     resumed = cluster_tree(pts, k=3, local_budget_cells=0, state_dir=f"{scratch}/b", resume=True)
     assert _tree_rows(full) == _tree_rows(resumed)
     assert sum(1 for _ in _tree_rows(full)) > 4
+
+
+def test_centres_are_the_same_in_tasks_and_by_join(spark):
+    rows = [(i % 7, [float(i * i % 101), (i * 37 % 1000) / 8, float(i % 3)]) for i in range(900)]
+    rows += [(0, [5.0, 5.0, 5.0])] * 50 + [(8, [1.0, 2.0, 3.0])]
+    points = spark.createDataFrame(rows, "g int, features array<double>").groupBy("g", "features").count()
+    start = kmeans.init_centers(points, ["g"], 4).checkpoint()
+    fits = [kmeans.lloyd(points, start, ["g"], 3, 10, "count", small) for small in (True, False)]
+    in_tasks, by_join = [sorted(map(tuple, kmeans.unpack(packed, ["g"]).collect())) for packed, _ in fits]
+    assert in_tasks == by_join and len(in_tasks) == 29
+    labels = [sorted(map(tuple, kmeans.assign(points, fits[0][0], ["g"], small).collect())) for small in (True, False)]
+    assert labels[0] == labels[1] and len(labels[0]) == points.count()
+
+
+def test_sums_past_64_bits_stay_exact():
+    import numpy as np
+
+    from segtree.functions.batches import exact_sums
+
+    found, sums = exact_sums(np.array([[2**61], [2**61], [3]]), np.array([4, 4, 1]), np.array([1, 1, 0]))
+    assert found.tolist() == [0, 1] and [int(s) for s in sums[:, 0]] == [3, 2**64]
