@@ -111,3 +111,23 @@ def center_labels(positions: dict[str, int], centers: np.ndarray, ids: np.ndarra
             )
 
     return label
+
+
+def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray):
+    """For ``mapInArrow``: rows with ``leaf_id``, reached from the root 'r' by the nearest child each time."""
+    dim = centers.shape[2]
+    position = {parent: i for i, parent in enumerate(parents)}
+    names = np.array([[f"{parent}.{c}" for c in row] for parent, row in zip(parents, ids)], dtype=object)
+    below = np.array([[position.get(name, -1) for name in row] for row in names], dtype=np.int64)
+
+    def descend(batches):
+        for batch in batches:
+            x, leaf = _vectors(batch, dim), np.full(batch.num_rows, "r", dtype=object)
+            rows, at = np.arange(len(x)), np.full(len(x), position["r"])
+            while len(rows):
+                near = squared_distances(x[rows], centers, at).argmin(axis=0)
+                leaf[rows], at = names[at, near], below[at, near]
+                rows, at = rows[at >= 0], at[at >= 0]
+            yield batch.append_column("leaf_id", pa.array(leaf, pa.string()))
+
+    return descend

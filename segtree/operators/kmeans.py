@@ -64,7 +64,7 @@ def _group_name(keys: list[str]) -> Column:
     return F.to_json(F.struct(*keys)).alias("_group")
 
 
-def _center_array(packed: DataFrame, keys: list[str]) -> tuple[list, dict[str, int], np.ndarray, np.ndarray]:
+def center_array(packed: DataFrame, keys: list[str]) -> tuple[list, dict[str, int], np.ndarray, np.ndarray]:
     """Small packed centres on the driver: group keys, positions by name, centres and cluster ids.
 
     Centres are (groups, most centres, dims); a group with fewer has infinitely
@@ -88,7 +88,7 @@ def assign(points: DataFrame, packed: DataFrame, keys: list[str], small: bool =
     """
     if small:
         cloudpickle.register_pickle_by_value(batches)
-        _, positions, centers, ids = _center_array(packed, keys)
+        _, positions, centers, ids = center_array(packed, keys)
         schema = points.withColumns({"cluster_id": F.lit(0), "distance_sq": F.lit(0.0)}).schema
         return points.select("*", _group_name(keys)).mapInArrow(batches.center_labels(positions, centers, ids), schema)
     nearest = nearest_center(F.col("features"), F.col("centers"))
@@ -231,7 +231,7 @@ def _lloyd_in_tasks(
 ) -> tuple[DataFrame, int]:
     """:func:`lloyd` for centres that are small enough to send to every task."""
     cloudpickle.register_pickle_by_value(batches)
-    groups, positions, centers, ids = _center_array(packed, keys)
+    groups, positions, centers, ids = center_array(packed, keys)
     n_groups, most, dim = centers.shape
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     weighted = points.select("features", w.alias("w"), _group_name(keys))

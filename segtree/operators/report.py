@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segtree.functions.text import finite_double
 from segtree.operators.tree import prefixes_of
 
 
@@ -161,3 +162,46 @@ def display_entries(entries: DataFrame, display_features: list[str], rename: lis
     kept = entries.filter(F.col("feature").isin(*display_features) if display_features else F.lit(False))
     disp = F.coalesce(F.try_element_at(mapping, F.col("feature")), F.col("feature")) if mapping is not None else F.col("feature")
     return kept.withColumn("display_name", disp)
+
+
+def numeric_summary(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows counted, mean and median per node and feature, from ``value, n`` entries.
+
+    Values are read as numbers; entries without a finite number or a positive
+    count are left out.
+    """
+    group = [*keys, "node_id", "feature"]
+    numbers = entries.withColumn("x", finite_double("value")).filter("x is not null and n > 0")
+    counts = numbers.groupBy(*group, "x").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group)
+    placed = counts.withColumns({"upto": F.sum("n").over(whole.orderBy("x")), "total": F.sum("n").over(whole)})
+    lower = F.min(F.when(F.expr("upto >= (total + 1) div 2"), F.col("x")))
+    upper = F.min(F.when(F.expr("upto >= total div 2 + 1"), F.col("x")))
+    return placed.groupBy(*group).agg(
+        F.sum("n").alias("n_values"), (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean"), ((lower + upper) / 2).alias("median")
+    )
+
+
+def distinctive_values(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Per non-root node and feature, the value whose share exceeds its share at the root the most.
+
+    Shares are compared exactly, as integer products; ties go to the lowest
+    value in binary order.  A value that the root lacks has root share 0.
+    """
+    feature = [*keys, "feature"]
+    counts = entries.filter("n > 0").groupBy(*keys, "node_id", "feature", "value").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy(*keys, "node_id", "feature")))
+    root = counts.filter("node_id = 'r'")
+    values = root.select(*feature, "value", F.col("n").alias("root_n"))
+    totals = root.select(*feature, F.col("total").alias("root_total")).distinct()
+    compared = (
+        counts.filter("node_id != 'r'")
+        .join(values, [*feature, "value"], "left")
+        .join(totals, feature, "left")
+        .fillna({"root_n": 0, "root_total": 1})
+        .withColumn("behind", F.expr("cast(root_n as decimal(19,0)) * total - cast(n as decimal(19,0)) * root_total"))
+    )
+    first = F.min(F.struct("behind", "value", "n", "total", "root_n", "root_total")).alias("v")
+    return compared.groupBy(*keys, "node_id", "feature").agg(first).select(
+        *keys, "node_id", "feature", "v.value", "v.n", F.expr("v.n / v.total").alias("share"), F.expr("v.root_n / v.root_total").alias("root_share")
+    )

@@ -315,3 +315,14 @@ def packed_to_prefixed_documents(spark: SparkSession, data_dir: str) -> DataFram
         "doc_id", "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).alias("sort_key"), own.alias("own")
     )
     return J.fold(shaped, KEY)
+
+
+def segment_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median of every numeric feature at every node of the packed reports."""
+    entries = D.histogram_entries(_nodes(spark, data_dir, ["packed"]))
+    return R.numeric_summary(entries.filter(F.col("feature").isin(*NUMERIC_FEATURES)), KEY)
+
+
+def segment_distinctive_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets each segment of a report apart: per feature, its most over-represented value."""
+    return R.distinctive_values(D.histogram_entries(_nodes(spark, data_dir)), KEY)

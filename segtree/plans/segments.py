@@ -11,16 +11,27 @@ from __future__ import annotations
 import logging
 import hashlib
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segtree.operators import kmeans
-from segtree.operators.tree import SegmentTree, cluster_tree
+from segtree.functions.text import csv_fields, finite_double
+from segtree.operators import kmeans, saved_tree
+from segtree.operators.encoding import (
+    MAX_ONE_HOT_WIDTH,
+    assemble,
+    category_dictionary,
+    checked_frequency_index,
+    dictionary_widths,
+)
+from segtree.operators.saved_tree import SavedTree
+from segtree.operators.tree import SegmentTree, cluster_tree, prefixes_of
 from segtree.plans import output_dir, table
-from segtree.plans.admissions import clean_points, encode_points, spec_of
-from segtree.spec import FeatureSpec
+from segtree.plans.admissions import CATEGORICAL, clean_points, encode_points, spec_of
+from segtree.sources.lines import scan_csv
+from segtree.sources.sinks import write_report, write_tables
+from segtree.spec import FeatureSpec, read_config
 
 log = logging.getLogger("segtree.segments")
 
@@ -94,8 +105,6 @@ def segment_tree_admissions(spark: SparkSession, data_dir: str, out_dir: str | N
     the nodes, centres and members tables are written under ``out_dir`` (a
     fresh run folder when not given).
     """
-    from segtree.sources.sinks import write_tables
-
     out = output_dir(spark, out_dir, "segment-tree")
     seg = admission_segments(spark, data_dir, state_root=os.path.join(out, "state"))
     write_tables(
@@ -347,10 +356,7 @@ def segment_report_configured(
     folder when not given) and the packed tree is published there as
     ``results.json``.
     """
-    from segtree.functions.text import csv_fields, finite_double
-    from segtree.plans.admissions import encode_points
     from segtree.sources import lines as L
-    from segtree.sources.sinks import write_report, write_tables
 
     spec = spec_of(spark, data_dir, spec_id)
     raw = L.clean_lines(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
@@ -370,26 +376,140 @@ def segment_report_configured(
     clean = rows.filter(~F.col("_bad")).select(
         "file_name", "line_no", *cats, *numeric, *[finite_double(c).alias(f"{c}__value") for c in numeric]
     )
-    encoded, _ = encode_points(clean, spec)
-    encoded = encoded.checkpoint(eager=True)
+    out = output_dir(spark, out_dir, "segment-report")
+    write_tables({"quarantine": quarantine}, out)
+    return publish_report(clean, spec, out, ["file_name", "line_no"], max_leaf_size, max_depth)
+
+
+def publish_report(
+    clean: DataFrame,
+    spec: FeatureSpec,
+    out: str,
+    keep: list[str],
+    max_leaf_size: int = MAX_LEAF_SIZE,
+    max_depth: int = MAX_DEPTH,
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Segment clean rows and write the report: its tables, ``results.json`` and the tree for later use.
+
+    ``clean`` holds the categoricals and numerics as text and ``<numeric>__value``
+    as doubles; ``keep`` lists the columns that the members table carries.
+    ``names`` gives the features other names in everything written.
+    """
+    spark = clean.sparkSession
+    encoded, slots = encode_points(clean, spec)
     tree = cluster_tree(encoded.select("features"), k=spec.k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
     members = tree.members(encoded)
-    profiles = tree.profiles(members, features).checkpoint(eager=True)
-    out = output_dir(spark, out_dir, "segment-report")
-    write_tables(
-        {
-            "nodes": tree.node_table(),
-            "centers": tree.centers,
-            "members": members.select("file_name", "line_no", "path", "leaf_id"),
-            "profiles": profiles,
-            "quarantine": quarantine,
-        },
-        out,
-    )
+    profiles = tree.profiles(members, list(spec.feature))
+    if names:
+        profiles = profiles.replace(names, subset=["feature"])
+        slots = slots.replace(names, subset=["feature"]) if slots is not None else None
+        spec = replace(spec, feature=tuple(names[f] for f in spec.feature), categorical=tuple(names[c] for c in spec.categorical))
+    tables = {
+        "nodes": tree.node_table(),
+        "centers": tree.centers,
+        "members": members.select(*keep, "path", "leaf_id"),
+        "profiles": profiles,
+    }
+    write_tables(tables | saved_tree.tables_of(spec, slots, spark), out)
+    profiles = spark.read.parquet(os.path.join(out, "profiles"))
     write_report(_packed_doc(tree, profiles), out)
     return _node_rows(tree, profiles)
 
 
+def cluster_report(table: DataFrame, spec: FeatureSpec, out_dir: str) -> DataFrame:
+    """The segmentation report of any table, whatever its column names.
+
+    Rows with a null or empty value in any column but the first and last are
+    left out, as are rows whose numeric features are not finite.  Text is never
+    trimmed, and repeated rows count.  The members table holds each row as a
+    struct ``row``.  One row per node, feature and value there.
+    """
+    spec.validate(set(table.columns))
+    names = {f"c{i}": name for i, name in enumerate(table.columns)}
+    code = {name: c for c, name in names.items()}
+    plain = table.toDF(*names)
+    filled = plain.filter(F.forall(F.array(F.lit("-"), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in list(names)[1:-1]]), lambda v: v != ""))
+    numeric = [code[f] for f in spec.numeric]
+    finite = F.forall(F.array(F.lit(0.0), *[finite_double(F.col(c).cast("string")) for c in numeric]), lambda v: v.isNotNull())
+    clean = filled.filter(finite).select(
+        F.struct(*[F.col(c).alias(name) for c, name in names.items()]).alias("row"),
+        *[F.coalesce(F.col(code[f]).cast("string"), F.lit("")).alias(code[f]) for f in spec.feature],
+        *[finite_double(F.col(c).cast("string")).alias(f"{c}__value") for c in numeric],
+    )
+    coded = replace(spec, feature=tuple(code[f] for f in spec.feature), categorical=tuple(code[c] for c in spec.categorical))
+    return publish_report(clean, coded, out_dir, ["row"], names=names)
+
+
+def csv_report(spark: SparkSession, csv_path: str, config_path: str, k: int, out_dir: str) -> DataFrame:
+    """:func:`cluster_report` of a headered CSV file or folder, set up by a JSON config file."""
+    spec = replace(read_config(spark, config_path), k=k)
+    return cluster_report(scan_csv(spark, csv_path), spec, out_dir).drop("stop_reason")
+
+
+def save_admissions_tree(spark: SparkSession, data_dir: str, path: str) -> SavedTree:
+    """Fit the admissions tree and save it under ``path`` for labelling later rows."""
+    seg = admission_segments(spark, data_dir)
+    slots, _ = checked_frequency_index(seg.rows, seg.spec.categorical_in_order)
+    # The nodes come last: their presence marks a whole tree.
+    write_tables(saved_tree.tables_of(seg.spec, slots, spark) | {"centers": seg.tree.centers, "nodes": seg.tree.node_table()}, path)
+    return saved_tree.load(spark, path)
+
+
+def segment_model_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label admissions with the tree saved by the configured report, and compare how both fill each segment.
+
+    The labels (``hadm_id, loaded_at, node_id``) are written under ``out_dir``.
+    """
+    out = output_dir(spark, out_dir, "segment-model")
+    segment_report_configured(spark, data_dir, out_dir=out)
+    tree = saved_tree.load(spark, out)
+    points = clean_points(table(spark, data_dir, "admissions"), tree.spec)
+    write_tables({"labels": tree.label(points).select("hadm_id", "loaded_at", F.col("leaf_id").alias("node_id"))}, out)
+    leaves = spark.read.parquet(os.path.join(out, "labels")).groupBy("node_id").count()
+    labelled = leaves.select(F.explode(prefixes_of("node_id")).alias("node_id"), "count").groupBy("node_id").agg(F.sum("count").alias("n"))
+    nodes = tree.nodes.filter("parent_id is not null").select("node_id", "parent_id", "cluster_id", F.col("n_rows").alias("n_fitted"))
+    return (
+        nodes.join(tree.centers.select("parent_id", "cluster_id", "center"), ["parent_id", "cluster_id"])
+        .join(labelled, "node_id", "left")
+        .select("node_id", "parent_id", "cluster_id", "center", "n_fitted", F.coalesce("n", F.lit(0)).cast("long").alias("n_labelled"))
+    )
+
+
+def cluster_count_choice(spark: SparkSession, data_dir: str, most: int = 10, max_iter: int = 10) -> DataFrame:
+    """Flat k-means of the admissions for every k from 2 to ``most``: cluster sizes and costs, to choose k by.
+
+    All fits run together, each k as its own group of the same points.
+    """
+    _, encoded = encoded_admissions(spark, data_dir)
+    points = encoded.groupBy(F.lit(0).alias("all"), "features").agg(F.count("*").alias("w")).checkpoint()
+    points = kmeans.spread(points, points.count()).persist()
+    dim, _, _ = kmeans.sum_bounds(points, "w")
+    ks = F.explode(F.sequence(F.lit(2), F.lit(most))).alias("k")
+    start = kmeans.init_centers(points, ["all"], most, SEED).select(ks, "cluster_id", "center").filter("cluster_id < k")
+    each = points.select(ks, "features", "w")
+    packed, _ = kmeans.lloyd(each, start, ["k"], dim, max_iter, "w")
+    found = kmeans.assign(each, packed, ["k"]).groupBy("k", "cluster_id").agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("distance_sq")).alias("cost")
+    )
+    return found.join(kmeans.unpack(packed, ["k"]).drop("n"), ["k", "cluster_id"]).select("k", "cluster_id", "center", "n", "cost")
+
+
+def segment_report_prefixed_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The admissions tree as one document in the prefixed dialect, published as ``results.json``."""
+    seg = admission_segments(spark, data_dir)
+    profiles = seg.tree.profiles(_prefixed(seg.members(), *CATEGORICAL), ["eth", "payor", "adm"])
+    out = output_dir(spark, out_dir, "segment-report-prefixed")
+    write_report(_prefixed_doc(seg.tree, profiles), out)
+    return spark.read.text(os.path.join(out, "results.json"), wholetext=True).select(F.rtrim("value").alias("doc"))
+
+
+def _prefixed(members: DataFrame, ethnicity: str, payor: str, admission: str) -> DataFrame:
+    """``leaf_id`` and the three categoricals under their short names, values prefixed by a letter."""
+    short = [("eth", "e", ethnicity), ("payor", "p", payor), ("adm", "a", admission)]
+    return members.select("leaf_id", *[F.concat(F.lit(letter), F.col(c)).alias(name) for name, letter, c in short])
+
+
 def segment_report_positional(
     spark: SparkSession,
     data_dir: str,
@@ -408,9 +528,7 @@ def segment_report_positional(
     published in the prefixed dialect, under ``out_dir`` (a fresh run folder
     when not given).
     """
-    from segtree.operators import encoding as E
     from segtree.sources import lines as L
-    from segtree.sources.sinks import write_report
 
     split = L.positional_split(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
     bad = F.exists("numerics", lambda x: x.isNull())
@@ -419,21 +537,42 @@ def segment_report_positional(
     split.quarantine.unionByName(
         split.rows.filter(bad).select("file_name", "line_no", F.lit("bad_numeric").alias("reason"), F.lit(None).cast("string").alias("value"))
     ).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return _publish_positional(clean, k, out, max_leaf_size, max_depth)
+
+
+def positional_report(table: DataFrame, k: int, out_dir: str) -> DataFrame:
+    """The positional report of any table: column 0 an id, 1-3 categorical, all later ones numeric.
+
+    Rows with a null or empty categorical or a numeric that is not finite are left out.
+    """
+    columns = table.toDF(*[f"c{i}" for i in range(len(table.columns))])
+    numeric = [finite_double(F.col(c).cast("string")) for c in columns.columns[4:]]
+    clean = columns.select(
+        *[F.col(f"c{i}").cast("string").alias(name) for i, name in enumerate(("ethnicity", "payor", "admission"), 1)],
+        F.array(*numeric).cast("array<double>").alias("numerics"),
+    ).filter("ethnicity != '' and payor != '' and admission != '' and forall(numerics, x -> x is not null)")
+    return _publish_positional(clean.checkpoint(), k, out_dir)
+
+
+def segment_report_any_width(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """The positional report of the parts table."""
+    return positional_report(table(spark, data_dir, "part"), k, output_dir(spark, out_dir, "segment-report-any-width"))
+
+
+def _publish_positional(
+    clean: DataFrame, k: int, out: str, max_leaf_size: int = MAX_LEAF_SIZE, max_depth: int = MAX_DEPTH
+) -> DataFrame:
+    """Segment rows of three categoricals and an array ``numerics``, and publish the tree in the prefixed dialect."""
     cats = ["admission", "payor", "ethnicity"]
-    dictionary = E.category_dictionary(clean, cats).checkpoint(eager=True)
-    widths = E.dictionary_widths(dictionary)
+    slots = category_dictionary(clean, cats).checkpoint(eager=True)
+    widths = dictionary_widths(slots)
     for c, w in widths.items():
-        if w > E.MAX_ONE_HOT_WIDTH:
-            raise ValueError(f"categorical column {c} has {w} values; over {E.MAX_ONE_HOT_WIDTH}")
-    with_nums = clean.select("*", *[F.col("numerics")[i].alias(f"_x{i}") for i in range(4)])
-    encoded = E.assemble(with_nums, [f"_x{i}" for i in range(4)], cats, dictionary, widths).checkpoint(eager=True)
+        if w > MAX_ONE_HOT_WIDTH:
+            raise ValueError(f"categorical column {c} has {w} values; over {MAX_ONE_HOT_WIDTH}")
+    blocks = assemble(clean, [], cats, slots, widths, out="blocks")
+    encoded = blocks.withColumn("features", F.concat("numerics", "blocks")).drop("blocks").checkpoint(eager=True)
     tree = cluster_tree(encoded.select("features"), k=k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
-    members = tree.members(encoded).select(
-        "leaf_id",
-        F.concat(F.lit("e"), F.col("ethnicity")).alias("eth"),
-        F.concat(F.lit("p"), F.col("payor")).alias("payor"),
-        F.concat(F.lit("a"), F.col("admission")).alias("adm"),
-    )
+    members = _prefixed(tree.members(encoded), "ethnicity", "payor", "admission")
     profiles = tree.profiles(members, ["eth", "payor", "adm"]).checkpoint(eager=True)
     write_report(_prefixed_doc(tree, profiles), out)
     return _node_rows(tree, profiles).drop("stop_reason")

@@ -25,9 +25,9 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landed-lines table (``file_name, line_no, value``)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV file or folder as text columns named by its header, never trimmed."""
+    return spark.read.csv(path, header=True, inferSchema=False, escape='"', enforceSchema=False)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Its checks also run as a query over the whole spec table.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,6 +89,19 @@ def load_spec(spark: SparkSession, path: str, spec_id: int) -> FeatureSpec:
     )
 
 
+def read_config(spark: SparkSession, path: str) -> FeatureSpec:
+    """Read a spec from a JSON file with ``feature``, ``categoricalFeature`` and optional display settings."""
+    config = json.loads(spark.read.text(path, wholetext=True).first()["value"])
+    shown = config.get("displayFeatures")
+    return FeatureSpec(
+        feature=tuple(config["feature"]),
+        categorical=tuple(config.get("categoricalFeature", ())),
+        display_features=None if shown is None else tuple(shown),
+        display_rename=tuple(config.get("displayFeaturesRename", {}).items()),
+        name=path,
+    )
+
+
 def feature_roles(specs: DataFrame) -> DataFrame:
     """One row per spec and distinct feature: role and vector position.
 

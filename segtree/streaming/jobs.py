@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions.vectors import nearest_center
-from segtree.operators import encoding as E
 from segtree.operators import kmeans as K
 from segtree.plans import table
 from segtree.plans.admissions import CurrentState, spec_of
@@ -183,32 +182,6 @@ def stream_matrix_assignment(
     return assigned.drop("batch")
 
 
-def descend(rows: DataFrame, centers: DataFrame, depth: int) -> DataFrame:
-    """Walk rows down a fitted tree: at each level take the nearest child centre.
-
-    ``centers`` holds ``parent_id, cluster_id, n_rows, center`` of the fitted
-    nodes; only centres that became children are candidates.  A row stops
-    at a node without children.  Adds ``leaf_id``.
-    """
-    packed = K.pack_centers(
-        centers.filter(F.col("n_rows") > 0).select(F.col("parent_id").alias("leaf_id"), "cluster_id", "center"), ["leaf_id"]
-    )
-    t = rows.withColumn("leaf_id", F.lit("r"))
-    for _ in range(depth):
-        near = nearest_center(F.col("features"), F.col("centers"))
-        t = (
-            t.join(F.broadcast(packed), "leaf_id", "left")
-            .withColumn(
-                "leaf_id",
-                F.when(F.col("centers").isNull(), F.col("leaf_id")).otherwise(
-                    F.concat(F.col("leaf_id"), F.lit("."), near["cluster_id"].cast("string"))
-                ),
-            )
-            .drop("centers")
-        )
-    return t
-
-
 def stream_segment_assignment(
     spark: SparkSession,
     data_dir: str,
@@ -219,28 +192,23 @@ def stream_segment_assignment(
 ) -> DataFrame:
     """Assign arriving admission loads to the leaves of the fitted admissions tree.
 
-    The tree and its one-hot dictionary are fitted first, in batch; arriving
-    rows are encoded with that dictionary and descend the tree level by
-    level.  Rows whose numerics cannot be typed are left out.
+    The tree is fitted in batch by the first run and saved under ``out_dir``; later
+    runs load it, so a restarted stream gives the same leaf ids.  Rows whose
+    numerics cannot be typed are left out.
     """
+    from segtree.operators import saved_tree
     from segtree.plans.admissions import clean_points
-    from segtree.plans.segments import admission_segments
-
-    seg = admission_segments(spark, data_dir)
-    spec = seg.spec
-    depth = int(seg.tree.nodes.agg(F.max("depth")).first()[0])
-    dictionary, widths = E.checked_frequency_index(seg.rows, spec.categorical_in_order)
-    dictionary = dictionary.checkpoint(eager=True)
-    centers = seg.tree.centers.checkpoint(eager=True)
+    from segtree.plans.segments import save_admissions_tree
+
     out, ck = _dirs(spark, "stream-segments", out_dir, checkpoint)
+    tree = saved_tree.load(spark, os.path.join(out, "tree")) or save_admissions_tree(spark, data_dir, os.path.join(out, "tree"))
     stream = _source(spark, data_dir, "admissions", source, files_per_batch)
 
     def assign(batch: DataFrame, batch_id: int) -> None:
-        pts = clean_points(batch, spec, keep=list(A.ROW_KEY))
-        enc = E.assemble(pts, [f"{c}__value" for c in spec.numeric], spec.categorical_in_order, dictionary, widths)
-        descend(enc.select(*A.ROW_KEY, "features"), centers, depth).select(*A.ROW_KEY, "leaf_id").write.mode(
-            "overwrite"
-        ).parquet(batch_folder(os.path.join(out, "assigned"), batch_id))
+        points = clean_points(batch, tree.spec, keep=list(A.ROW_KEY))
+        tree.label(points).select(*A.ROW_KEY, "leaf_id").write.mode("overwrite").parquet(
+            batch_folder(os.path.join(out, "assigned"), batch_id)
+        )
 
     run_available(stream.writeStream.foreachBatch(assign), ck)
     return spark.read.parquet(os.path.join(out, "assigned")).drop("batch").dropDuplicates(A.ROW_KEY)
