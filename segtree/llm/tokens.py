@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -52,7 +53,8 @@ class PieceEncoder:
         return bool(self.added and self.added.search(text))
 
     def _forget(self) -> None:
-        self.code: dict[str, int] = {}
+        self.code: dict[str, int] = defaultdict(count().__next__)  # an unknown key gets the next number
+        self.parts: dict[str, list[int]] = {}
         self.ids = np.zeros(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
@@ -62,14 +64,13 @@ class PieceEncoder:
 
     def _learn(self, keys: list[str]) -> None:
         """Remember the ids of new pieces; see _keys for how a key names its piece."""
-        tokenize, known = self.tokenizer.model.tokenize, {}
+        tokenize, known = self.tokenizer.model.tokenize, self.parts
         ids, sizes = [], []
         for key in keys:
             before = len(ids)
-            piece = key[1:] if key[0] == " " else " " + key
-            if key.isascii() and key.isalpha():
-                ids += [t.id for t in tokenize(self.letters[32] + key)]
-            elif _PLAIN.fullmatch(piece) and not self.holds_added(piece):
+            first = key[:1] == " "
+            piece = key[1:] if first else " " + key
+            if _PLAIN.fullmatch(piece) and not (first and self.holds_added(piece)):
                 for part in _PARTS.findall(piece):
                     if part not in known:
                         known[part] = [t.id for t in tokenize(part.translate(self.letters))]
@@ -77,7 +78,6 @@ class PieceEncoder:
             else:
                 ids += self.whole([piece])[0]
             sizes.append(len(ids) - before)
-        self.code.update(zip(keys, range(len(self.code), len(self.code) + len(keys))))
         self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
 
@@ -97,11 +97,9 @@ class PieceEncoder:
             self._forget()
         cut = [self._keys(t) for t in texts]
         keys = list(chain.from_iterable(cut))
-        codes = list(map(self.code.get, keys))
-        if None in codes:
-            self._learn(list({k: None for k, c in zip(keys, codes) if c is None}))
-            codes = list(map(self.code.__getitem__, keys))
-        codes = np.array(codes, np.int64)
+        before = len(self.code)
+        codes = np.fromiter(map(self.code.__getitem__, keys), np.int64, len(keys))
+        self._learn(list(islice(self.code, before, None)))
         start, size = self.bounds[codes], self.bounds[codes + 1] - self.bounds[codes]
         done = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(done[-1]) + np.repeat(start - done[:-1], size)]
