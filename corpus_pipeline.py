@@ -2,6 +2,10 @@
 
 Every stage is written as Parquet beside the checkpoints and read again by the
 next, so a lost executor never costs more than the stage at hand.
+
+A null text counts as empty. Rows that share a doc_id are one document given
+several times: they stay or go together. Rows without a doc_id are judged by
+their text alone, and are never taken for copies.
 """
 
 from __future__ import annotations
@@ -20,34 +24,30 @@ from segtree.session import work_dir
 SURE_LANGUAGE = 0.5
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in `ids`."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out())
-    return _kept(docs, quality.score(docs, quality.fit(docs, labels)).where("score >= 0.5"))
+    return docs.where(quality.scorer(quality.fit(docs, labels))("text") >= 0.5)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are mostly in one of the known languages."""
     labels = docs.select("doc_id", F.col("lang").alias("label")).where(~held_out())
-    found = language.predict(docs, language.fit(docs, labels))
-    return _kept(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE_LANGUAGE)))
+    return docs.where(language.tagger(language.fit(docs, labels))("text")["score"] >= SURE_LANGUAGE)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of every group of near duplicates."""
-    return _kept(docs, simhash.near_duplicates(docs, shingle=4, max_distance=4).where("doc_id = component_id"))
+    found = simhash.near_duplicates(docs, shingle=4, max_distance=4)
+    copies = found.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("first")).where("not first")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold."""
-    found = substring_dedup.remove_repeats(docs, window=13).select("doc_id", "text").withColumn("n_chars", F.length("text").cast("long"))
-    others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
-    return found.join(others, "doc_id").select(docs.columns)
+    found = substring_dedup.remove_repeats(docs, window=13, keep=[c for c in docs.columns if c != "text"])
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*(changed.get(c, F.col("kept")[c]).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

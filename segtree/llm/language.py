@@ -9,13 +9,13 @@ chains of CHAIN words; a text has the language with the largest sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segtree.llm.samples import labelled_sample
@@ -148,18 +148,19 @@ def word_languages(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray]:
     return words, found.reshape(-1, len(model.languages))[place]
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score) of every row.
+def tagger(model: Model) -> Callable[[str], Column]:
+    """A column function: the language of a text and its score, as (lang_pred, score).
 
     The score is the mean probability of the predicted language over all words.
     A text without a letter, empty or null, has the language `und` and score 0,
     as has every text if the model has seen no language.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+    @F.arrow_udf("lang_pred string, score double")
+    def language(texts: pa.Array) -> pa.Array:
+        langs, scores = [], []
+        for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
             words, found = word_languages(batch["text"], model)
-            langs, scores = [], []
             for text, a, b in zip(batch["text"].to_pylist(), words.first.tolist(), words.first[1:].tolist()):
                 if model.languages and any(map(str.isalpha, text)):
                     mean = found[a:b].mean(axis=0, dtype=np.float64)
@@ -168,6 +169,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+
+    return language
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+def predict(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, lang_pred, score) of every row; see `tagger`."""
+    return docs.select(F.col("doc_id").cast("long"), tagger(model)("text").alias("found")).select("doc_id", "found.*")

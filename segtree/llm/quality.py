@@ -11,12 +11,12 @@ network has not seen makes the scores probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segtree.llm.samples import labelled_sample
@@ -166,17 +166,24 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, seed: int =
     return Model(known, shapes, vectors, mean, scale, layers, float(choices[int(np.argmin(loss))]))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) of every row: the probability that the text is good.
+def scorer(model: Model) -> Callable[[str], Column]:
+    """A column function: the probability that a text is good.
 
     A text without words, empty or null, is scored as the mean of no words.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
             words = find_words(batch["text"])
             x = (_pool(model.vectors, _tokens(words, model.words, model.shapes), words.first) - model.mean) / model.scale
-            scores = 1 / (1 + np.exp(np.clip(-_logits(model.layers, x) / model.temperature, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            scores.append(1 / (1 + np.exp(np.clip(-_logits(model.layers, x) / model.temperature, -500, 500))))
+        return pa.array(np.concatenate(scores))
+
+    return probability
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, score) of every row; see `scorer`."""
+    return docs.select(F.col("doc_id").cast("long"), scorer(model)("text").alias("score"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from segtree.llm.words import Words, blocks, find_words, phrase_hashes, span_hashes
@@ -92,7 +93,7 @@ def _repeated(keyed: DataFrame, condition: str) -> DataFrame:
     return seen.where(condition).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, keep: list[str] | None = None) -> DataFrame:
     """(doc_id, text, n_words, n_removed, spans) of every row, without the words that repeat earlier documents.
 
     A word goes if a window of `window` consecutive words that covers it also
@@ -101,11 +102,13 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     positions, and the text keeps its white space between the words that stay.
     Texts without repeats are returned unchanged; a null text counts as empty.
     Repetition within one document, or among rows with one doc_id, is no reason
-    to remove anything. Rows without a doc_id are returned unchanged.
+    to remove anything. Rows without a doc_id are returned unchanged. Columns to
+    `keep` are carried along in a struct named `kept`.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"a window has more than {ANCHOR_WORDS} words")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    carried = [F.struct(*keep).alias("kept")] if keep else []
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -125,16 +128,16 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         for batch in blocks(batches):
             p = Parsed(batch["text"], window)
             starts = p.copied(*_lists(batch["keys"])) | (p.whole & _among(p.window, p.doc, *_lists(batch["windows"])))
-            yield _without(batch, p.words, starts, window)
+            found = _without(batch, p.words, starts, window)
+            yield found.append_column("kept", batch["kept"]) if keep else found
 
-    anchors = docs.where("doc_id is not null").mapInArrow(index, "key long, doc_id long")
+    anchors = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(index, "key long, doc_id long")
     factors = _repeated(anchors, "before < doc_id or (key & 1 = 0 and after > doc_id)")
     parsed = docs.join(factors, "doc_id", "left")
-    checked = parsed.mapInArrow(boundary_windows, "key long, doc_id long")
+    checked = parsed.select("doc_id", "text", "keys").mapInArrow(boundary_windows, "key long, doc_id long")
     windows = _repeated(checked, "before < doc_id").withColumnRenamed("keys", "windows")
-    return parsed.join(windows, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, text string, n_words long, n_removed long, spans array<struct<first:int,end:int>>"
-    )
+    schema = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long, spans array<struct<first:int,end:int>>")
+    return parsed.join(windows, "doc_id", "left").mapInArrow(cut, StructType([*schema, *docs.schema[2:]]))
 
 
 def _without(batch: pa.RecordBatch, words: Words, starts: np.ndarray, window: int) -> pa.RecordBatch:
