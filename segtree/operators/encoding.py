@@ -46,15 +46,6 @@ def category_widths(df: DataFrame, cols: list[str], rsd: float = 0.02) -> DataFr
     )
 
 
-def check_widths(df: DataFrame, cols: list[str], max_width: int = MAX_ONE_HOT_WIDTH) -> None:
-    """Fail before encoding when a categorical column is too wide to one-hot."""
-    if not cols:
-        return
-    for r in category_widths(df, cols).collect():
-        if r["width_est"] > max_width:
-            raise ValueError(f"categorical feature {r['feature']} has about {int(r['width_est'])} values; over {max_width}")
-
-
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct values per column with the column's width: ``feature, value, width``."""
     d = value_counts(df, cols).select("feature", "value")
@@ -138,7 +129,3 @@ def assemble(
     nums = F.array(*[F.col(c).cast("double") for c in numeric]) if numeric else F.array().cast("array<double>")
     vec = F.concat(nums, *blocks) if blocks else nums
     return t.withColumn(out, vec).drop(*[f"_oh{i}" for i in range(len(categorical))])
-
-
-def vector_width(numeric: list[str], categorical: list[str], widths: dict[str, int]) -> int:
-    return len(numeric) + sum(widths[c] for c in categorical)

@@ -35,7 +35,7 @@ def admissions_clean_load(spark: SparkSession, data_dir: str, out_dir: str | Non
     are written under ``out_dir`` (a fresh run folder when not given); the
     typed table is returned as written.
     """
-    typed = A.type_admissions(_admissions(spark, data_dir))
+    typed = A.type_admissions(_admissions(spark, data_dir), store=True)
     out = output_dir(spark, out_dir, "admissions-clean-load")
     typed.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     typed.rows.write.mode("overwrite").parquet(os.path.join(out, "admissions"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segtree.functions.text import finite_double, is_finite_double_text
+from segtree.session import checkpoint_root
 
 ROW_KEY = ["hadm_id", "loaded_at"]
 CATEGORICAL = ["ethnicity_itemid", "overall_payor_group_itemid", "admission_type_itemid"]
@@ -29,11 +30,6 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def scan_admissions(spark: SparkSession, path: str) -> DataFrame:
-    """Read an admissions extract table (Parquet)."""
-    return spark.read.parquet(path)
-
-
 def distinct_rows(admissions: DataFrame) -> DataFrame:
     """Collapse exact repeats to one row (they share ``hadm_id, loaded_at``)."""
     return admissions.dropDuplicates(ROW_KEY)
@@ -59,17 +55,25 @@ def type_admissions(
     numeric: list[str] | None = None,
     categorical: list[str] | None = None,
     keep_columns: list[str] | None = None,
+    store: bool = False,
 ) -> TypedAdmissions:
     """Distinct rows with numerics as doubles and categorical null as ''.
 
     A row whose numeric text is null, empty or not a finite double after
     trimming is not typed; it goes to the quarantine with the first failing
     column and its raw text.
+
+    With ``store`` the distinct rows are checkpointed, so that a job which uses
+    both results removes repeats only once.
     """
     numeric = NUMERIC if numeric is None else numeric
     categorical = CATEGORICAL if categorical is None else categorical
     keep = OUTPUT_COLUMNS if keep_columns is None else keep_columns
-    rows = distinct_rows(admissions).withColumn("_bad", first_failing_numeric(numeric))
+    needed = list(dict.fromkeys([*ROW_KEY, *keep, *numeric]))
+    rows = distinct_rows(admissions.select(*needed)).withColumn("_bad", first_failing_numeric(numeric))
+    if store:
+        checkpoint_root(admissions.sparkSession)
+        rows = rows.checkpoint()
     raw = F.lit(None).cast("string")
     for c in reversed(numeric):
         raw = F.when(F.col("_bad") == c, F.col(c)).otherwise(raw)
@@ -146,4 +150,3 @@ def site_row_counts(admissions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_admissions"),
         F.count_if(F.col("n_distinct") >= 2).alias("n_resent"),
     )
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from segtree.operators import encoding as E
 from segtree.plans import admissions as P
 from segtree.sources import admissions as A
 from tests.compare import assert_same
@@ -89,6 +90,20 @@ def test_assembled_vectors_layout(spark, sf_dir):
     assert len(sizes) == 1
 
 
+def test_vectors_hold_numerics_then_slots_by_frequency(spark):
+    rows = [(1, 5.0, "b", "x"), (2, -1.5, "a", None), (3, 0.0, "b", "y"), (4, 2.0, "c", "y")]
+    df = spark.createDataFrame(rows, "id int, size double, kind string, group string")
+    dictionary, widths = E.checked_frequency_index(df, ["group", "kind"])
+    found = {r.id: r.features for r in E.assemble(df, ["size"], ["group", "kind"], dictionary, widths).collect()}
+    # Groups in order: y, none, x. Kinds in order: b, a, c.
+    assert found == {
+        1: [5.0, 0, 0, 1, 1, 0, 0],
+        2: [-1.5, 0, 1, 0, 0, 1, 0],
+        3: [0.0, 1, 0, 0, 1, 0, 0],
+        4: [2.0, 1, 0, 0, 0, 0, 1],
+    }
+
+
 def test_spec_roles_and_validation(spark, sf_dir):
     roles = {(r.spec_id, r.feature): (r.role, r.position) for r in P.spec_feature_roles(spark, sf_dir).collect()}
     assert roles[(1, "sex")] == ("numeric", 0)

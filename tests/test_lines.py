@@ -70,6 +70,16 @@ def test_line_index_is_gap_free(spark, sf_dir):
     assert stats[0] == 0 and stats[1] == stats[2] - 1 and stats[3] == stats[2]
 
 
+def test_positional_split_of_made_up_lines(spark):
+    header = "hadm_id,ethnicity_itemid,overall_payor_group_itemid,admission_type_itemid,sex,hospital_expire_flg,stay,freq"
+    values = [header, '7,e1,"p,1",a1,1,0, 4.0,NaN', "8,e2,p2,a2,0,1,12", "9,e3,p3,a3,0,1,-,2"]
+    lines = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)], "file_name string, line_no long, value string")
+    parsed = L.positional_split(lines)
+    found = [tuple(r)[1:] for r in parsed.rows.orderBy("line_no").collect()]
+    assert found == [(2, "7", "e1", "p,1", "a1", [1.0, 0.0, 4.0, None]), (4, "9", "e3", "p3", "a3", [0.0, 1.0, None, 2.0])]
+    assert [(r.line_no, r.reason) for r in parsed.quarantine.collect()] == [(3, "field_count")]
+
+
 def test_positional_records_nulls_bad_numerics(spark, sf_dir):
     recs = P.positional_records(spark, sf_dir)
     assert recs.filter(F.size("numerics") != 4).count() == 0

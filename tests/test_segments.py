@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -17,6 +18,28 @@ def _by_node(rows):
     return out
 
 
+def test_record_document_holds_every_record_once(spark, small_dir):
+    tree = json.loads(S.record_leaf_document(spark, small_dir).first().doc)
+    rows = S.admission_segments(spark, small_dir).rows
+    records = []
+
+    def check(node, first=True):
+        """Records below a node; its histograms and those of its children must count them."""
+        if "clusterId" not in node:
+            records.append(node["name"])
+            return 1
+        assert (node["clusterId"] == "Initial Data") if first else node["clusterId"] >= 1
+        below = sum(check(child, False) for child in node["children"])
+        assert below == node["name"] and all(sum(node[h].values()) == below for h in ("gender", "adm", "payor"))
+        assert all(set(node[h]) == set(tree[h]) for h in ("gender", "adm", "payor"))
+        return below
+
+    check(tree)
+    assert sorted(records) == sorted(r.hadm_id for r in rows.select("hadm_id").collect())
+    males = rows.where("sex__value = 1").count()
+    assert tree["gender"]["M"] == males
+
+
 def test_profiles_add_up(spark, small_dir):
     seg = S.admission_segments(spark, small_dir)
     nodes = {r.node_id: r for r in seg.tree.node_table().collect()}
