@@ -31,9 +31,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are mostly in one of the known languages."""
+    """Documents whose words are in known languages, be it one or several; all documents if no language is known."""
     labels = docs.select("doc_id", F.col("lang").alias("label")).where(~held_out())
-    return docs.where(language.tagger(language.fit(docs, labels))("text")["score"] >= SURE_LANGUAGE)
+    model = language.fit(docs, labels)
+    return docs.where(language.tagger(model)("text")["word_score"] >= SURE_LANGUAGE) if model.languages else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,6 +89,7 @@ def _chains(emissions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int = 30, seed: int = 7) -> Model:
     """A model from at most `rows` documents with a known language (doc_id, label).
 
+    It has no languages if none of these documents has a word.
     The words are trained on in chains of spliced passages, so that languages change within them.
     """
     table = labelled_sample(docs, labels, rows)
@@ -104,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int
         done += batch.num_rows
     weights, transitions = np.zeros((BUCKETS, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32)
     if not parts:
-        return Model(languages, weights, transitions)
+        return Model([], weights[:, :0], transitions[:0, :0])
     own = np.concatenate([p[0] for p in parts])
     grams = np.concatenate([p[1] for p in parts])
     first = np.concatenate([p[2] + at for p, at in zip(parts, np.cumsum([0, *(len(p[1]) for p in parts)]))])
@@ -141,24 +142,26 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int
 def word_languages(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray]:
     """The words of the texts, in lower case, and each word's probability of every language."""
     words = find_words(pc.utf8_lower(texts))
-    if not len(words.start):
-        return words, np.zeros((0, len(model.languages)), np.float32)
+    if not len(words.start) or not model.languages:
+        return words, np.zeros((len(words.start), len(model.languages)), np.float32)
     chains, valid, place = _chains(_emissions(model.weights, *_features(words)), words.first)
     found, _ = _marginals(chains, valid, model.transitions)
     return words, found.reshape(-1, len(model.languages))[place]
 
 
 def tagger(model: Model) -> Callable[[str], Column]:
-    """A column function: the language of a text and its score, as (lang_pred, score).
+    """A column function: the language of a text and its scores, as (lang_pred, score, word_score).
 
     The score is the mean probability of the predicted language over all words.
-    A text without a letter, empty or null, has the language `und` and score 0,
-    as has every text if the model has seen no language.
+    `word_score` is the mean probability of each word's own best language, so it
+    is also high for a text that mixes languages. A text without a letter, empty
+    or null, has the language `und` and scores of 0, as has every text if the
+    model has seen no language.
     """
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, word_score double")
     def language(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        langs, scores, word_scores = [], [], []
         for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
             words, found = word_languages(batch["text"], model)
             for text, a, b in zip(batch["text"].to_pylist(), words.first.tolist(), words.first[1:].tolist()):
@@ -166,14 +169,17 @@ def tagger(model: Model) -> Callable[[str], Column]:
                     mean = found[a:b].mean(axis=0, dtype=np.float64)
                     langs.append(model.languages[int(mean.argmax())])
                     scores.append(min(1.0, float(mean.max())))
+                    word_scores.append(min(1.0, float(found[a:b].max(axis=1).mean(dtype=np.float64))))
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+                    word_scores.append(0.0)
+        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(word_scores, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "word_score"])
 
     return language
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang_pred, score) of every row; see `tagger`."""
-    return docs.select(F.col("doc_id").cast("long"), tagger(model)("text").alias("found")).select("doc_id", "found.*")
+    return docs.select(F.col("doc_id").cast("long"), tagger(model)("text").alias("found")).select("doc_id", "found.lang_pred", "found.score")

@@ -58,6 +58,22 @@ def test_each_stage_takes_effect(spark, tables):
     assert found[None].source == "no id" and found[None].text
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    rng = random.Random(4)
+    words = WORDS | {"fr": "les des est une dans".split(), "es": "los del que una por".split()}
+    say = lambda lang: " ".join(rng.choices(words[lang], k=30))
+    rows = [(i, say(lang), lang, "made up", 0) for i, lang in enumerate(list(words) * 40)]
+    rows += [(1000, " ".join(map(say, ["en", "de", "fr"])), None, "made up", 0), (1001, " ".join(map(say, words)), None, "made up", 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {1000, 1001} <= {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+
+
+@pytest.mark.parametrize("lang", ["cast(null as string)", "if(text = ' ', concat('l', doc_id % 4), null)"])
+def test_all_texts_are_kept_if_no_language_can_be_learned(spark, lang):
+    docs = spark.createDataFrame([(i, " " if i % 2 else "some words", "", "made up", 0) for i in range(20)], DOCS).selectExpr("doc_id", "text", f"{lang} as lang")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 20
+
+
 def test_the_whole_pipeline_packs_what_stays(spark, tables):
     pieces = corpus_pipeline.run(spark, tables).collect()
     packed = {p.doc_id for p in pieces}
