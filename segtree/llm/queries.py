@@ -69,4 +69,4 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, and lines of documents, that are a known licence text or notice."""
-    return licences.scan(table(spark, data_dir, "documents"), licences.known_digests(licences.common_texts(spark)))
+    return licences.scan(table(spark, data_dir, "documents"), F.broadcast(licences.known_digests(licences.common_texts(spark))))

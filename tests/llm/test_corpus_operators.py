@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -208,6 +210,23 @@ def test_licences_in_other_spellings(spark):
     assert found == {(1, 0, "MIT"), (2, 2, "MIT")}
 
 
+def test_licence_texts_and_their_wrapping(spark):
+    names, rows = sorted(p.stem for p in licences.TEXTS.glob("*.txt")), []
+    for name in names:
+        text = (licences.TEXTS / f"{name}.txt").read_text()
+        rows.append((len(rows), text, name, 0))
+        for width in (50, 61, 72, 79, 80, 100, 10_000):
+            for spelt in (text, text.replace("copyright holder ", "copyright owner ").replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER ")):
+                paragraphs = re.split(r"\n\s*\n", spelt)
+                rows.append((len(rows), "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs), name, width))
+    # A made-up break that puts the holders at the start of a line.
+    mit = (licences.TEXTS / "MIT.txt").read_text()
+    rows.append((len(rows), mit.replace("COPYRIGHT HOLDERS BE", "\nCOPYRIGHT HOLDERS BE"), "MIT", 0))
+    known = licences.known_digests(licences.common_texts(spark))
+    found = {(r.doc_id, r.licence) for r in licences.scan(spark.createDataFrame(rows, SCHEMA), known).where("line = 0").collect()}
+    assert [r[2:] for r in rows if (r[0], r[2]) not in found] == [] and len(found) == len(rows)
+
+
 @pytest.mark.parametrize("operator", [substring_dedup.remove_repeats, simhash.near_duplicates, lambda d: packing.pack(d, tokenizer_path())])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
