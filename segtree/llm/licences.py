@@ -18,14 +18,29 @@ from pyspark.sql import functions as F
 TEXTS = Path(__file__).parent / "licence_texts"
 
 # Names by which one-line notices call a licence, after words such as "licensed under the".
+GNU = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License", "GFDL": "GNU Free Documentation License"}
+GNU_VERSIONS = {"GPL": "1.0 2.0 3.0", "LGPL": "2.1 3.0", "AGPL": "3.0", "GFDL": "1.2 1.3"}
 NAMES = {
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
-    "CC-BY-4.0": ["CC BY 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
-    "GPL-2.0": ["GNU General Public License, version 2"],
-    "GPL-3.0": ["GNU General Public License, version 3"],
-    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "ISC": ["ISC License", "ISC"],
+    "MIT": ["MIT License", "MIT"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "Mozilla Public License, v. 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"],
+    "Zlib": ["zlib License", "zlib"],
+} | {
+    f"{short}-{version}": [
+        name + number
+        for n in {version, version.removesuffix(".0")}
+        for name, number in [(GNU[short], f" version {n}"), (GNU[short], f" v{n}"), (GNU[short], f" {n}"), (short, f" {n}"), (short, f"v{n}"), (f"GNU {short}", f" {n}"), (f"GNU {short}", f" v{n}")]
+    ]
+    for short, versions in GNU_VERSIONS.items()
+    for version in versions.split()
 }
 
 # Spellings that mean the same, and the one that stands for them.

@@ -212,6 +212,7 @@ def test_licences_in_other_spellings(spark):
 
 def test_licence_texts_and_their_wrapping(spark):
     names, rows = sorted(p.stem for p in licences.TEXTS.glob("*.txt")), []
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(names)
     for name in names:
         text = (licences.TEXTS / f"{name}.txt").read_text()
         rows.append((len(rows), text, name, 0))
@@ -227,6 +228,21 @@ def test_licence_texts_and_their_wrapping(spark):
     assert [r[2:] for r in rows if (r[0], r[2]) not in found] == [] and len(found) == len(rows)
 
 
+def test_licence_notices(spark):
+    notices = {
+        "This library is distributed under the terms of the GNU Lesser General Public License, version 2.1 or later.": "LGPL-2.1",
+        "Licensed under the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    rows = [(i, f"Some text.\n{notice}\nMore text.", "", 0) for i, notice in enumerate(notices)]
+    known = licences.known_digests(licences.common_texts(spark))
+    found = {tuple(r) for r in licences.scan(spark.createDataFrame(rows, SCHEMA), known).collect()}
+    assert found == {(i, 2, name) for i, name in enumerate(notices.values())}
+
+
 @pytest.mark.parametrize("operator", [substring_dedup.remove_repeats, simhash.near_duplicates, lambda d: packing.pack(d, tokenizer_path())])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
