@@ -5,6 +5,10 @@ long bit strings, one for each vector, made by its own random hyperplanes. A
 query descends in all trees to its longest matching prefixes, then shortens the
 prefix in all of them together until it has met enough vectors. These are
 compared exactly, and the best of all blocks remain.
+
+Hashes see directions only. Vectors that were not met are compared as well if they
+are so long that they would be among the nearest at an angle as good as those found.
+Equal vectors are hashed and counted once.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql.window import Window
 BLOCK_ROWS = 8192
 TREES = 32
 BITS = 32
-VISITS = 0.8  # entries that a query meets over all trees, as a share of the block's vectors
+VISITS = 0.8  # entries that a query meets over all trees, as a share of the block's distinct vectors
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -32,8 +36,10 @@ def usable(vector: Column) -> Column:
 
 class Forest:
     def __init__(self, vectors: np.ndarray, seed: int = 5):
+        distinct, copy_of = np.unique(vectors, axis=0, return_inverse=True)
+        self.size, self.copy_of = len(distinct), copy_of.ravel()
         self.planes = np.random.default_rng(seed).normal(size=(TREES, vectors.shape[1], BITS))
-        codes = [self.codes(vectors, t) for t in range(TREES)]
+        codes = [self.codes(distinct, t) for t in range(TREES)]
         self.order = [np.argsort(c, kind="stable") for c in codes]
         self.sorted = [c[o] for c, o in zip(codes, self.order)]
 
@@ -41,7 +47,7 @@ class Forest:
         return (vectors @ self.planes[tree] > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
     def candidates(self, queries: np.ndarray, least: float):
-        """For each query the vectors under its longest prefixes that lead to `least` entries in all trees together."""
+        """For each query the vectors under its longest prefixes that lead to `least` distinct entries in all trees together."""
         codes = [self.codes(queries, t) for t in range(TREES)]
         low, high = np.zeros((TREES, len(queries)), np.int64), np.zeros((TREES, len(queries)), np.int64)
         open_ = np.arange(len(queries))
@@ -55,10 +61,20 @@ class Forest:
             if not len(open_):
                 break
         for q in range(len(queries)):
-            met = np.zeros(len(self.order[0]), bool)
+            met = np.zeros(self.size, bool)
             for t in range(TREES):
                 met[self.order[t][low[t, q] : high[t, q]]] = True
-            yield np.flatnonzero(met)
+            yield np.flatnonzero(met[self.copy_of])
+
+
+def with_longer(near: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+    """The vectors `near` a query, and all whose length makes up for a wider angle."""
+    if len(near) < k:
+        return near
+    score = vectors[near] @ query
+    least, slope = (np.partition(x, -k)[-k] for x in (score, score / lengths[near]))
+    # Vectors scaled to one length still differ a little by rounding.
+    return np.union1d(near, np.flatnonzero(lengths * slope > least + 1e-4 * abs(least)))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +97,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
         found: list[tuple] = []
         if points.num_rows and asked.num_rows:
             (ids, x), (query_ids, q) = _matrix(points), _matrix(asked)
-            forest = Forest(x)
-            for query_id, query, near in zip(query_ids, q, forest.candidates(q, max(VISITS * len(x), k * TREES))):
+            forest, lengths = Forest(x), np.linalg.norm(x, axis=1)
+            for query_id, query, near in zip(query_ids, q, forest.candidates(q, max(VISITS * forest.size, (k + 1) * TREES))):
+                near = with_longer(near[ids[near] != query_id], x, lengths, query, k)
                 near = near[ids[near] != query_id]
                 score = x[near] @ query
                 if len(near) > k:  # products of equal vectors may differ in the last bits until summed alike

@@ -201,6 +201,19 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 100 and {r.query_id for r in found} == set(range(0, 400, 20))
 
 
+def test_neighbours_of_unequal_length_and_behind_many_copies(spark):
+    rng = np.random.default_rng(6)
+    table = lambda rows, first: spark.createDataFrame([(first + i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    queries = rng.normal(size=(40, 32))
+    unequal = rng.normal(size=(4000, 32)) * rng.lognormal(sigma=0.7, size=(4000, 1))
+    copies = rng.normal(size=(4000, 32))
+    copies[:1500] = 0.01 * queries[0]
+    for x, asked in ((unequal, queries), (copies, queries[0] + 0.3 * queries)):
+        found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table(x, 0), table(asked, 10_000), k=20).collect()}
+        best = {(10_000 + q, int(v)) for q, scores in enumerate(asked @ x.T) for v in np.argsort(-scores)[:20]}
+        assert len(found & best) >= 0.97 * len(best)
+
+
 def test_licences_in_other_spellings(spark):
     mit = (licences.TEXTS / "MIT.txt").read_text()
     changed = mit.replace("<year> <copyright holders>", "2031 Somebody Made Up").replace("sublicense", "sub-license").upper().replace('"', "'")
