@@ -12,9 +12,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> pa.Table:
 
     `labels` has doc_id and label. Only the chosen ids, never more than `rows`,
     are broadcast to find their texts. Rows without an id, a label or a text are
-    not chosen from, and a repeated doc_id counts once.
+    not chosen from, and a repeated doc_id counts once, with its smallest text.
     """
     known = labels.select(F.col("doc_id").cast("long"), "label").where("doc_id is not null and label is not null")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows).dropDuplicates(["doc_id"])
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    return texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    found = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    return found.toArrow().sort_by("doc_id")

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from segtree.llm import chunk_tokens, fingerprints, language, licences, neighbours, packing, quality, simhash, substring_dedup, token_files
 from segtree.llm.components import components
+from segtree.llm.samples import labelled_sample
 from segtree.llm.tokens import encoder, tokenizer_path
 
 SCHEMA = "doc_id long, text string, key string, n int"
@@ -184,6 +185,12 @@ def test_quality_and_language_of_unseen_documents(spark):
     assert {r.score for r in quality.score(odd, nothing).collect()} == {0.5}
 
 
+def test_a_sample_has_one_text_for_each_document(spark):
+    docs = spark.createDataFrame([(i % 5 if i < 50 else 7, f"text {i:03}", "en", 0) for i in range(200)], SCHEMA)
+    labels = docs.selectExpr("doc_id", "key as label").distinct()
+    assert labelled_sample(docs, labels, 10).select(["doc_id", "text"]).to_pylist() == [{"doc_id": i, "text": f"text {n:03}"} for i, n in ((0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (7, 50))]
+
+
 def test_neighbours_against_all_pairs(spark):
     x = np.random.default_rng(8).normal(size=(400, 16)).round(3)
     x[7] = x[3]
