@@ -89,10 +89,11 @@ def _chains(emissions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int = 30, seed: int = 7) -> Model:
     """A model from at most `rows` documents with a known language (doc_id, label).
 
-    It has no languages if none of these documents has a word.
+    Every language has an equal share of them, as far as it has so many.
+    The model has no languages if none of these documents has a word.
     The words are trained on in chains of spliced passages, so that languages change within them.
     """
-    table = labelled_sample(docs, labels, rows)
+    table = labelled_sample(docs, labels, rows, even=True)
     languages = sorted(set(table["label"].to_pylist()))
     code = np.array([languages.index(x) for x in table["label"].to_pylist()], np.int64)
     parts, of_words = [], []

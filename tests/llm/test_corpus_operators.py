@@ -191,6 +191,17 @@ def test_a_sample_has_one_text_for_each_document(spark):
     assert labelled_sample(docs, labels, 10).select(["doc_id", "text"]).to_pylist() == [{"doc_id": i, "text": f"text {n:03}"} for i, n in ((0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (7, 50))]
 
 
+def test_a_rare_language_is_learned(spark):
+    word = {"en": "the of and with that".split(), "de": "der und nicht ein ist".split()}
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(word[lang], k=20)), lang, 0) for i, lang in enumerate(["en"] * 3000 + ["de"] * 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = docs.selectExpr("doc_id", "key as label")
+    assert sorted(labelled_sample(docs, labels, 100, even=True)["label"].to_pylist()) == ["de"] * 3 + ["en"] * 97
+    found = language.predict(docs.where("doc_id >= 2990"), language.fit(docs, labels, rows=100)).collect()
+    assert {(r.doc_id, r.lang_pred) for r in found} == {(r[0], r[2]) for r in rows[2990:]}
+
+
 def test_neighbours_against_all_pairs(spark):
     x = np.random.default_rng(8).normal(size=(400, 16)).round(3)
     x[7] = x[3]
