@@ -1,10 +1,9 @@
-"""Removes passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Removes passages that an earlier document already holds, by looking up blocks and windows of words.
 
-Every document is parsed into copies from a reference, the documents before
-it. The reference is indexed twice. Blocks of about BLOCK_WORDS words, cut where
-the text itself says so, give the long factors: a block found in an earlier
-document is a copy as a whole. Where blocks stop matching, at the factors'
-boundaries, single windows decide. A window can only repeat if its anchor does,
+The documents before a document are indexed twice. Blocks of about BLOCK_WORDS
+words, cut where the text itself says so, find long copies: a block found in an
+earlier document is a copy as a whole. Where no block matches, single windows
+decide. A window can only repeat if its anchor does,
 the smallest hash of its five-word phrases, so only windows with a repeated
 anchor are looked up.
 
