@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segtree.llm.tokens import PieceEncoder, encoder
+from segtree.llm.tokens import TextEncoder, encoder
 from segtree.llm.words import blocks, phrase_hashes, text_bytes
 
 CHUNK_BYTES = 1024
@@ -55,7 +55,7 @@ def split_chunk(chunk: str) -> tuple[str, str, str]:
 class ChunkEncoder:
     """Encodes texts by their chunks and remembers a bounded number of these."""
 
-    def __init__(self, pieces: PieceEncoder, cached: int = CACHED_CHUNKS):
+    def __init__(self, pieces: TextEncoder, cached: int = CACHED_CHUNKS):
         self.pieces, self.cached = pieces, cached
         self.known: dict[str, tuple[str, np.ndarray, str]] = {}
 

@@ -1,32 +1,30 @@
 """Token ids of many texts, exactly as the tokenizers library gives them for each whole text.
 
-Made for byte-level BPE files with the usual split pattern. Such a tokenizer
-never joins a token over a space that a visible character follows. Texts are
-cut there, every distinct piece is encoded once, and the ids are put together
-again. Pieces of Latin letters, digits and plain punctuation go straight to the
-library's BPE model; other pieces, and whole texts that hold one of the
-tokenizer's added tokens, take the library's full path.
+Made for byte-level BPE files with the usual split pattern. tiktoken encodes
+with the same vocabulary several times faster, and gives the same ids: it joins
+any two tokens that make up a third, the library only the pair that its merge
+list names. When every token's own text encodes to that token, and ids ascend
+with merges, no other pair can ever lie side by side. Both are checked when a
+file is loaded. Texts that hold one of the tokenizer's added tokens, or white
+space of a length that tiktoken cannot split, take the library's path.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import defaultdict
 from functools import lru_cache
-from itertools import chain, count, islice
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 300_000
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CUT = re.compile(r"(?= \S)")
-_GAP = re.compile(r" (?:\s|$)")
-_LETTERS, _DIGITS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "0-9", r"!-&(-/:-@\[-`{-~"
-_PLAIN = re.compile(f" ?(?:[{_LETTERS}{_DIGITS}{_MARKS}]+\n?)+")
-_PARTS = re.compile(f" ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[{_MARKS}]+|\n")
+_LONG_GAP = re.compile(r"\s{1000}")
 
 
 def tokenizer_path() -> str:
@@ -34,79 +32,64 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class PieceEncoder:
-    """Encodes texts and remembers the ids of the pieces it has seen, up to about a fixed number."""
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
 
-    def __init__(self, path: str, cached: int = CACHED_PIECES):
+
+def token_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
+    """The bytes of every token that is not an added one."""
+    # Code points that together hold every byte of valid UTF-8, each byte shown as one letter.
+    text = "".join(map(chr, (*range(0x800), *range(0x800, 0xD800, 0x400), *range(0xE000, 0x110000, 0x400))))
+    shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(text)[0][0]
+    byte = dict(zip(shown, text.encode()))
+    added = tokenizer.get_added_tokens_decoder()
+    return {i: bytes(map(byte.__getitem__, t)) for t, i in tokenizer.get_vocab().items() if i not in added and all(c in byte for c in t)}
+
+
+def fast_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's vocabulary for tiktoken, once it is sure that both give the same ids."""
+    known = token_bytes(tokenizer)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    merges = json.loads(tokenizer.to_str())["model"]["merges"]
+    ids = [vocabulary["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in merges]
+    if ids != sorted(ids) or any(len(tokenizer.model.tokenize(t)) != 1 for t, i in vocabulary.items() if i in known):
+        raise ValueError("the tokenizer's merges do not follow from the order of its vocabulary")
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks={b: i for i, b in known.items()}, special_tokens={})
+
+
+class TextEncoder:
+    """Encodes texts with a tokenizer file; if `plain`, the strings of added tokens are text like any other."""
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in [10, *range(32, 0x250)]}
-        self.cached = cached
-        self._forget()
+        self.tokenizer.encode_special_tokens = plain
+        self.added = re.compile("|".join(map(re.escape, added))) if added and not plain else None
+        self.fast = fast_encoding(self.tokenizer)
 
     def holds_added(self, text: str) -> bool:
         return bool(self.added and self.added.search(text))
 
-    def _forget(self) -> None:
-        self.code: dict[str, int] = defaultdict(count().__next__)  # an unknown key gets the next number
-        self.parts: dict[str, list[int]] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.bounds = np.zeros(1, np.int64)
-
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        """Ids by the library's full path."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, keys: list[str]) -> None:
-        """Remember the ids of new pieces; see _keys for how a key names its piece."""
-        tokenize, known = self.tokenizer.model.tokenize, self.parts
-        ids, sizes = [], []
-        for key in keys:
-            before = len(ids)
-            first = key[:1] == " "
-            piece = key[1:] if first else " " + key
-            if _PLAIN.fullmatch(piece) and not (first and self.holds_added(piece)):
-                for part in _PARTS.findall(piece):
-                    if part not in known:
-                        known[part] = [t.id for t in tokenize(part.translate(self.letters))]
-                    ids += known[part]
-            else:
-                ids += self.whole([piece])[0]
-            sizes.append(len(ids) - before)
-        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
-
-    def _keys(self, text: str) -> list[str]:
-        """The pieces of a text: the first after an added space, the others without their own."""
-        if self.holds_added(text):
-            return [" " + text]
-        if _GAP.search(text):
-            first, *others = _CUT.split(text)
-            return [" " + first, *(p[1:] for p in others)]
-        first, *others = text.split(" ")
-        return [" " + first, *others]
+    def _ids(self, text: str) -> list[int]:
+        if self.holds_added(text) or _LONG_GAP.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's ids in them."""
-        if len(self.code) > self.cached:
-            self._forget()
-        cut = [self._keys(t) for t in texts]
-        keys = list(chain.from_iterable(cut))
-        before = len(self.code)
-        codes = np.fromiter(map(self.code.__getitem__, keys), np.int64, len(keys))
-        self._learn(list(islice(self.code, before, None)))
-        start, size = self.bounds[codes], self.bounds[codes + 1] - self.bounds[codes]
-        done = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(done[-1]) + np.repeat(start - done[:-1], size)]
-        return ids, done[np.cumsum([0, *map(len, cut)])]
+        found = [self._ids(t) for t in texts]
+        bounds = np.cumsum([0, *map(len, found)])
+        ids = np.empty(bounds[-1], np.int32)
+        for own, a, b in zip(found, bounds.tolist(), bounds[1:].tolist()):
+            ids[a:b] = own
+        return ids, bounds
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str) -> TextEncoder:
     """One encoder for each Python worker."""
-    return PieceEncoder(path)
+    return TextEncoder(path)
