@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segtree.llm import chunk_tokens, language, licences, neighbours, packing, quality, simhash, substring_dedup, token_files
-from segtree.llm.tokens import tokenizer_path
+from segtree.llm import (
+    chunk_tokens,
+    language,
+    licences,
+    line_rules,
+    neighbours,
+    packing,
+    quality,
+    ranked_search,
+    simhash,
+    substring_dedup,
+    token_alignment,
+    token_files,
+)
+from segtree.llm.tokens import piece_model_path, tokenizer_path
 from segtree.plans import table
 from segtree.session import work_dir
 
@@ -70,3 +83,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, and lines of documents, that are a known licence text or notice."""
     return licences.scan(table(spark, data_dir, "documents"), F.broadcast(licences.known_digests(licences.common_texts(spark))))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, to look for leaked test texts."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in the corpus."""
+    path, docs = work_dir(spark, "aligned-tokens"), table(spark, data_dir, "documents")
+    found = token_alignment.align(docs, tokenizer_path(), piece_model_path(), token_alignment.group_digests, token_alignment.GROUP_DIGESTS)
+    found.write.parquet(path)
+    return token_alignment.with_link_counts(spark.read.parquet(path))
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it is kept once lines that fail a rule are removed."""
+    return line_rules.apply_rules(table(spark, data_dir, "documents")).drop("text")

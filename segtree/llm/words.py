@@ -60,9 +60,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, gaps: np.ndarray = SPACE) -> Words:
+    """Maximal runs of bytes that `gaps`, a table of 256 booleans, does not mark."""
     data, bounds = text_bytes(texts)
-    inside = np.concatenate([[False], ~SPACE[data], [False]])
+    inside = np.concatenate([[False], ~gaps[data], [False]])
     breaks = inside[1:] != inside[:-1]
     # Texts lie side by side: a word also ends where its text ends.
     joined = bounds[1:-1][inside[bounds[1:-1]] & inside[bounds[1:-1] + 1]]
