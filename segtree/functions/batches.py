@@ -2,27 +2,42 @@
 
 The arithmetic matches :mod:`segtree.functions.vectors`: squared distances fold
 over the dimensions in order, ties go to the lowest cluster id, and coordinates
-are summed exactly as integer millionths.  Results therefore do not depend on
-how points are spread over batches, tasks or paths.
+are summed exactly, each cut into integers of BIN_BITS bits by the size of its
+bits.  Results therefore do not depend on how points are spread over batches,
+tasks or paths, and coordinates may have any magnitude whose square is a double.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
-SCALE = 1_000_000
+BIN_BITS = 40
+LOWEST_BIN = -13  # squares of smaller parts are no longer doubles
 INT64_LIMIT = (1 << 63) - 1
 
 
-def fixed_point(x: np.ndarray) -> np.ndarray:
-    """Round x * 10^6 half away from zero, as Spark's ``round`` does."""
-    y = x * float(SCALE)
-    if np.abs(y).max(initial=0.0) >= INT64_LIMIT:
-        raise ValueError("a coordinate is too large to be held in millionths")
-    r = np.trunc(y)
-    frac = y - r
-    return (r + (frac >= 0.5) - (frac <= -0.5)).astype(np.int64)
+def bin_unit(b: int) -> float:
+    """What 1 stands for in bin ``b``; bin 0 holds the bits from 2^-20 to 2^19."""
+    return 2.0 ** (BIN_BITS * b - BIN_BITS // 2)
+
+
+def bin_of(x: float) -> int:
+    """The bin of the highest bit of ``x``."""
+    return (math.frexp(x)[1] - 1 + BIN_BITS // 2) // BIN_BITS
+
+
+def binned(x: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Bins and integers, lowest bin first, whose products with the bins' units add up to ``x``."""
+    found, b = [], bin_of(np.abs(x).max(initial=0.0))
+    while b >= LOWEST_BIN and x.any():
+        part = np.trunc(x / bin_unit(b))
+        x = x - part * bin_unit(b)
+        found.append((b, part.astype(np.int64)))
+        b -= 1
+    return found[::-1]
 
 
 def squared_distances(x: np.ndarray, centers: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
@@ -62,13 +77,14 @@ def _groups(batch: pa.RecordBatch, positions: dict[str, int]) -> np.ndarray:
 def center_sums(positions: dict[str, int], centers: np.ndarray):
     """For ``mapInArrow``: a task's coordinate sums and weight per group and nearest centre.
 
-    Rows are ``slot`` (group position x centres + centre), ``dim`` and ``total``;
-    the last ``dim`` holds the weight.
+    Rows are ``slot`` (group position x centres + centre), ``dim``, ``bin`` and
+    ``total``; the last ``dim`` holds the weight.
     """
     _, m, dim = centers.shape
 
     def add(batches):
-        totals: dict[int, np.ndarray] = {}
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        weights: dict[int, int] = {}
         for batch in batches:
             group = _groups(batch, positions)
             known = group >= 0
@@ -77,21 +93,93 @@ def center_sums(positions: dict[str, int], centers: np.ndarray):
             x, group = _vectors(batch, dim)[known], group[known]
             w = batch.column("w").to_numpy(zero_copy_only=False)[known]
             slots = group * m + squared_distances(x, centers, group).argmin(axis=0)
-            values = np.column_stack([fixed_point(x), np.ones(len(x), dtype=np.int64)])
-            for slot, part in zip(*exact_sums(values, w, slots)):
-                totals[int(slot)] = totals.get(int(slot), 0) + part.astype(object)
-        for slot, row in totals.items():
-            yield pa.record_batch(
-                {
-                    "slot": pa.array([slot] * len(row), pa.int64()),
-                    "dim": pa.array(range(len(row)), pa.int32()),
-                    "total": pa.array([int(v) for v in row], pa.decimal128(38, 0)),
-                }
-            )
+            for slot, (n,) in zip(*exact_sums(np.ones((len(x), 1), np.int64), w, slots)):
+                weights[int(slot)] = weights.get(int(slot), 0) + int(n)
+            for b, values in binned(x):
+                for slot, part in zip(*exact_sums(values, w, slots)):
+                    totals[int(slot), b] = totals.get((int(slot), b), 0) + part.astype(object)
+        rows = [(slot, dim, 0, n) for slot, n in weights.items()]
+        rows += [(slot, j, b, int(v)) for (slot, b), row in totals.items() for j, v in enumerate(row) if v]
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.decimal128(38, 0))
+        columns = zip(*rows) if rows else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["slot", "dim", "bin", "total"])
 
     return add
 
 
+def likely_points(positions: dict[str, int], chosen: np.ndarray, turn: int, count: int):
+    """For ``mapInArrow``: each group's ``count`` distinct points with the least ``rank`` among a task's points.
+
+    The rank is the point's draw of this turn over its weight and its squared
+    distance to the nearest chosen point, (groups, points, dims); without chosen
+    points the weight alone counts.
+    """
+    _, m, dim = chosen.shape
+
+    def pick(batches):
+        group, rank, x = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, dim))
+        for batch in batches:
+            new = _groups(batch, positions)
+            draws = batch.column("draws").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)[:, turn]
+            ranks = point_ranks(_vectors(batch, dim), batch.column("w").to_numpy(zero_copy_only=False), draws, chosen, new)
+            likely = np.flatnonzero((new >= 0) & (ranks < np.inf))
+            group, rank = np.concatenate([group, new[likely]]), np.concatenate([rank, ranks[likely]])
+            x = np.concatenate([x, _vectors(batch, dim)[likely]])
+            least = least_ranks(group, rank, count)
+            group, rank, x = group[least], rank[least], x[least]
+        yield pa.record_batch({"slot": group, "rank": rank, "features": pa.array(list(x), pa.list_(pa.float64()))})
+
+    return pick
+
+
+def point_ranks(x: np.ndarray, w: np.ndarray, draws: np.ndarray, chosen: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
+    """Draws over weights and squared distances to the nearest chosen point; infinite for chosen points."""
+    if not chosen.shape[-2]:
+        return draws / w
+    with np.errstate(divide="ignore"):
+        return draws / (w * squared_distances(x, chosen, group).min(axis=0))
+
+
+def least_ranks(group: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
+    """Positions of each group's ``count`` least ranks; equal ranks are copies of one point and count once."""
+    order = np.lexsort((rank, group))
+    g, r = group[order], rank[order]
+    order = order[np.concatenate([[True], (g[1:] != g[:-1]) | (r[1:] != r[:-1])])[: len(order)]]
+    g = group[order]
+    return order[np.arange(len(g)) - np.searchsorted(g, g) < count]
+
+
+def center_weights(positions: dict[str, int], centers: np.ndarray):
+    """For ``mapInArrow``: the weight of the points nearest to each centre, as ``slot`` and ``n``."""
+    groups, m, dim = centers.shape
+
+    def add(batches):
+        total = np.zeros(groups * m, np.int64)
+        for batch in batches:
+            group = _groups(batch, positions)
+            x, w = _vectors(batch, dim)[group >= 0], batch.column("w").to_numpy(zero_copy_only=False)[group >= 0]
+            group = group[group >= 0]
+            np.add.at(total, group * m + squared_distances(x, centers, group).argmin(axis=0), w)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"slot": used, "n": total[used]})
+
+    return add
+
+
+def far_apart(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Positions of up to ``k`` of the candidates, (candidates, dims).
+
+    The heaviest comes first, then always the one with the greatest weight times
+    squared distance to those chosen; the lowest position among equals.
+    """
+    picked = [int(weights.argmax())]
+    nearest = squared_distances(candidates, candidates[picked])[0]
+    while len(picked) < k and (weights * nearest).max() > 0:
+        picked.append(int((weights * nearest).argmax()))
+        nearest = np.minimum(nearest, squared_distances(candidates, candidates[picked[-1:]])[0])
+    return np.array(picked)
+
+
 def center_labels(positions: dict[str, int], centers: np.ndarray, ids: np.ndarray):
     """For ``mapInArrow``: rows with their nearest centre's ``cluster_id`` and ``distance_sq``."""
     dim = centers.shape[2]

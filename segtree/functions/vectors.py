@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed-point scale for exact, order-independent sums of coordinates.
-FIXED_POINT_SCALE = 1_000_000
+from segtree.functions.batches import bin_unit
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -36,6 +35,6 @@ def nearest_center(features: Column, centers: Column) -> Column:
     return F.array_min(scored)
 
 
-def fixed_point(x: Column) -> Column:
-    """A coordinate as an exact integer number of millionths."""
-    return F.round(x * F.lit(float(FIXED_POINT_SCALE))).cast("long")
+def bin_part(x: Column, b: int) -> Column:
+    """The integer that ``x`` holds in bin ``b`` (see :func:`segtree.functions.batches.binned`)."""
+    return ((x % F.lit(bin_unit(b + 1))) / F.lit(bin_unit(b))).cast("long")

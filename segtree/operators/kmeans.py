@@ -7,10 +7,12 @@ returns exact sums per group and cluster, which the cluster adds up, so points
 are never shuffled.  Beyond that bound the points are joined to their group's
 centres and the sums are a grouped aggregate.
 
-Coordinates are summed as integer millionths, so centres do not depend on row
-order or partitioning.  Initial centres are each group's first k distinct points
-ordered by an md5 of the seed, the group and the point, picked with a per-group
-top-k that Spark limits before the shuffle.
+Coordinates are summed exactly, whatever their magnitude, so centres do not
+depend on row order or partitioning.  Initial centres are chosen as in
+k-means||, for all groups at once: two rounds each draw 2k points, likelier the
+further they lie from those drawn before, and k of the drawn points that are
+heavy and far apart start the fit.  Draws are hashes of the points, so they do
+not depend on the partitioning either.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ import logging
 import time
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segtree.functions import batches
-from segtree.functions.vectors import FIXED_POINT_SCALE, fixed_point, nearest_center
+from segtree.functions.vectors import bin_part, nearest_center
 from segtree.session import checkpoint_root
 
 log = logging.getLogger("segtree.kmeans")
@@ -48,9 +51,20 @@ def broadcast_ok(n_groups: int, k: int, dim: int, limit: int = BROADCAST_CENTERS
     return n_groups * k * (dim * 8 + 32) <= limit
 
 
-def point_key(features: Column) -> Column:
-    """Text key of a point: its fixed-point coordinates joined by commas."""
-    return F.array_join(F.transform(features, lambda x: fixed_point(x).cast("string")), ",")
+# Distinct points drawn in each turn of the start, for k centres.
+def turns(k: int) -> tuple[int, ...]:
+    return 1, 2 * k, 2 * k
+
+
+def fits_tasks(n_groups: int, k: int, dim: int) -> bool:
+    """Whether the points drawn to start ``k`` centres per group can be sent to every task."""
+    return broadcast_ok(n_groups, sum(turns(k)), dim)
+
+
+def draws(seed: int) -> Column:
+    """An exponentially distributed number per turn, the same wherever a point appears."""
+    u = [(F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(t), "features"), 11) + F.lit(0.5)) / F.lit(2.0**53) for t in range(len(turns(1)))]
+    return F.array(*[-F.log(x) for x in u])
 
 
 def pack_centers(centers: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,46 +113,29 @@ def assign(points: DataFrame, packed: DataFrame, keys: list[str], small: bool =
     )
 
 
-LONG_SUM_LIMIT = (1 << 63) - 1
-
+def magnitudes(points: DataFrame) -> tuple[int, range]:
+    """Dimension of the points, and the bins that their coordinates reach."""
+    size = F.transform("features", lambda x: F.abs(x))
+    least = F.array_min(F.filter(size, lambda x: x > 0))
+    dim, low, high = points.agg(F.max(F.size("features")), F.min(least), F.max(F.array_max(size))).first()
+    lowest = max(batches.bin_of((low or 1.0) * 2.0**-52), batches.LOWEST_BIN)
+    return int(dim or 0), range(lowest, max(lowest, batches.bin_of(high or 1.0)) + 1)
 
-def sum_type(max_abs_coordinate: float, total_weight: int) -> str:
-    """Narrowest exact type for sums of fixed-point coordinates times weights.
 
-    Long arithmetic is exact, and so independent of order, while no partial
-    sum can exceed the bound; beyond it the sums are decimals.
-    """
-    bound = (abs(max_abs_coordinate) * FIXED_POINT_SCALE + 1) * max(int(total_weight), 1)
-    return "long" if bound < LONG_SUM_LIMIT else "decimal(38,0)"
-
-
-def sum_bounds(points: DataFrame, weight: str | None = None) -> tuple[int, float, int]:
-    """Dimension, largest absolute coordinate and total weight of ``points``."""
-    w = F.sum(weight) if weight else F.count(F.lit(1))
-    r = points.agg(
-        F.max(F.size("features")),
-        F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))),
-        w,
-    ).first()
-    return int(r[0] or 0), float(r[1] or 0.0), int(r[2] or 0)
+def _sums(dim: int, bins: range, weight: str | None) -> list[Column]:
+    w = (F.col(weight) if weight else F.lit(1)).cast("decimal(18,0)")
+    sums = [F.sum(bin_part(F.col("features")[j], b).cast("decimal(13,0)") * w).alias(f"_s{j}_{b - bins[0]}") for j in range(dim) for b in bins]
+    return [F.sum(w).cast("long").alias("n"), *sums]
 
 
-def _mean_exprs(dim: int, weight: str | None, exact: str = "decimal(38,0)") -> list[Column]:
-    if exact == "long":
-        w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-        sums = [F.sum(fixed_point(F.col("features")[j]) * w).alias(f"_s{j}") for j in range(dim)]
-    else:
-        w = F.col(weight).cast("decimal(18,0)") if weight else F.lit(1).cast("decimal(18,0)")
-        sums = [
-            F.sum(fixed_point(F.col("features")[j]).cast("decimal(20,0)") * w).alias(f"_s{j}") for j in range(dim)
-        ]
-    n = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    return [n.cast("long").alias("n"), *sums]
-
+def _center_expr(dim: int, bins: range) -> Column:
+    def mean(j: int) -> Column:
+        total = F.lit(0.0)
+        for b in bins:
+            total = total + F.col(f"_s{j}_{b - bins[0]}").cast("double") * F.lit(batches.bin_unit(b))
+        return total / F.col("n").cast("double")
 
-def _center_expr(dim: int) -> Column:
-    denom = F.col("n").cast("double") * F.lit(float(FIXED_POINT_SCALE))
-    return F.array(*[F.col(f"_s{j}").cast("double") / denom for j in range(dim)]).alias("center")
+    return F.array(*map(mean, range(dim))).alias("center")
 
 
 def pack_with_sizes(centers: DataFrame, keys: list[str]) -> DataFrame:
@@ -163,11 +160,9 @@ def lloyd(
     points: DataFrame,
     centers: DataFrame,
     keys: list[str],
-    dim: int,
     max_iter: int = 10,
     weight: str | None = None,
     small: bool = True,
-    exact: str = "decimal(38,0)",
 ) -> tuple[DataFrame, int]:
     """Run Lloyd iterations for every group at once.
 
@@ -177,8 +172,7 @@ def lloyd(
     ``max_iter`` iterations or as soon as no centre moves, which cannot change
     the result.  Returns the packed final centres (``keys, centers`` of
     struct<cluster_id, center, n>, n the points assigned in the last
-    iteration) and the number of iterations run.  ``exact`` is the type of
-    the coordinate sums (see :func:`sum_type`).
+    iteration) and the number of iterations run.
 
     Past the size bound (``small`` false) centres stay packed one row per group.
     Each result is cached, checked for movement and checkpointed, so the plan
@@ -188,7 +182,8 @@ def lloyd(
     packed = pack_with_sizes(centers, keys).checkpoint(eager=True)
     if small:
         return _lloyd_in_tasks(points, packed, keys, max_iter, weight)
-    aggs, center = _mean_exprs(dim, weight, exact), _center_expr(dim)
+    dim, bins = magnitudes(points)
+    aggs, center = _sums(dim, bins, weight), _center_expr(dim, bins)
     nearest = nearest_center(F.col("features"), F.col("centers"))
     merged = F.transform(
         "centers",
@@ -238,17 +233,20 @@ def _lloyd_in_tasks(
     sizes, done = np.zeros((n_groups, most), dtype=np.int64), 0
     while done < max_iter:
         sums = (
-            weighted.mapInArrow(batches.center_sums(positions, centers), "slot long, dim int, total decimal(38,0)")
-            .groupBy("slot", "dim")
+            weighted.mapInArrow(batches.center_sums(positions, centers), "slot long, dim int, bin int, total decimal(38,0)")
+            .groupBy("slot", "dim", "bin")
             .agg(F.sum("total").cast("double").alias("total"))
             .toArrow()
+            .sort_by("bin")
         )
         totals = np.zeros((n_groups * most, dim + 1))
-        totals[sums["slot"].to_numpy(), sums["dim"].to_numpy()] = sums["total"].to_numpy()
+        slot, at, b, total = (c.to_numpy() for c in sums.columns)
+        unit = np.where(at == dim, 1.0, 2.0 ** (batches.BIN_BITS * b - batches.BIN_BITS // 2))
+        np.add.at(totals, (slot, at), total * unit)
         totals = totals.reshape(n_groups, most, dim + 1)
         sizes, filled = totals[:, :, dim].astype(np.int64), totals[:, :, dim] > 0
         moved = centers.copy()
-        moved[filled] = totals[filled][:, :dim] / (totals[filled][:, dim:] * float(batches.SCALE))
+        moved[filled] = totals[filled][:, :dim] / totals[filled][:, dim:]
         same, centers, done = np.array_equal(moved, centers), moved, done + 1
         if same:
             break
@@ -259,32 +257,69 @@ def _lloyd_in_tasks(
     return points.sparkSession.createDataFrame(rows, packed.schema), done
 
 
-def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, distinct: bool = True) -> DataFrame:
-    """Each group's first ``k`` distinct points in md5(seed, group, point) order.
+def init_centers(points: DataFrame, keys: list[str], k: int, seed: int = 42, weight: str | None = None, small: bool = True) -> DataFrame:
+    """Start centres of every group: ``keys, cluster_id, center``.
 
-    With ``distinct`` the points are already distinct per group.  Otherwise
-    equal points share a dense rank, all rows of the first k ranks are kept and
-    then de-duplicated.  The filter on the rank lets Spark drop the others
-    per group and task before the shuffle, so a hot group costs little more
-    than any other.
+    A group with fewer than ``k`` distinct points has fewer centres.  Only drawn
+    points leave the tasks, so a hot group costs little more than any other.
+    Past the size bound (``small`` false) the points drawn so far are joined to
+    their group's points, with the same result; points must then be distinct.
     """
-    key = point_key(F.col("features"))
-    parts = [F.lit(str(seed))] + [F.col(c).cast("string") for c in keys] + [key]
-    h = F.md5(F.concat_ws("|", *parts))
-    w = Window.partitionBy(*keys).orderBy(F.col("_h"), F.col("_key"), F.col("features"))
-    ranked = points.select(*keys, "features", h.alias("_h"), key.alias("_key"))
-    if not distinct:
-        ranked = (
-            ranked.withColumn("_rn", F.dense_rank().over(w))
-            .filter(F.col("_rn") <= k)
-            .dropDuplicates([*keys, "_key"])
-            .drop("_rn")
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    drawn = points.select(*keys, "features", w.alias("w"), draws(seed).alias("draws"))
+    return _start_in_tasks(drawn, keys, k) if small else _start_by_join(drawn, keys, k)
+
+
+def _start_in_tasks(points: DataFrame, keys: list[str], k: int) -> DataFrame:
+    cloudpickle.register_pickle_by_value(batches)
+    groups = points.select(*keys).distinct().select(_group_name(keys), F.struct(*keys).alias("_keys")).collect()
+    positions = {r["_group"]: i for i, r in enumerate(groups)}
+    dim = points.agg(F.max(F.size("features"))).first()[0] or 0
+    named, chosen = points.select("features", "w", "draws", _group_name(keys)), np.zeros((len(groups), 0, dim))
+    for turn, count in enumerate(turns(k)):
+        order = Window.partitionBy("slot").orderBy("rank")
+        found = (
+            named.mapInArrow(batches.likely_points(positions, chosen, turn, count), "slot long, rank double, features array<double>")
+            .dropDuplicates(["slot", "rank"])
+            .withColumn("place", F.row_number().over(order) - 1)
+            .filter(F.col("place") < count)
+            .toArrow()
         )
-    return (
-        ranked.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") <= k)
-        .select(*keys, (F.col("_rn") - 1).cast("int").alias("cluster_id"), F.col("features").alias("center"))
-    )
+        new = np.full((len(groups), count, dim), np.inf)
+        new[found["slot"].to_numpy(), found["place"].to_numpy()] = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+        chosen = np.concatenate([chosen, new], axis=1)
+    found = named.mapInArrow(batches.center_weights(positions, chosen), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    weights = np.zeros(chosen.shape[0] * chosen.shape[1], np.int64)
+    weights[found["slot"].to_numpy()] = found["n"].to_numpy()
+    rows = []
+    for group, candidates, n in zip(groups, chosen, weights.reshape(chosen.shape[:2])):
+        candidates, n = candidates[n > 0], n[n > 0]
+        rows += [(*group["_keys"], i, candidates[at].tolist()) for i, at in enumerate(batches.far_apart(candidates, n, k))]
+    schema = points.select(*keys, F.lit(0).alias("cluster_id"), F.col("features").alias("center")).schema
+    return points.sparkSession.createDataFrame(rows, schema)
+
+
+def _start_by_join(points: DataFrame, keys: list[str], k: int) -> DataFrame:
+    cloudpickle.register_pickle_by_value(batches)
+    checkpoint_root(points.sparkSession)
+    chosen, before = None, 0
+    for turn, count in enumerate(turns(k)):
+        near = points if chosen is None else points.join(pack_centers(chosen, keys), keys)
+        far = F.lit(1.0) if chosen is None else nearest_center(F.col("features"), F.col("centers"))["distance_sq"]
+        ranked = near.select(*keys, "features", (F.col("w") * far).alias("far"), F.col("draws")[turn].alias("draw")).filter("far > 0")
+        order = Window.partitionBy(*keys).orderBy("rank", "features")
+        new = ranked.withColumn("rank", F.col("draw") / F.col("far")).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count)
+        new = new.select(*keys, (F.col("place") + before - 1).alias("cluster_id"), F.col("features").alias("center"))
+        chosen, before = (new if chosen is None else chosen.unionAll(new)).checkpoint(), before + count
+    near = nearest_center(F.col("features"), F.col("centers"))["cluster_id"]
+    weights = points.join(pack_centers(chosen, keys), keys).groupBy(*keys, near.alias("cluster_id")).agg(F.sum("w").alias("n"))
+
+    def choose(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("cluster_id")
+        picked = batches.far_apart(np.stack(found["center"].to_numpy()), found["n"].to_numpy(), k)
+        return found.iloc[picked].assign(cluster_id=np.arange(len(picked), dtype=np.int32)).drop(columns="n")
+
+    return chosen.join(weights, [*keys, "cluster_id"]).groupBy(*keys).applyInPandas(choose, chosen.schema)
 
 
 def kmeans_by_group(
@@ -303,10 +338,10 @@ def kmeans_by_group(
     grouped = points.groupBy(*group_cols, "features").agg(F.count(F.lit(1)).alias("w"))
     collapsed = spread(grouped, grouped.count()).checkpoint(eager=True)
     n_groups = collapsed.select(*group_cols).distinct().count() if group_cols else 1
-    dim, max_abs, total = sum_bounds(collapsed, "w")
-    small = broadcast_ok(n_groups, k, dim)
-    init = init_centers(collapsed, group_cols, k, seed).checkpoint(eager=True)
-    packed, _ = lloyd(collapsed, init, group_cols, dim, max_iter, "w", small, sum_type(max_abs, total))
+    dim = collapsed.agg(F.max(F.size("features"))).first()[0] or 0
+    small = fits_tasks(n_groups, k, dim)
+    init = init_centers(collapsed, group_cols, k, seed, "w", small)
+    packed, _ = lloyd(collapsed, init, group_cols, max_iter, "w", small)
     final = assign(collapsed, packed, group_cols, small)
     sizes = final.groupBy(*group_cols, "cluster_id").agg(F.sum("w").cast("long").alias("n"))
     return sizes.join(unpack(packed, group_cols).select(*group_cols, "cluster_id", "center"), [*group_cols, "cluster_id"])
@@ -317,15 +352,15 @@ def kmeans_fit(
     k: int,
     max_iter: int = 10,
     seed: int = 42,
-    init: str = "hash",
+    init: str = "exact",
     init_centers_df: DataFrame | None = None,
     collapse: bool = False,
 ) -> DataFrame:
     """Flat k-means over ``features``; returns ``cluster_id, n, center``.
 
-    ``init="hash"`` uses the reproducible md5 start, or ``init_centers_df``
+    ``init="exact"`` starts from :func:`init_centers`, or ``init_centers_df``
     (``cluster_id, center``) when given.  ``init="parallel"`` hands the fit to
-    MLlib's k-means|| with the seed.  With ``collapse`` equal points are
+    MLlib's k-means|| with the seed, whose result varies with the partitioning.  With ``collapse`` equal points are
     first merged into weights (worth a shuffle only when points repeat
     often); otherwise the points are cached as they are, each with weight 1.
     """
@@ -340,14 +375,11 @@ def kmeans_fit(
         if base.rdd.getNumPartitions() < base.sparkSession.sparkContext.defaultParallelism:
             base = base.repartition(base.sparkSession.sparkContext.defaultParallelism)
         base = base.persist()
-    dim, max_abs, total = sum_bounds(base, "w")
-    collapsed = base
     if init_centers_df is not None:
         start = init_centers_df.select(F.lit(0).alias("_all"), "cluster_id", F.col("center").cast("array<double>").alias("center"))
     else:
-        start = init_centers(collapsed, ["_all"], k, seed, distinct=collapse)
-    start = start.checkpoint(eager=True)
-    packed, _ = lloyd(collapsed, start, ["_all"], dim, max_iter, "w", True, sum_type(max_abs, total))
+        start = init_centers(base, ["_all"], k, seed, "w")
+    packed, _ = lloyd(base, start, ["_all"], max_iter, "w")
     if not collapse:
         base.unpersist()
     return unpack(packed, ["_all"]).select("cluster_id", "n", "center")

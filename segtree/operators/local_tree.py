@@ -6,50 +6,46 @@ nodes are grouped with ``groupBy(node).applyInPandas`` and their subtrees
 are grown with NumPy, many nodes in parallel.  The arithmetic is the same
 as on the distributed path, so the tree does not depend on the budget:
 
-* coordinates are rounded half up to integer millionths and summed exactly
-  (Python integers), then converted to double and divided once;
+* coordinates are summed exactly, as integers in bins, then converted to
+  double and divided once;
 * squared distances are folded left to right over the dimensions;
 * ties go to the lowest cluster id;
-* a node's first centres are its first k points in md5(seed, group, node,
-  point key) order.
+* a node's first centres are drawn with the same numbers, which come with the
+  points.
 """
 
 from __future__ import annotations
 
-import hashlib
-import heapq
-
 import numpy as np
 import pandas as pd
 
-from segtree.functions.batches import SCALE, exact_sums, fixed_point, squared_distances
+from segtree.functions.batches import bin_unit, binned, exact_sums, far_apart, least_ranks, point_ranks, squared_distances
+
 
 def nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Index of the nearest centre; the first (lowest id) among equals."""
     return squared_distances(x, centers).argmin(axis=0)
 
 
-def exact_means(fp: np.ndarray, w: np.ndarray, labels: np.ndarray, old: np.ndarray) -> np.ndarray:
-    """Weighted means per cluster from exact integer sums; empty clusters keep ``old``."""
-    out = old.copy()
-    found, sums = exact_sums(fp, w, labels)
-    weights = np.bincount(labels, weights=w, minlength=len(old))[found]
-    out[found] = sums.astype(np.float64) / (weights * float(SCALE))[:, None]
-    return out
-
-
-def point_keys(fp: np.ndarray) -> list[str]:
-    return [",".join(str(int(v)) for v in row) for row in fp]
+def exact_means(parts: list[tuple[int, np.ndarray]], w: np.ndarray, labels: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """Weighted means per cluster from exact sums of binned coordinates; empty clusters keep ``old``."""
+    weights = np.bincount(labels, weights=w, minlength=len(old))
+    total = np.zeros_like(old)
+    for b, values in parts:
+        found, sums = exact_sums(values, w, labels)
+        total[found] += sums.astype(np.float64) * bin_unit(b)
+    return np.where(weights[:, None] > 0, total / np.maximum(weights, 1)[:, None], old)
 
 
-def initial_centers(x, keys, prefix: str, k: int) -> np.ndarray:
-    """First k points in md5(prefix | key) order (key, then coordinates break ties)."""
-    ranked = [(hashlib.md5(f"{prefix}|{key}".encode()).hexdigest(), key, i) for i, key in enumerate(keys)]
-    first = heapq.nsmallest(k + 1, ranked)
-    # Equal (hash, key) pairs are equal points up to the sixth decimal; the
-    # coordinates themselves decide, as in the distributed ordering.
-    first.sort(key=lambda t: (t[0], t[1], tuple(x[t[2]])))
-    return x[[t[2] for t in first[:k]]].copy()
+def initial_centers(x: np.ndarray, w: np.ndarray, draws: np.ndarray, turns: tuple[int, ...], k: int) -> np.ndarray:
+    """Start centres of one node, as :func:`segtree.operators.kmeans.init_centers` finds them."""
+    chosen = np.zeros(0, np.int64)
+    for turn, count in enumerate(turns):
+        ranks = point_ranks(x, w, draws[:, turn], x[chosen])
+        likely = np.flatnonzero(ranks < np.inf)
+        chosen = np.concatenate([chosen, likely[least_ranks(np.zeros(len(likely), np.int64), ranks[likely], count)]])
+    weights = np.bincount(nearest(x, x[chosen]), weights=w, minlength=len(chosen)).astype(np.int64)
+    return x[chosen][far_apart(x[chosen], weights, k)]
 
 
 def grow_subtree(
@@ -57,25 +53,23 @@ def grow_subtree(
     depth: int,
     x: np.ndarray,
     w: np.ndarray,
-    group_prefix: list[str],
+    draws: np.ndarray,
+    turns: tuple[int, ...],
     k: int,
     max_leaf_size: int,
     max_depth: int,
     max_iter: int,
-    seed: int,
 ):
     """Grow one node's subtree; yields node, centre and leaf records."""
-    fp = fixed_point(x)
-    keys = point_keys(fp)
+    parts = binned(x)
     stack = [(node_id, depth, np.arange(x.shape[0]))]
     while stack:
         nid, d, idx = stack.pop()
-        xs, ws, fps = x[idx], w[idx], fp[idx]
-        prefix = "|".join([str(seed), *group_prefix, nid])
-        centers = initial_centers(xs, [keys[i] for i in idx], prefix, k)
+        xs, ws, own = x[idx], w[idx], [(b, values[idx]) for b, values in parts]
+        centers = initial_centers(xs, ws, draws[idx], turns, k)
         for _ in range(max_iter):
             labels = nearest(xs, centers)
-            moved = exact_means(fps, ws, labels, centers)
+            moved = exact_means(own, ws, labels, centers)
             same = np.array_equal(moved, centers)
             centers = moved
             if same:
@@ -127,7 +121,7 @@ RECORD_SCHEMA = (
 )
 
 
-def subtree_grower(group_cols: list[str], k: int, max_leaf_size: int, max_depth: int, max_iter: int, seed: int):
+def subtree_grower(group_cols: list[str], turns: tuple[int, ...], k: int, max_leaf_size: int, max_depth: int, max_iter: int):
     """The function handed to ``applyInPandas``: one node's points in, records out."""
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -141,12 +135,12 @@ def subtree_grower(group_cols: list[str], k: int, max_leaf_size: int, max_depth:
                 int(first["depth"]),
                 x,
                 w,
-                [str(v) for v in group_vals],
+                np.stack(pdf["draws"].to_numpy()),
+                turns,
                 k,
                 max_leaf_size,
                 max_depth,
                 max_iter,
-                seed,
             )
         )
         out = pd.DataFrame.from_records(recs, columns=RECORD_FIELDS)

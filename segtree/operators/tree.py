@@ -158,7 +158,7 @@ def cluster_tree(
         level = int(done_nodes.agg(F.max("level")).first()[0])
     else:
         collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-        n_points, dim, max_abs, total = _point_stats(collapsed)
+        n_points, dim = _point_stats(collapsed)
         if n_points == 0:
             raise ValueError("no rows to segment")
         root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("state", F.lit("open"))
@@ -180,13 +180,12 @@ def cluster_tree(
         ).write.mode("overwrite").parquet(f"{p_nodes}/level=0")
         level = 0
     if done_nodes is not None:
-        n_points, dim, max_abs, total = _point_stats(spark.read.parquet(f"{p_points}/level=0"))
+        n_points, dim = _point_stats(spark.read.parquet(f"{p_points}/level=0"))
 
-    exact = kmeans.sum_type(max_abs, total)
     # Ship the subtree code with the task, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(local_tree)
     cloudpickle.register_pickle_by_value(batches)
-    grower = local_tree.subtree_grower(groups, k, max_leaf_size, max_depth, max_iter, seed)
+    grower = local_tree.subtree_grower(groups, kmeans.turns(k), k, max_leaf_size, max_depth, max_iter)
     log.debug("tree: roots written (%.1fs)", time.time() - t0)
     while level < max_depth:
         here = spark.read.parquet(f"{p_points}/level={level}")
@@ -194,7 +193,7 @@ def cluster_tree(
             F.count_if(F.col("state") == "open"), F.count_if(F.col("state") == "local")
         ).first()
         if n_local and read_if_present(spark, f"{p_local}/level={level}") is None:
-            local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w")
+            local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w", kmeans.draws(seed).alias("draws"))
             (
                 local_pts.withColumn("depth", F.lit(level))
                 .groupBy(*keys)
@@ -206,10 +205,10 @@ def cluster_tree(
         if not n_open:
             break
         pts = here.filter(F.col("state") == "open").select(*keys, "features", "w").persist()
-        small = kmeans.broadcast_ok(n_open, k, dim)
-        start = kmeans.init_centers(pts, keys, k, seed).checkpoint(eager=True)
+        small = kmeans.fits_tasks(n_open, k, dim)
+        start = kmeans.init_centers(pts, keys, k, seed, "w", small)
         log.debug("tree: level %d init (%.1fs)", level, time.time() - t0)
-        packed, n_iter = kmeans.lloyd(pts, start, keys, dim, max_iter, "w", small, exact)
+        packed, n_iter = kmeans.lloyd(pts, start, keys, max_iter, "w", small)
         log.debug("tree: level %d lloyd %d iterations (%.1fs)", level, n_iter, time.time() - t0)
         centers = kmeans.unpack(packed, keys)
         assigned = kmeans.assign(pts, packed, keys, small).withColumn(
@@ -294,15 +293,10 @@ def cluster_tree(
     return SegmentTree(nodes, centers_all, leaves, tuple(groups), state, small_leaves)
 
 
-def _point_stats(points: DataFrame) -> tuple[int, int, float, int]:
-    """Distinct points, dimension, largest absolute coordinate and total weight, in one pass."""
-    r = points.agg(
-        F.count(F.lit(1)),
-        F.max(F.size("features")),
-        F.max(F.array_max(F.transform("features", lambda x: F.abs(x)))),
-        F.sum("w"),
-    ).first()
-    return int(r[0]), int(r[1] or 0), float(r[2] or 0.0), int(r[3] or 0)
+def _point_stats(points: DataFrame) -> tuple[int, int]:
+    """Number of distinct points and their dimension."""
+    r = points.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+    return int(r[0]), int(r[1] or 0)
 
 
 def _record_schema(points: DataFrame, groups: list[str]) -> str:

@@ -484,11 +484,10 @@ def cluster_count_choice(spark: SparkSession, data_dir: str, most: int = 10, max
     _, encoded = encoded_admissions(spark, data_dir)
     points = encoded.groupBy(F.lit(0).alias("all"), "features").agg(F.count("*").alias("w")).checkpoint()
     points = kmeans.spread(points, points.count()).persist()
-    dim, _, _ = kmeans.sum_bounds(points, "w")
     ks = F.explode(F.sequence(F.lit(2), F.lit(most))).alias("k")
-    start = kmeans.init_centers(points, ["all"], most, SEED).select(ks, "cluster_id", "center").filter("cluster_id < k")
+    start = kmeans.init_centers(points, ["all"], most, SEED, "w").select(ks, "cluster_id", "center").filter("cluster_id < k")
     each = points.select(ks, "features", "w")
-    packed, _ = kmeans.lloyd(each, start, ["k"], dim, max_iter, "w")
+    packed, _ = kmeans.lloyd(each, start, ["k"], max_iter, "w")
     found = kmeans.assign(each, packed, ["k"]).groupBy("k", "cluster_id").agg(
         F.sum("w").alias("n"), F.sum(F.col("w") * F.col("distance_sq")).alias("cost")
     )

@@ -150,8 +150,9 @@ def test_centres_are_the_same_in_tasks_and_by_join(spark):
     rows = [(i % 7, [float(i * i % 101), (i * 37 % 1000) / 8, float(i % 3)]) for i in range(900)]
     rows += [(0, [5.0, 5.0, 5.0])] * 50 + [(8, [1.0, 2.0, 3.0])]
     points = spark.createDataFrame(rows, "g int, features array<double>").groupBy("g", "features").count()
-    start = kmeans.init_centers(points, ["g"], 4).checkpoint()
-    fits = [kmeans.lloyd(points, start, ["g"], 3, 10, "count", small) for small in (True, False)]
+    starts = [kmeans.init_centers(points, ["g"], 4, weight="count", small=small) for small in (True, False)]
+    assert sorted(map(tuple, starts[0].collect())) == sorted(map(tuple, starts[1].collect()))
+    fits = [kmeans.lloyd(points, starts[0], ["g"], 10, "count", small) for small in (True, False)]
     in_tasks, by_join = [sorted(map(tuple, kmeans.unpack(packed, ["g"]).collect())) for packed, _ in fits]
     assert in_tasks == by_join and len(in_tasks) == 29
     labels = [sorted(map(tuple, kmeans.assign(points, fits[0][0], ["g"], small).collect())) for small in (True, False)]
@@ -165,3 +166,35 @@ def test_sums_past_64_bits_stay_exact():
 
     found, sums = exact_sums(np.array([[2**61], [2**61], [3]]), np.array([4, 4, 1]), np.array([1, 1, 0]))
     assert found.tolist() == [0, 1] and [int(s) for s in sums[:, 0]] == [3, 2**64]
+
+
+@pytest.mark.parametrize("scale", [1e-8, 1e15])
+@pytest.mark.parametrize("small", [True, False])
+def test_means_are_right_for_values_of_any_size(spark, scale, small):
+    from fractions import Fraction
+
+    x = [[scale * (1 + i / 7), -scale * i, 1e15 if i % 2 else 1e-8] for i in range(40)]
+    points = spark.createDataFrame([(0, v, 1 + i % 3) for i, v in enumerate(x)], "g int, features array<double>, w long")
+    one = spark.createDataFrame([(0, 0, x[0])], "g int, cluster_id int, center array<double>")
+    weights = [1 + i % 3 for i in range(40)]
+    want = [float(sum(Fraction(v[j]) * w for v, w in zip(x, weights)) / sum(weights)) for j in range(3)]
+    found = {tuple(kmeans.unpack(kmeans.lloyd(points.repartition(n), one, ["g"], 10, "w", small)[0], ["g"]).first()["center"]) for n in (1, 5)}
+    assert len(found) == 1 and list(found.pop()) == pytest.approx(want, rel=1e-15)
+
+
+@pytest.mark.parametrize("values", [[1.3e-8 * i for i in range(50)] + [1.3e-6 + 1.3e-8 * i for i in range(50)], [1.7e15 + i for i in range(50)] + [1.8e15 + i for i in range(50)]])
+def test_groups_of_tiny_and_huge_values_are_told_apart(spark, values):
+    found = kmeans.kmeans_fit(_points(spark, [(v,) for v in values]).select("features"), k=2).collect()
+    means = sorted([sum(values[:50]) / 50, sum(values[50:]) / 50])
+    assert sorted(r.center[0] for r in found) == pytest.approx(means, rel=1e-12) and {r.n for r in found} == {50}
+    assert len(_nodes(cluster_tree(_points(spark, [(v,) for v in values]).select("features"), k=2))) == 3
+
+
+def test_start_meets_every_distant_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    blobs = [tuple(rng.normal(0, 1, 4) + 1e5 * (g + 1) * np.eye(4)[g % 4]) for g in range(5) for _ in range(2 if g else 900)]
+    for parts in (1, 6):
+        start = kmeans.init_centers(_points(spark, blobs).select(F.lit(0).alias("g"), "features").repartition(parts), ["g"], 5).collect()
+        assert len({tuple(np.round(np.array(r.center) / 1e5)) for r in start}) == 5
