@@ -185,9 +185,8 @@ WHERE doc_id <> first_doc_id
 def latest_report_per_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current report of every output path: its latest valid document.
 
-    Each chosen document is published as the only file under its source's
-    folder in ``out_dir`` (a fresh run folder when not given), replacing
-    earlier output; all sources are written by one job, one file each.
+    Each chosen document is published as the file that its source names below
+    ``out_dir`` (a fresh run folder when not given), in place of an earlier one.
     """
     valid = _valid(spark, data_dir)
     latest = valid.groupBy("source").agg(
@@ -195,9 +194,9 @@ def latest_report_per_source(spark: SparkSession, data_dir: str, out_dir: str |
         F.count(F.lit(1)).alias("n_versions"),
     )
     out = latest.select("source", "_d.doc_id", "_d.dialect", "n_versions", "_d.doc").checkpoint(eager=True)
-    from segtree.sources.sinks import publish_per_key
+    from segtree.sources.sinks import publish_files
 
-    publish_per_key(out, "source", "doc", output_dir(spark, out_dir, "published-reports"))
+    publish_files(out, "source", "doc", output_dir(spark, out_dir, "published-reports"))
     return out.drop("doc")
 
 

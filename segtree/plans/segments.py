@@ -13,7 +13,7 @@ import hashlib
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions.text import csv_fields, finite_double
@@ -30,7 +30,7 @@ from segtree.operators.tree import SegmentTree, cluster_tree, prefixes_of
 from segtree.plans import output_dir, table
 from segtree.plans.admissions import CATEGORICAL, clean_points, encode_points, spec_of
 from segtree.sources.lines import scan_csv
-from segtree.sources.sinks import write_report, write_tables
+from segtree.sources.sinks import read_report, write_report, write_tables
 from segtree.spec import FeatureSpec, read_config
 
 log = logging.getLogger("segtree.segments")
@@ -212,15 +212,22 @@ def _node_rows(tree: SegmentTree, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _records_doc(nodes: DataFrame, members: DataFrame, profiles: DataFrame, id_col: str, seed: int = SEED) -> DataFrame:
-    """Nest a tree in the records dialect: one ``{name: id, size}`` child per row under its leaf.
+def _node_place(node_id: str = "node_id", *more: Column) -> Column:
+    """Where a node stands in its document: the cluster ids from the root down, then ``more``."""
+    below_root = F.slice(F.split(node_id, r"\."), 2, 1 << 20)
+    return F.concat(below_root.cast("array<long>"), F.array(*more).cast("array<long>"))
 
-    Cluster ids count from 1; every node's histograms list the whole tree's
-    values of each feature, zero counts kept.
+
+def _records_doc(
+    nodes: DataFrame, members: DataFrame, profiles: DataFrame, domain: DataFrame, id_col: str, seed: int = SEED
+) -> DataFrame:
+    """A tree's document lines in the records dialect: one ``{name: id, size}`` child per row under its leaf.
+
+    Cluster ids count from 1; every node's histograms list all values of
+    ``domain`` (``feature, value``), zero counts kept.
     """
     from segtree.operators import documents as J
 
-    domain = profiles.filter(F.col("node_id") == "r").select("feature", "value").distinct()
     features = [r[0] for r in domain.select("feature").distinct().collect()]
     per_node = nodes.select("node_id", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
     full = (
@@ -234,19 +241,15 @@ def _records_doc(nodes: DataFrame, members: DataFrame, profiles: DataFrame, id_c
     )
     cid = F.when(F.col("parent_id").isNull(), F.lit('"Initial Data"')).otherwise((F.col("cluster_id") + 1).cast("string"))
     own = F.concat(F.lit('{"name":'), F.col("n_rows").cast("string"), F.lit(',"clusterId":'), cid, F.lit(","), F.col("_h"), F.lit("}"))
-    cluster_nodes = nodes.join(own_hist, "node_id").select(
-        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key"), own.alias("own")
-    )
-    depth_of = nodes.select(F.col("node_id").alias("leaf_id"), (F.col("depth") + 1).alias("depth"))
-    records = members.join(depth_of, "leaf_id").select(
-        F.lit(0).alias("_doc"),
-        F.concat(F.col("leaf_id"), F.lit("#"), F.monotonically_increasing_id().cast("string")).alias("node_id"),
+    cluster_nodes = nodes.join(own_hist, "node_id").select("node_id", "parent_id", _node_place().alias("place"), own.alias("own"))
+    # Rows may repeat an id, so each gets a number of its own after it.
+    records = members.withColumn("_row", F.monotonically_increasing_id()).select(
+        F.concat(F.col("leaf_id"), F.lit("#"), F.col("_row").cast("string")).alias("node_id"),
         F.col("leaf_id").alias("parent_id"),
-        "depth",
-        F.col(id_col).cast("long").alias("sort_key"),
+        _node_place("leaf_id", F.col("_row")).alias("place"),
         F.concat(F.lit('{"name":'), F.col(id_col).cast("string"), F.lit(',"size":'), leaf_weight("leaf_id", seed).cast("string"), F.lit("}")).alias("own"),
     )
-    return J.fold(cluster_nodes.unionByName(records), ["_doc"]).select("doc")
+    return J.document_lines(cluster_nodes.unionByName(records))
 
 
 def _codes_by_frequency(rows: DataFrame, col: str, prefix: str) -> DataFrame:
@@ -257,12 +260,12 @@ def _codes_by_frequency(rows: DataFrame, col: str, prefix: str) -> DataFrame:
     return idx.select(F.col("value").alias(col), F.concat(F.lit(prefix), (F.col("idx") + 1).cast("string")).alias(f"_{col}_code"))
 
 
-def record_leaf_document(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_leaf_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The admissions tree as one records-dialect document, one child per admission row.
 
-    Histograms are ``gender`` (sex 1 is ``M``, 0 is ``F``), ``adm`` and
-    ``payor`` (admission type and payor group numbered from 1 by frequency,
-    prefixed ``a`` and ``p``).
+    Histograms are ``gender`` (sex 1 is ``M``, 0 is ``F``, other numbers count in
+    neither), ``adm`` and ``payor`` (admission type and payor group numbered from
+    1 by frequency, prefixed ``a`` and ``p``).  Published as ``results.json``.
     """
     from segtree.operators.tree import node_profiles
 
@@ -276,17 +279,23 @@ def record_leaf_document(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "hadm_id",
             "leaf_id",
-            F.when(F.col("sex__value") == 1.0, "M").when(F.col("sex__value") == 0.0, "F").otherwise(F.col("sex")).alias("gender"),
+            F.when(F.col("sex__value") == 1.0, "M").when(F.col("sex__value") == 0.0, "F").alias("gender"),
             F.col("_admission_type_itemid_code").alias("adm"),
             F.col("_overall_payor_group_itemid_code").alias("payor"),
         )
     )
-    profiles = node_profiles(coded, ["gender", "adm", "payor"])
-    return _records_doc(seg.tree.node_table(), coded, profiles, "hadm_id")
+    profiles = node_profiles(coded, ["gender", "adm", "payor"]).filter("value is not null")
+    codes = adm.select(F.lit("adm").alias("feature"), F.col("_admission_type_itemid_code").alias("value")).unionAll(
+        payor.select(F.lit("payor"), "_overall_payor_group_itemid_code")
+    )
+    domain = codes.unionAll(spark.createDataFrame([("gender", "M"), ("gender", "F")], codes.schema))
+    out = output_dir(spark, out_dir, "record-leaf-document")
+    write_report(_records_doc(seg.tree.node_table(), coded, profiles, domain, "hadm_id"), out)
+    return read_report(spark, out)
 
 
 def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
-    """The tree as one document: names and sizes as strings, histograms as objects, which carry any value."""
+    """The tree's document lines: names and sizes as strings, histograms as objects, which carry any value."""
     from segtree.operators import documents as J
 
     quoted = F.expr("substring(to_json(array(feature)), 2, length(to_json(array(feature))) - 2)")
@@ -313,14 +322,11 @@ def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> Dat
     own = plain.join(fields, "node_id", "left").select(
         "node_id", F.expr("if(fields is null, own, concat(substring(own, 1, length(own) - 1), ',', fields, '}'))").alias("own")
     )
-    shaped = nodes.select(
-        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key")
-    ).join(own, "node_id")
-    return J.fold(shaped, ["_doc"]).select("doc")
+    return J.document_lines(nodes.select("node_id", "parent_id", _node_place().alias("place")).join(own, "node_id"))
 
 
 def _prefixed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
-    """The tree in the prefixed dialect: numbers, and ``eth``/``payor``/``adm`` objects."""
+    """The tree's document lines in the prefixed dialect: numbers, and ``eth``/``payor``/``adm`` objects."""
     from segtree.operators import documents as J
 
     hists = J.object_histogram(profiles, [])
@@ -332,10 +338,7 @@ def _prefixed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> D
     for short in ("eth", "payor", "adm"):
         parts += [F.lit(f',"{short}":'), F.coalesce(F.try_element_at("_m", F.lit(short)), F.lit("{}"))]
     parts += [size, F.lit("}")]
-    shaped = nodes.select(
-        F.lit(0).alias("_doc"), "node_id", "parent_id", "depth", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("sort_key"), F.concat(*parts).alias("own")
-    )
-    return J.fold(shaped, ["_doc"]).select("doc")
+    return J.document_lines(nodes.select("node_id", "parent_id", _node_place().alias("place"), F.concat(*parts).alias("own")))
 
 
 def segment_report_configured(
@@ -398,8 +401,9 @@ def publish_report(
     """
     spark = clean.sparkSession
     encoded, slots = encode_points(clean, spec)
+    encoded = encoded.checkpoint()
     tree = cluster_tree(encoded.select("features"), k=spec.k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
-    members = tree.members(encoded)
+    members = tree.members(encoded).drop("features").checkpoint()
     profiles = tree.profiles(members, list(spec.feature))
     if names:
         profiles = profiles.replace(names, subset=["feature"])
@@ -441,6 +445,34 @@ def cluster_report(table: DataFrame, spec: FeatureSpec, out_dir: str) -> DataFra
     return publish_report(clean, coded, out_dir, ["row"], names=names)
 
 
+def measure_report(table: DataFrame, measures: list[str], k: int = 5, max_leaf_size: int = MAX_LEAF_SIZE, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Segments of continuous measurements of any magnitude, described by ranges and means instead of raw values.
+
+    Rows with a null, infinite or undefined measure are left out.  One row per
+    node: its place in the tree, ``n_rows``, its k-means ``center`` (null at the
+    root), and ``low``, ``mean`` and ``high`` of every measure, in order.
+    """
+    values = F.array(*[F.col(f"`{m}`").cast("double") for m in measures])
+    finite = F.forall("features", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    tree = cluster_tree(table.select(values.alias("features")).filter(finite), k=k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
+    # Extents and sums per leaf first, so that only leaves are added to their ancestors.
+    each = [(F.col("features")[j], f"_{j}") for j in range(len(measures))]
+    per_leaf = tree.leaves.groupBy("leaf_id").agg(
+        *[f(x).alias(name + n) for x, n in each for f, name in ((F.min, "low"), (F.max, "high"))],
+        *[F.sum(x * F.col("w")).alias("sum" + n) for x, n in each],
+    )
+    per_node = per_leaf.withColumn("node_id", F.explode(prefixes_of("leaf_id"))).groupBy("node_id").agg(
+        F.array(*[F.min("low" + n) for _, n in each]).alias("low"),
+        F.array(*[F.sum("sum" + n) for _, n in each]).alias("sum"),
+        F.array(*[F.max("high" + n) for _, n in each]).alias("high"),
+    )
+    centers = tree.centers.select("parent_id", "cluster_id", "center")
+    return tree.node_table().join(centers, ["parent_id", "cluster_id"], "left").join(per_node, "node_id").select(
+        "node_id", "parent_id", "depth", "cluster_id", "n_rows", "center",
+        "low", F.transform("sum", lambda x: x / F.col("n_rows")).alias("mean"), "high",
+    )
+
+
 def csv_report(spark: SparkSession, csv_path: str, config_path: str, k: int, out_dir: str) -> DataFrame:
     """:func:`cluster_report` of a headered CSV file or folder, set up by a JSON config file."""
     spec = replace(read_config(spark, config_path), k=k)
@@ -500,7 +532,7 @@ def segment_report_prefixed_document(spark: SparkSession, data_dir: str, out_dir
     profiles = seg.tree.profiles(_prefixed(seg.members(), *CATEGORICAL), ["eth", "payor", "adm"])
     out = output_dir(spark, out_dir, "segment-report-prefixed")
     write_report(_prefixed_doc(seg.tree, profiles), out)
-    return spark.read.text(os.path.join(out, "results.json"), wholetext=True).select(F.rtrim("value").alias("doc"))
+    return read_report(spark, out)
 
 
 def _prefixed(members: DataFrame, ethnicity: str, payor: str, admission: str) -> DataFrame:

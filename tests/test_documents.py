@@ -381,3 +381,13 @@ def test_series_extent(spark, docs_dir, walked):
         ext[(d, nid, f)] = (x, x, n, n) if lo is None else (min(lo[0], x), max(lo[1], x), min(lo[2], n), max(lo[3], n))
     got = _collect(P.series_extent(spark, docs_dir), ["doc_id", "node_id", "feature", "x_min", "x_max", "y_min", "y_max"])
     assert got == sorted((*k, *v) for k, v in ext.items())
+
+
+def test_latest_reports_are_files_at_their_source_paths(spark, small_dir, scratch):
+    for _ in range(2):
+        latest = P.latest_report_per_source(spark, small_dir, out_dir=scratch).collect()
+    texts = {r.doc_id: r.doc for r in spark.read.parquet(os.path.join(small_dir, "tree_documents.parquet")).collect()}
+    assert latest
+    for r in latest:
+        with open(scratch + r.source, encoding="utf-8") as f:
+            assert f.read().strip() == texts[r.doc_id].strip()

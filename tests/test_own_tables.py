@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import json
 import statistics
 from fractions import Fraction
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segtree.operators import kmeans, report, saved_tree
-from segtree.plans import segments
+from segtree.plans import matrix, segments
 
 HEADER = 'key,a.b,Höhe (cm),leaf_id,comment'
 
@@ -25,8 +24,7 @@ def _write(folder, name, text):
 
 
 def _published(folder):
-    (part,) = glob.glob(f"{folder}/results.json/part-*")
-    with open(part, encoding="utf-8") as f:
+    with open(f"{folder}/results.json", encoding="utf-8") as f:
         return json.load(f)
 
 
@@ -126,3 +124,21 @@ def test_distinctive_value_has_the_greatest_lead_over_the_root(spark):
     found = {(r.node_id, r.feature): r for r in report.distinctive_values(entries, []).collect()}
     assert {key: r.value for key, r in found.items()} == {("r.0", "stay"): "4", ("r.1", "stay"): "new", ("r.1", "only here"): "a"}
     assert found["r.0", "stay"].share == float(Fraction(2, 3)) and found["r.0", "stay"].root_share == float(Fraction(3, 17))
+
+
+def test_measures_of_any_magnitude_are_described_by_ranges(spark):
+    rows = [(1.7e15 + i % 150, 1e-9 * (i % 7)) for i in range(150)] + [(1.8e15, 5e-9)] * 120 + [(None, 1.0), (float("nan"), 1.0), (1.0, float("inf"))]
+    nodes = {r.node_id: r for r in segments.measure_report(spark.createDataFrame(rows, "`a.b` double, c double"), ["a.b", "c"], k=2).collect()}
+    root, kids = nodes["r"], [n for n in nodes.values() if n.parent_id == "r"]
+    assert (root.n_rows, root.center, root.low, root.high) == (270, None, [1.7e15, 0.0], [1.8e15, 6 * 1e-9])
+    assert {n.n_rows: n.mean for n in kids}[120] == pytest.approx([1.8e15, 5e-9], rel=1e-12)
+    assert all(n.center == pytest.approx(n.mean, rel=1e-9) for n in kids)
+
+
+def test_groups_within_groups_are_found_whole(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(0, 1, 6) + 1e5 * np.eye(6)[i % 3] + 1e3 * np.eye(6)[3 + i // 3 % 3]).tolist()) for i in range(180)]
+    found = matrix.nested_clusters(spark.createDataFrame(rows, "id long, features array<double>"), k=3, levels=2, max_leaf_size=5).collect()
+    groups = {(r.id % 3, r.id // 3 % 3): tuple(r.path) for r in found}
+    assert len(found) == 180 and len(set(groups.values())) == 9 and len({p[0] for p in groups.values()}) == 3
+    assert all(groups[r.id % 3, r.id // 3 % 3] == tuple(r.path) for r in found)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from segtree.functions.text import utc_date
 from segtree.operators import documents, encoding, kmeans, report
-from segtree.sources.sinks import publish_per_key
+from segtree.sources.sinks import publish_files, write_report
 
 
 def test_start_centres_look_past_repeated_points(spark):
@@ -45,8 +48,28 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     assert day == dt.date(2020, 1, 1)
 
 
-def test_publishing_again_keeps_other_keys(spark, scratch):
-    for rows in ([("a", "1"), ("b", "2")], [("b", "3")]):
-        publish_per_key(spark.createDataFrame(rows, "source string, doc string"), "source", "doc", f"{scratch}/out")
-    found = {(r._key, r.value) for r in spark.read.text(f"{scratch}/out").collect()}
-    assert found == {("a", "1"), ("b", "3")}
+def test_each_text_is_one_file_at_its_path(spark, scratch):
+    def published():
+        return {os.path.relpath(os.path.join(d, f), scratch): open(os.path.join(d, f)).read().strip() for d, _, fs in os.walk(scratch) for f in fs if f[0] != "."}
+
+    schema = "source string, doc string"
+    publish_files(spark.createDataFrame([("/a b/=%/x.json", "1"), ("b/x.json", "2")], schema), "source", "doc", scratch)
+    assert published() == {"a b/=%/x.json": "1", "b/x.json": "2"}
+    publish_files(spark.createDataFrame([("b/x.json", "3"), ("c.json", "4")], schema), "source", "doc", scratch)
+    assert published() == {"a b/=%/x.json": "1", "b/x.json": "3", "c.json": "4"}
+    failing = spark.createDataFrame([("b/x.json", "5")], schema).withColumn("doc", F.expr("raise_error('no text')").cast("string"))
+    with pytest.raises(Exception, match="no text"):
+        publish_files(failing, "source", "doc", scratch)
+    with pytest.raises(ValueError):
+        publish_files(spark.createDataFrame([("a/../../x", "5")], schema), "source", "doc", scratch)
+    assert published() == {"a b/=%/x.json": "1", "b/x.json": "3", "c.json": "4"} and not [d for d in os.listdir(scratch) if "staged" in d]
+
+
+def test_document_lines_nest_in_any_order(spark, scratch):
+    rows = [("r", None, []), ("r.0", "r", [0]), ("r.2", "r", [2]), ("r.10", "r", [10]), ("r.2.1", "r.2", [2, 1]), ("r.2.3", "r.2", [2, 3])]
+    nodes = spark.createDataFrame([(*row, json.dumps({"id": row[0]})) for row in rows], "node_id string, parent_id string, place array<long>, own string")
+    for _ in range(2):
+        write_report(documents.document_lines(nodes.repartition(4)), scratch)
+    with open(f"{scratch}/results.json") as f:
+        assert json.load(f) == {
+            "id": "r", "children": [{"id": "r.0"}, {"id": "r.2", "children": [{"id": "r.2.1"}, {"id": "r.2.3"}]}, {"id": "r.10"}]}
