@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from segtree.operators import documents as J
 from segtree.operators import report as R
 from segtree.plans import output_dir, table
+from segtree.session import checkpoint_root
 from segtree.plans.admissions import spec_of
 from segtree.sources import documents as D
 
@@ -25,6 +26,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nodes(spark: SparkSession, data_dir: str, dialects: list[str] | None = None) -> DataFrame:
+    checkpoint_root(spark)
     valid = _valid(spark, data_dir)
     if dialects:
         valid = valid.filter(F.col("dialect").isin(*dialects))
@@ -217,9 +219,7 @@ def root_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = rank_within(valid.select("source", "doc_id", "saved_at"), ["source"], ["saved_at", "doc_id"], out="version").select(
         "source", "doc_id", F.col("version").cast("int")
     )
-    roots = D.with_node_facts(
-        valid.select(*D.DOC_COLUMNS, F.lit("r").alias("node_id"), F.lit(None).cast("string").alias("parent_id"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("cid"), "v")
-    )
+    roots = D.flatten(valid).filter("parent_id is null")
     shares = R.value_shares(D.histogram_entries(roots).select("doc_id", "node_id", "feature", "value", "n"), KEY)
     cur = shares.join(versions, "doc_id")
     prev_docs = versions.select("source", F.col("doc_id").alias("_prev_doc"), (F.col("version") + 1).alias("version"))

@@ -2,9 +2,8 @@
 
 A report is one JSON document per row, nested through ``children`` to any
 depth, in one of three dialects (``packed``, ``prefixed``, ``records``).
-Documents are parsed into variants; the tree is then walked one depth at a
-time, each level a distributed explode of the previous level's children,
-so neither depth nor size is capped.
+Spark's parser says which documents are valid; each of these is then walked once,
+in the task that holds it, and gives one row per node.
 
 Node ids are dotted paths: ``r`` for the root, then the parent's id, a dot
 and the child's ``clusterId`` as written.  Children without a ``clusterId``
@@ -15,10 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from segtree.session import checkpoint_root
+from segtree.functions import report_walk
 
 # Keys of a tree node that are structure, not histograms.
 STRUCTURE_KEYS = ["name", "clusterId", "size", "children"]
@@ -40,77 +41,25 @@ def validate(docs: DataFrame) -> DocumentSet:
     return DocumentSet(valid, quarantine)
 
 
-def children_of(v: Column) -> Column:
-    return F.coalesce(F.try_variant_get(v, "$.children", "array<variant>"), F.array().cast("array<variant>"))
-
-
-def cluster_id_text(v: Column) -> Column:
-    return F.try_variant_get(v, "$.clusterId", "string")
-
-
 def flatten(valid: DataFrame) -> DataFrame:
-    """One row per cluster node: ``doc columns, node_id, parent_id, depth, cid, v``.
+    """One row per cluster node: ``doc columns, node_id, parent_id, depth, cid, v`` and what lies below it.
 
     ``cid`` is the ``clusterId`` as written (null at the root) and ``v`` the
-    node's own variant, subtree included.  Each depth is checkpointed, so a
-    level is computed once and the plan stays flat.
+    node's own fields.  ``n_children`` counts its cluster children, ``n_records``
+    and ``record_size`` its per-record ones.
     """
-    checkpoint_root(valid.sparkSession)
-    level = valid.select(
-        *DOC_COLUMNS,
-        F.lit("r").alias("node_id"),
-        F.lit(None).cast("string").alias("parent_id"),
-        F.lit(0).alias("depth"),
-        F.lit(None).cast("string").alias("cid"),
-        "v",
-    ).checkpoint(eager=True)
-    levels = [level]
-    while True:
-        kids = (
-            level.select(*DOC_COLUMNS, F.col("node_id").alias("parent_id"), "depth", F.explode(children_of(F.col("v"))).alias("c"))
-            .withColumn("cid", cluster_id_text(F.col("c")))
-            .filter(F.col("cid").isNotNull())
-            .select(
-                *DOC_COLUMNS,
-                F.concat(F.col("parent_id"), F.lit("."), F.col("cid")).alias("node_id"),
-                "parent_id",
-                (F.col("depth") + 1).alias("depth"),
-                "cid",
-                F.col("c").alias("v"),
-            )
-            .checkpoint(eager=True)
-        )
-        if kids.limit(1).count() == 0:
-            break
-        levels.append(kids)
-        level = kids
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
-def _is_cluster(c: Column) -> Column:
-    return cluster_id_text(c).isNotNull()
+    cloudpickle.register_pickle_by_value(report_walk)
+    schema = StructType([*valid.select(*DOC_COLUMNS).schema, *StructType.fromDDL(report_walk.NODE_FIELDS)])
+    nodes = valid.select(*DOC_COLUMNS, "doc").mapInArrow(report_walk.report_nodes(DOC_COLUMNS), schema)
+    return nodes.withColumn("v", F.parse_json("own")).drop("own")
 
 
 def with_node_facts(nodes: DataFrame) -> DataFrame:
-    """Add ``n_rows``, ``cluster_id``, ``n_children``, ``n_records``,
-    ``record_size``, ``is_leaf``, ``size`` and ``name_text``."""
-    kids = children_of(F.col("v"))
-    records = F.filter(kids, lambda c: ~_is_cluster(c))
+    """Add ``n_rows``, ``name_text``, ``cluster_id``, ``is_leaf`` and ``size``."""
     return (
         nodes.withColumn("n_rows", F.try_variant_get("v", "$.name", "bigint"))
         .withColumn("name_text", F.try_variant_get("v", "$.name", "string"))
         .withColumn("cluster_id", F.try_variant_get("v", "$.clusterId", "int"))
-        .withColumn("n_children", F.size(F.filter(kids, _is_cluster)).cast("int"))
-        .withColumn("n_records", F.size(records).cast("int"))
-        .withColumn(
-            "record_size",
-            F.aggregate(
-                records, F.lit(0).cast("long"), lambda acc, c: acc + F.coalesce(F.try_variant_get(c, "$.size", "bigint"), F.lit(0))
-            ),
-        )
         .withColumn("is_leaf", F.col("n_children") == 0)
         .withColumn(
             "size",
