@@ -26,12 +26,14 @@ BUCKETS = 1 << 16
 CHAIN = 64
 SWITCH_WORDS = 24  # in training, the language may change after so many words
 UNKNOWN = "und"
+COMMON = 1e-5  # a three-byte sequence is familiar if it makes up so much of the training texts
 
 
 class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # BUCKETS x languages
     transitions: np.ndarray
+    familiar: np.ndarray  # which buckets hold familiar three-byte sequences
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int
         done += batch.num_rows
     weights, transitions = np.zeros((BUCKETS, len(languages)), np.float32), np.zeros((len(languages),) * 2, np.float32)
     if not parts:
-        return Model([], weights[:, :0], transitions[:0, :0])
+        return Model([], weights[:, :0], transitions[:0, :0], np.zeros(BUCKETS, bool))
     own = np.concatenate([p[0] for p in parts])
     grams = np.concatenate([p[1] for p in parts])
     first = np.concatenate([p[2] + at for p, at in zip(parts, np.cumsum([0, *(len(p[1]) for p in parts)]))])
@@ -137,46 +139,51 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int
         for p, g, v in zip((weights, transitions), (by_bucket - 0.1 * weights, change), seen):
             v += g * g
             p += (0.5 * g / np.sqrt(v)).astype(np.float32)
-    return Model(languages, weights, transitions)
+    return Model(languages, weights, transitions, np.bincount(grams, minlength=BUCKETS) >= max(1.0, COMMON * len(grams)))
 
 
-def word_languages(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray]:
-    """The words of the texts, in lower case, and each word's probability of every language."""
+def word_languages(texts: pa.Array, model: Model) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of the texts, in lower case, each word's probability of every language, and which share of it is familiar."""
     words = find_words(pc.utf8_lower(texts))
     if not len(words.start) or not model.languages:
-        return words, np.zeros((len(words.start), len(model.languages)), np.float32)
-    chains, valid, place = _chains(_emissions(model.weights, *_features(words)), words.first)
+        return words, np.zeros((len(words.start), len(model.languages)), np.float32), np.zeros(len(words.start))
+    own, grams, first = _features(words)
+    chains, valid, place = _chains(_emissions(model.weights, own, grams, first), words.first)
     found, _ = _marginals(chains, valid, model.transitions)
-    return words, found.reshape(-1, len(model.languages))[place]
+    familiar = np.add.reduceat(model.familiar[grams], first, dtype=np.float64) / np.diff(np.append(first, len(grams)))
+    return words, found.reshape(-1, len(model.languages))[place], familiar
 
 
 def tagger(model: Model) -> Callable[[str], Column]:
-    """A column function: the language of a text and its scores, as (lang_pred, score, word_score).
+    """A column function: the language of a text, its score, and how familiar the text is.
 
     The score is the mean probability of the predicted language over all words.
-    `word_score` is the mean probability of each word's own best language, so it
-    is also high for a text that mixes languages. A text without a letter, empty
-    or null, has the language `und` and scores of 0, as has every text if the
-    model has seen no language.
+    `familiar` is the share of three-byte sequences, in words without digits, that
+    are usual in the training texts: high for any mix of the known languages, low for
+    other languages and noise. A text without a letter, empty or null, has the
+    language `und` and 0 for both, as has every text if the model has seen no
+    language.
     """
 
-    @F.arrow_udf("lang_pred string, score double, word_score double")
+    @F.arrow_udf("lang_pred string, score double, familiar double")
     def language(texts: pa.Array) -> pa.Array:
-        langs, scores, word_scores = [], [], []
+        langs, scores, familiar = [], [], []
         for batch in blocks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            words, found = word_languages(batch["text"], model)
+            words, found, known = word_languages(batch["text"], model)
+            digits = np.append(0, np.cumsum((words.data >= ord("0")) & (words.data <= ord("9"))))
+            size = np.where(digits[words.end] > digits[words.start], 0, np.maximum(words.end - words.start - 2, 1))
             for text, a, b in zip(batch["text"].to_pylist(), words.first.tolist(), words.first[1:].tolist()):
                 if model.languages and any(map(str.isalpha, text)):
                     mean = found[a:b].mean(axis=0, dtype=np.float64)
                     langs.append(model.languages[int(mean.argmax())])
                     scores.append(min(1.0, float(mean.max())))
-                    word_scores.append(min(1.0, float(found[a:b].max(axis=1).mean(dtype=np.float64))))
+                    familiar.append(float(known[a:b] @ size[a:b]) / max(1, int(size[a:b].sum())))
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
-                    word_scores.append(0.0)
-        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(word_scores, pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "word_score"])
+                    familiar.append(0.0)
+        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
 
     return language
 

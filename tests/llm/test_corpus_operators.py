@@ -179,7 +179,7 @@ def test_quality_and_language_of_unseen_documents(spark):
     assert {(r.lang_pred, r.score) for r in language.predict(odd, tongue).collect()} == {("und", 0.0)}
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
     mixed = pa.array([" ".join(word["en"] * 6 + word["de"] * 6)], pa.large_string())
-    _, found = language.word_languages(mixed, tongue)
+    _, found, _ = language.word_languages(mixed, tongue)
     assert [tongue.languages[i] for i in found.argmax(axis=1)[[3, -3]]] == ["en", "de"]
     nothing = quality.fit(docs.where("false"), known.selectExpr("doc_id", "n as label"))
     assert {r.score for r in quality.score(odd, nothing).collect()} == {0.5}

@@ -85,3 +85,14 @@ def test_the_pipeline_on_empty_tables(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_in_unknown_languages_are_dropped(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id % 3 > 0 and doc_id < 300")
+    rng = random.Random(8)
+    # Made-up texts: a mix of both known languages, and three that are like neither.
+    mixed = " ".join(_text(rng, lang, 9) for lang in ("en", "de", "en", "de"))
+    odd = ["昨天晚上我们去电影院看新电影", "Wczoraj wieczorem poszliśmy do kina zobaczyć nowy film", "xq7z kkvw zzqj 0x9f pqxw vvbn"]
+    more = spark.createDataFrame([(500 + i, t, None, "made up", len(t)) for i, t in enumerate([mixed, *odd])], DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.unionAll(more), tables).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.select("doc_id").collect()} | {500}
