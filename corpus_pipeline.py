@@ -21,7 +21,7 @@ from segtree.llm.tokens import tokenizer_path
 from segtree.plans import table
 from segtree.session import work_dir
 
-SURE_LANGUAGE = 0.5
+FAMILIAR_TEXT = 0.7
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +31,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words are in known languages, be it one or several; all documents if no language is known."""
+    """Documents that read like the known languages, be it one or several; all documents if no language is known."""
     labels = docs.select("doc_id", F.col("lang").alias("label")).where(~held_out())
     model = language.fit(docs, labels)
-    return docs.where(language.tagger(model)("text")["word_score"] >= SURE_LANGUAGE) if model.languages else docs
+    return docs.where(language.tagger(model)("text")["familiar"] >= FAMILIAR_TEXT) if model.languages else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
