@@ -35,7 +35,7 @@ BOILERPLATE = (
     "cookie policy", "enable javascript", "follow us on", "forgot your password", "javascript is disabled",
     "leave a comment", "log in to", "lorem ipsum", "powered by", "privacy policy", "read more", "share this",
     "sign up for", "skip to content", "subscribe to", "terms of service", "terms of use", "use of cookies",
-)
+)
 
 _SYMBOL_RUN = re.compile(f"[{re.escape(SYMBOLS)}]+")
 _MARK_RUN = re.compile(r"[!?]{2,}(?=\s|$)")
