@@ -472,7 +472,7 @@ def measure_report(table: DataFrame, measures: list[str], k: int = 5, max_leaf_s
     return tree.node_table().join(centers, ["parent_id", "cluster_id"], "left").join(per_node, "node_id").select(
         "node_id", "parent_id", "depth", "cluster_id", "n_rows", "center",
         "low", F.transform("sum", lambda x: x / F.col("n_rows")).alias("mean"), "high",
-    )
+    )
 
 
 def csv_report(spark: SparkSession, csv_path: str, config_path: str, k: int, out_dir: str) -> DataFrame:
