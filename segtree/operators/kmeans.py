@@ -138,6 +138,12 @@ def _center_expr(dim: int, bins: range) -> Column:
     return F.array(*map(mean, range(dim))).alias("center")
 
 
+def exact_means(points: DataFrame, keys: list[str], dim: int, bins: range, weight: str | None = None) -> DataFrame:
+    """The number and the mean of the points with equal keys: ``keys, n, center``."""
+    center = _center_expr(dim, bins).cast("array<double>").alias("center")
+    return points.groupBy(*keys).agg(*_sums(dim, bins, weight)).select(*keys, "n", center)
+
+
 def pack_with_sizes(centers: DataFrame, keys: list[str]) -> DataFrame:
     """Packed centres with a size per centre: ``keys, centers`` of struct<cluster_id, center, n>."""
     n = F.col("n") if "n" in centers.columns else F.lit(0).cast("long")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions.text import csv_fields, finite_double
-from segtree.operators import kmeans, saved_tree
+from segtree.operators import category_tree, kmeans, saved_tree
 from segtree.operators.encoding import (
     MAX_ONE_HOT_WIDTH,
     assemble,
@@ -475,6 +475,35 @@ def measure_report(table: DataFrame, measures: list[str], k: int = 5, max_leaf_s
     )
 
 
+def category_report(
+    table: DataFrame, numeric: list[str], categorical: list[str], k: int, out_dir: str, max_leaf_size: int = MAX_LEAF_SIZE, max_depth: int = MAX_DEPTH
+) -> DataFrame:
+    """The segmentation report of a table whose categoricals may have any number of values, such as customer codes.
+
+    Rows with a null or empty categorical or a numeric that is not finite are left
+    out.  One row per node, categorical and value there.  The tables ``leaves``
+    (each distinct row's numbers, values and segment), ``nodes`` and ``profiles``
+    are written under ``out_dir``.
+    """
+    values = F.array(*[F.col(f"`{c}`").cast("string") for c in categorical]).cast("array<string>")
+    numbers = F.array(*[F.col(f"`{c}`").cast("double") for c in numeric]).cast("array<double>")
+    rows = table.select(numbers.alias("features"), values.alias("values")).filter(
+        "forall(values, v -> v is not null and v != '') and forall(features, x -> x is not null and abs(x) < double('infinity'))"
+    )
+    leaves = category_tree.category_tree(rows, k, max_leaf_size, max_depth, seed=SEED)
+    write_tables({"leaves": leaves, "nodes": category_tree.tree_nodes(leaves), "profiles": category_tree.value_profiles(leaves, categorical)}, out_dir)
+    nodes, profiles = (table.sparkSession.read.parquet(os.path.join(out_dir, name)) for name in ("nodes", "profiles"))
+    return nodes.join(profiles, "node_id").select(
+        "node_id", "parent_id", "depth", "cluster_id", "n_rows", "is_leaf", "feature", "value", "n"
+    )
+
+
+def segment_report_many_categories(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Segments of orders by price, customer, status and priority, every customer being a category of its own."""
+    categorical = ["o_custkey", "o_orderstatus", "o_orderpriority"]
+    return category_report(table(spark, data_dir, "orders"), ["o_totalprice"], categorical, k, output_dir(spark, out_dir, "segment-report-many"))
+
+
 def csv_report(spark: SparkSession, csv_path: str, config_path: str, k: int, out_dir: str) -> DataFrame:
     """:func:`cluster_report` of a headered CSV file or folder, set up by a JSON config file."""
     spec = replace(read_config(spark, config_path), k=k)
