@@ -205,3 +205,62 @@ def distinctive_values(entries: DataFrame, keys: list[str]) -> DataFrame:
     return compared.groupBy(*keys, "node_id", "feature").agg(first).select(
         *keys, "node_id", "feature", "v.value", "v.n", F.expr("v.n / v.total").alias("share"), F.expr("v.root_n / v.root_total").alias("root_share")
     )
+
+
+def split_influence(nodes: DataFrame, entries: DataFrame, keys: list[str], numeric: list[str]) -> DataFrame:
+    """How much each feature spreads a node's rows, and how much of that is left within its children.
+
+    Spread is the sum of squared distances to the mean: of the values as numbers
+    for the ``numeric`` features, else of one slot per value.  Entries without a
+    positive count, or a finite number where one is due, are left out.  One row per
+    node with children and feature: ``spread`` and ``spread_within``.
+    """
+    group = [*keys, "node_id", "feature"]
+    is_number = F.col("feature").isin(*numeric)
+    counts = entries.filter("n > 0").groupBy(*group, "value").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("x", F.when(is_number, finite_double("value"))).filter(~is_number | F.col("x").isNotNull())
+    whole = Window.partitionBy(*group)
+    total = F.sum("n").over(whole)
+    placed = counts.withColumns({"total": total, "mean": F.sum(F.col("x") * F.col("n")).over(whole) / total})
+    off = F.col("x") - F.col("mean")
+    each = F.when(is_number, off * off).otherwise((F.col("total") - F.col("n")) / F.col("total"))
+    spreads = placed.groupBy(*group).agg(F.sum(F.col("n") * each).alias("spread"))
+    places = nodes.select(*keys, "node_id", "parent_id", "n_children")
+    below = spreads.join(places, [*keys, "node_id"]).groupBy(*keys, F.col("parent_id").alias("node_id"), "feature").agg(F.sum("spread").alias("spread_within"))
+    split = spreads.join(places.filter("n_children > 0").select(*keys, "node_id"), [*keys, "node_id"])
+    return split.join(below, group, "left").fillna({"spread_within": 0.0}).select(*group, "spread", "spread_within")
+
+
+def align_nodes(nodes: DataFrame, entries: DataFrame, references: DataFrame, keys: list[str], kind: str) -> DataFrame:
+    """The most similar node of a reference tree for every non-root node.
+
+    ``references`` holds the keys of one tree per ``kind``.  The distance of two
+    nodes is the sum of the absolute differences of their values' shares, over all
+    features, rounded to nine decimals; ties go to the lowest node id.  Adds ``ref_``
+    keys, ``ref_node_id`` and ``distance``.
+
+    Only pairs with a value in common are compared.  Without one, the distance is
+    the number of features at both nodes, so the reference node with the fewest
+    features is the nearest of those.
+    """
+    node = [kind, *keys, "node_id"]
+    counts = entries.filter("n > 0").groupBy(*node, "feature", "value").agg(F.sum("n").alias("n"))
+    shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*node, "feature")))
+    features = counts.groupBy(*node).agg(F.count_distinct("feature").alias("features"))
+    below = nodes.filter("parent_id is not null").select(*node).join(features, node, "left").fillna({"features": 0})
+    renamed = {c: f"ref_{c}" for c in [*keys, "node_id", "features", "share"]}
+    shares = shares.join(below, node).checkpoint()
+    theirs = shares.join(references, keys, "left_semi").select(kind, "feature", "value", *[F.col(c).alias(r) for c, r in renamed.items()])
+    ref = [f"ref_{c}" for c in [*keys, "node_id"]]
+    common = (
+        shares.join(theirs, [kind, "feature", "value"])
+        .groupBy(*node, "features", *ref, "ref_features")
+        .agg(F.sum(F.least("share", "ref_share")).alias("common"))
+    )
+    fewest = below.join(references, keys, "left_semi").groupBy(kind).agg(F.min(F.struct(F.col("features").alias("ref_features"), "node_id", *keys)).alias("f"))
+    apart = below.join(fewest, kind, "left").select(
+        *node, "features", *[F.col(f"f.{c}").alias(f"ref_{c}") for c in [*keys, "node_id"]], "f.ref_features", F.lit(0.0).alias("common")
+    )
+    distance = F.abs(F.round(F.col("features") + F.col("ref_features") - 2 * F.col("common"), 9)).alias("distance")
+    nearest = common.unionByName(apart).groupBy(*node).agg(F.min(F.struct(distance, "ref_node_id", *ref[:-1])).alias("near"))
+    return nearest.select(*keys, "node_id", *[f"near.{c}" for c in ref], "near.distance")

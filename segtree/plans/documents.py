@@ -325,3 +325,16 @@ def segment_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_distinctive_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sets each segment of a report apart: per feature, its most over-represented value."""
     return R.distinctive_values(D.histogram_entries(_nodes(spark, data_dir)), KEY)
+
+
+def split_feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features each split of a packed report rests on: their spread before and after it."""
+    nodes = _nodes(spark, data_dir, ["packed"])
+    return R.split_influence(nodes, D.histogram_entries(nodes), KEY, NUMERIC_FEATURES)
+
+
+def report_segment_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment of the newest report of the same dialect that each saved segment resembles most."""
+    nodes = _nodes(spark, data_dir)
+    newest = nodes.filter("parent_id is null").groupBy("dialect").agg(F.max_by("doc_id", F.struct("saved_at", "doc_id")).alias("doc_id"))
+    return R.align_nodes(nodes, D.histogram_entries(nodes), newest.select("doc_id"), KEY, "dialect")

@@ -25,11 +25,13 @@ from segtree.operators.encoding import (
     checked_frequency_index,
     dictionary_widths,
 )
+from segtree.operators.ranking import rank_within
 from segtree.operators.saved_tree import SavedTree
 from segtree.operators.tree import SegmentTree, cluster_tree, prefixes_of
 from segtree.plans import output_dir, table
 from segtree.plans.admissions import CATEGORICAL, clean_points, encode_points, spec_of
 from segtree.session import checkpoint_root
+from segtree.sources.admissions import latest_per_admission
 from segtree.sources.lines import scan_csv
 from segtree.sources.sinks import read_report, write_report, write_tables
 from segtree.spec import FeatureSpec, read_config
@@ -557,6 +559,29 @@ def cluster_count_choice(spark: SparkSession, data_dir: str, most: int = 10, max
     return found.join(kmeans.unpack(packed, ["k"]).drop("n"), ["k", "cluster_id"]).select("k", "cluster_id", "center", "n", "cost")
 
 
+def segment_transitions(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 10) -> DataFrame:
+    """How patients who are admitted again move between segments, and after how many days on average.
+
+    One row per pair of segments that follow each other; ``to_segment`` is null for
+    each patient's last admission.  Patients may have any number of admissions.
+    """
+    spec = spec_of(spark, data_dir, 1).validate()
+    latest = latest_per_admission(table(spark, data_dir, "admissions").drop("note"), with_load_count=False)
+    encoded, _ = encode_points(clean_points(latest, spec, ["hadm_id", "subject_id", "admit_time"]), spec)
+    encoded = encoded.select("hadm_id", "subject_id", "admit_time", "features").checkpoint()
+    centers = kmeans.kmeans_fit(encoded, k, max_iter, SEED, collapse=True).select(F.lit(0).alias("all"), "cluster_id", "center").checkpoint()
+    near = kmeans.assign(encoded.withColumn("all", F.lit(0)), kmeans.pack_centers(centers, ["all"]), ["all"])
+    time = F.unix_micros("admit_time").alias("time")
+    visits = rank_within(near.select("subject_id", "hadm_id", time, F.col("cluster_id").alias("segment")), ["subject_id"], ["time", "hadm_id"], "visit")
+    following = visits.select("subject_id", (F.col("visit") - 1).alias("visit"), F.col("segment").alias("to_segment"), F.col("time").alias("next_time"))
+    moves = visits.join(following, ["subject_id", "visit"], "left").groupBy(F.col("segment").alias("from_segment"), "to_segment").agg(
+        F.count("*").alias("n"), F.sum((F.col("next_time") - F.col("time")).cast("decimal(20,0)")).cast("double").alias("gap")
+    )
+    start = centers.select(F.col("cluster_id").alias("from_segment"), F.col("center").alias("from_center"))
+    mean_days = F.col("gap") / F.col("n") / F.lit(86_400_000_000.0)
+    return moves.join(F.broadcast(start), "from_segment").select("from_segment", "to_segment", "n", mean_days.alias("mean_gap_days"), "from_center")
+
+
 def segment_report_prefixed_document(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The admissions tree as one document in the prefixed dialect, published as ``results.json``."""
     seg = admission_segments(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -391,3 +391,74 @@ def test_latest_reports_are_files_at_their_source_paths(spark, small_dir, scratc
     for r in latest:
         with open(scratch + r.source, encoding="utf-8") as f:
             assert f.read().strip() == texts[r.doc_id].strip()
+
+
+def _number(text):
+    try:
+        x = float(text)
+    except ValueError:
+        return None
+    return x if math.isfinite(x) else None
+
+
+def _kept_counts(entries):
+    counts = defaultdict(lambda: defaultdict(Counter))
+    for d, nid, f, v, n in entries:
+        if n > 0:
+            counts[d, nid][f][v] += n
+    return counts
+
+
+def test_split_feature_influence(spark, docs_dir, walked):
+    _, nodes, entries = walked
+    counts = _kept_counts(entries)
+
+    def spread(node, feature):
+        values = counts[node][feature]
+        if feature not in P.NUMERIC_FEATURES:
+            total = sum(values.values())
+            return sum(n * ((1 - n / total) ** 2 + sum((m / total) ** 2 for w, m in values.items() if w != v)) for v, n in values.items())
+        numbers = [(_number(v), n) for v, n in values.items() if _number(v) is not None]
+        if not numbers:
+            return None
+        mean = sum(x * n for x, n in numbers) / sum(n for _, n in numbers)
+        return sum(n * (x - mean) ** 2 for x, n in numbers)
+
+    want = {}
+    for node in nodes:
+        d = node["doc"]["doc_id"]
+        if node["doc"]["dialect"] == "packed" and node["kids"]:
+            for f in list(counts[d, node["node_id"]]):
+                if spread((d, node["node_id"]), f) is not None:
+                    within = sum(spread((d, f"{node['node_id']}.{c['clusterId']}"), f) or 0.0 for c in node["kids"])
+                    want[d, node["node_id"], f] = (spread((d, node["node_id"]), f), within)
+    got = {(r.doc_id, r.node_id, r.feature): (r.spread, r.spread_within) for r in P.split_feature_influence(spark, docs_dir).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[key] == pytest.approx(want[key], rel=1e-9, abs=1e-7) for key in want)
+
+
+def test_report_segment_alignment(spark, docs_dir, walked):
+    _, nodes, entries = walked
+    counts = _kept_counts(entries)
+    shares = {}
+    for node in nodes:
+        key = node["doc"]["doc_id"], node["node_id"]
+        shares[key] = {(f, v): n / sum(values.values()) for f, values in counts[key].items() for v, n in values.items()}
+    newest = {}
+    for node in nodes:
+        doc = node["doc"]
+        newest[doc["dialect"]] = max(newest.get(doc["dialect"], (doc["saved_at"], 0)), (doc["saved_at"], doc["doc_id"]))
+    below = [(n["doc"]["dialect"], n["doc"]["doc_id"], n["node_id"]) for n in nodes if n["parent_id"]]
+    got = {(r.doc_id, r.node_id): (r.distance, r.ref_node_id, r.ref_doc_id) for r in P.report_segment_alignment(spark, docs_dir).collect()}
+    assert got.keys() == {(d, nid) for _, d, nid in below}
+    references = {dialect: [nid for k, d, nid in below if k == dialect and d == doc] for dialect, (_, doc) in newest.items()}
+    for dialect, d, nid in below[:: max(1, len(below) // 1500)]:
+        mine, ref = shares[d, nid], newest[dialect][1]
+        distances = {}
+        for other in references[dialect]:
+            theirs = shares[ref, other]
+            distances[other] = sum(abs(mine.get(v, 0) - theirs.get(v, 0)) for v in mine.keys() | theirs.keys())
+        distance, found, doc = got[d, nid]
+        assert doc == ref and distance == pytest.approx(min(distances.values()), abs=2e-9)
+        assert distances[found] == pytest.approx(distance, abs=2e-9)
+        assert d != ref or distance == 0

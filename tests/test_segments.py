@@ -203,3 +203,22 @@ def test_tree_job_follows_changed_input_in_one_folder(spark, small_dir, scratch)
     first = S.segment_tree_admissions(spark, half, out_dir=out).where("parent_id is null").first().n_rows
     second = S.segment_tree_admissions(spark, small_dir, out_dir=out).where("parent_id is null").first().n_rows
     assert first < second == spark.read.parquet(os.path.join(out, "members")).count()
+
+
+def test_transitions_follow_each_patients_admissions(spark, small_dir):
+    from segtree.plans.admissions import clean_points, spec_of
+
+    rows = S.segment_transitions(spark, small_dir).collect()
+    loads = spark.read.parquet(f"{small_dir}/admissions.parquet").orderBy("loaded_at").collect()
+    latest = spark.createDataFrame(list({r.hadm_id: r for r in loads}.values()), spark.read.parquet(f"{small_dir}/admissions.parquet").schema)
+    visits = clean_points(latest, spec_of(spark, small_dir, 1), ["hadm_id", "subject_id", "admit_time"]).collect()
+    last = {}
+    gaps = 0.0
+    for v in sorted(visits, key=lambda v: (v.subject_id, v.admit_time, v.hadm_id)):
+        if v.subject_id in last:
+            gaps += (v.admit_time - last[v.subject_id]).total_seconds() / 86400
+        last[v.subject_id] = v.admit_time
+    assert sum(r.n for r in rows) == len(visits)
+    assert sum(r.n for r in rows if r.to_segment is None) == len(last)
+    assert all((r.mean_gap_days is None) == (r.to_segment is None) for r in rows)
+    assert abs(sum(r.n * r.mean_gap_days for r in rows if r.to_segment is not None) - gaps) < 1e-3
