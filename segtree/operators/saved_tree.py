@@ -31,14 +31,14 @@ class SavedTree:
     nodes: DataFrame
 
     def label(self, points: DataFrame) -> DataFrame:
-        """Add ``features`` and ``leaf_id`` to rows holding the categoricals and ``<numeric>__value`` columns.
+        """Add ``features`` and ``leaf_id`` to rows holding the categoricals and ``<numeric>__value`` columns."""
+        return descend(self.encode(points), self.centers)
 
-        A category that the fit never saw has zeros in all its slots.
-        """
+    def encode(self, points: DataFrame) -> DataFrame:
+        """Add ``features``.  A category that the fit never saw has zeros in all its slots."""
         widths = encoding.dictionary_widths(self.slots)
         numeric = [f"{c}__value" for c in self.spec.numeric]
-        encoded = encoding.assemble(points, numeric, self.spec.categorical_in_order, self.slots, widths)
-        return descend(encoded, self.centers)
+        return encoding.assemble(points, numeric, self.spec.categorical_in_order, self.slots, widths)
 
 
 def tables_of(spec: FeatureSpec, slots: DataFrame | None, spark: SparkSession) -> dict[str, DataFrame]:

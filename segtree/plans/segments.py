@@ -297,14 +297,13 @@ def record_leaf_document(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_report(spark, out)
 
 
-def _packed_doc(tree: SegmentTree, profiles: DataFrame, seed: int = SEED) -> DataFrame:
+def packed_doc(nodes: DataFrame, profiles: DataFrame, seed: int = SEED) -> DataFrame:
     """The tree's document lines: names and sizes as strings, histograms as objects, which carry any value."""
     from segtree.operators import documents as J
 
     quoted = F.expr("substring(to_json(array(feature)), 2, length(to_json(array(feature))) - 2)")
     hists = J.object_histogram(profiles, []).withColumn("field", F.concat(quoted, F.lit(":"), "hist"))
     fields = hists.groupBy("node_id").agg(F.array_join(F.array_sort(F.collect_list("field")), ",").alias("fields"))
-    nodes = tree.node_table()
     base = nodes.select(
         "node_id",
         F.explode(
@@ -362,15 +361,25 @@ def segment_report_configured(
     folder when not given) and the packed tree is published there as
     ``results.json``.
     """
+    spec = spec_of(spark, data_dir, spec_id)
+    clean, quarantine = landed_rows(table(spark, data_dir, "admission_lines"), spec)
+    out = output_dir(spark, out_dir, "segment-report")
+    write_tables({"quarantine": quarantine}, out)
+    return publish_report(clean, spec, out, ["file_name", "line_no"], max_leaf_size, max_depth)
+
+
+def landed_rows(landed: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
+    """Clean rows of landed CSV lines, ready for :func:`publish_report`, and the lines kept out.
+
+    The spec is checked against the files' headers first.
+    """
     from segtree.sources import lines as L
 
-    spec = spec_of(spark, data_dir, spec_id)
-    raw = L.clean_lines(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
-    headers = L.file_headers(table(spark, data_dir, "admission_lines").select(*L.LINE_COLUMNS))
+    landed = landed.select(*L.LINE_COLUMNS)
+    headers = L.file_headers(landed)
     known = {r[0] for r in headers.select(F.explode(csv_fields("header"))).distinct().collect()}
     spec.validate(known)
-    features = list(spec.feature)
-    parsed = L.parse_by_header(raw, features, headers=headers)
+    parsed = L.parse_by_header(L.clean_lines(landed), list(spec.feature), headers=headers)
     numeric, cats = spec.numeric, spec.categorical_in_order
     bad = F.lit(False)
     for c in numeric:
@@ -382,9 +391,7 @@ def segment_report_configured(
     clean = rows.filter(~F.col("_bad")).select(
         "file_name", "line_no", *cats, *numeric, *[finite_double(c).alias(f"{c}__value") for c in numeric]
     )
-    out = output_dir(spark, out_dir, "segment-report")
-    write_tables({"quarantine": quarantine}, out)
-    return publish_report(clean, spec, out, ["file_name", "line_no"], max_leaf_size, max_depth)
+    return clean, quarantine
 
 
 def publish_report(
@@ -421,7 +428,7 @@ def publish_report(
     }
     write_tables(tables | saved_tree.tables_of(spec, slots, spark), out)
     profiles = spark.read.parquet(os.path.join(out, "profiles"))
-    write_report(_packed_doc(tree, profiles), out)
+    write_report(packed_doc(tree.node_table(), profiles), out)
     return _node_rows(tree, profiles)
 
 
