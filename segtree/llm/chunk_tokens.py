@@ -4,7 +4,7 @@ A rolling hash of the text cuts it into chunks, so that equal passages give
 equal chunks wherever they stand. A task encodes each chunk once. The ids next
 to a cut may be wrong for the joined text, so every join is encoded again over a
 window that grows on both sides to the nearest place where no token can reach
-across: there the ids of window and chunks must agree.
+across. From there on, the ids of the window and of the chunks are the same.
 """
 
 from __future__ import annotations

@@ -76,8 +76,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     checkpoint_root(spark)
     rows = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
     counted = rows.mapInArrow(run, "file string, doc_id long, n_tokens long, ids_crc32 long").checkpoint()
-    # Names of part files ascend with doc_id, so files need one running total and rows one within their file.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # The numbers of part files ascend with doc_id, so files need one running total and rows one within their file.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = counted.groupBy("file").agg(F.sum("n_tokens").alias("all")).withColumn("skipped", F.coalesce(F.sum("all").over(before), F.lit(0)))
     within = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = counted.withColumn("start", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
