@@ -2,9 +2,10 @@
 
 Once a node's distinct points fit a per-task budget, growing its subtree
 with one Spark job per Lloyd iteration is mostly scheduling overhead.  Such
-nodes are grouped with ``groupBy(node).applyInPandas`` and their subtrees
-are grown with NumPy, many nodes in parallel.  The arithmetic is the same
-as on the distributed path, so the tree does not depend on the budget:
+nodes are grouped with ``groupBy(node).applyInArrow`` and their subtrees
+are grown with NumPy, many nodes in parallel.  Points stay in arrays from the
+first column to the last.  The arithmetic is the same as on the distributed
+path, so the tree does not depend on the budget:
 
 * coordinates are summed exactly, as integers in bins, then converted to
   double and divided once;
@@ -17,7 +18,7 @@ as on the distributed path, so the tree does not depend on the budget:
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from segtree.functions.batches import bin_unit, binned, exact_sums, far_apart, least_ranks, point_ranks, squared_distances
 
@@ -48,6 +49,38 @@ def initial_centers(x: np.ndarray, w: np.ndarray, draws: np.ndarray, turns: tupl
     return x[chosen][far_apart(x[chosen], weights, k)]
 
 
+RECORD_TYPES = {
+    "kind": pa.string(),
+    "node_id": pa.string(),
+    "parent_id": pa.string(),
+    "depth": pa.int32(),
+    "cluster_id": pa.int32(),
+    "n_rows": pa.int64(),
+    "n_distinct": pa.int64(),
+    "is_leaf": pa.bool_(),
+    "stop_reason": pa.string(),
+    "center": pa.list_(pa.float64()),
+    "features": pa.list_(pa.float64()),
+    "w": pa.int64(),
+}
+RECORD_SCHEMA = (
+    "kind string, node_id string, parent_id string, depth int, cluster_id int, n_rows long, "
+    "n_distinct long, is_leaf boolean, stop_reason string, center array<double>, "
+    "features array<double>, w long"
+)
+
+
+def vectors(x: np.ndarray) -> pa.ListArray:
+    """The rows of ``x`` as an Arrow column, without an object per value."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(np.ascontiguousarray(x).reshape(-1)))
+
+
+def records(kind: str, n: int, **columns: object) -> pa.Table:
+    """``n`` records of a kind; columns that are not given are null."""
+    given = {"kind": pa.repeat(kind, n)} | {c: v if isinstance(v, pa.Array) else pa.array(v, RECORD_TYPES[c]) for c, v in columns.items()}
+    return pa.table({c: given.get(c, pa.nulls(n, t)) for c, t in RECORD_TYPES.items()}, pa.schema(RECORD_TYPES.items()))
+
+
 def grow_subtree(
     node_id: str,
     depth: int,
@@ -59,10 +92,11 @@ def grow_subtree(
     max_leaf_size: int,
     max_depth: int,
     max_iter: int,
-):
-    """Grow one node's subtree; yields node, centre and leaf records."""
+) -> pa.Table:
+    """Grow one node's subtree; returns its node, centre and leaf records."""
     parts = binned(x)
     stack = [(node_id, depth, np.arange(x.shape[0]))]
+    nodes, found, centers_of, leaf_ids, leaf = [], [], [], [], np.empty(len(x), np.int32)
     while stack:
         nid, d, idx = stack.pop()
         xs, ws, own = x[idx], w[idx], [(b, values[idx]) for b, values in parts]
@@ -75,15 +109,14 @@ def grow_subtree(
             if same:
                 break
         labels = nearest(xs, centers)
+        centers_of.append(centers)
         for c in range(centers.shape[0]):
-            sel = labels == c
-            n_rows = int(ws[sel].sum()) if sel.any() else 0
-            yield ("center", None, nid, None, c, n_rows, None, None, None, centers[c].tolist(), None, None)
-            if not sel.any():
+            members = idx[labels == c]
+            n_rows, n_distinct = int(w[members].sum()), len(members)
+            found.append((nid, c, n_rows))
+            if not n_distinct:
                 continue
-            child = f"{nid}.{c}"
-            n_distinct = int(sel.sum())
-            cd = d + 1
+            child, cd = f"{nid}.{c}", d + 1
             if n_rows <= max_leaf_size:
                 stop = "size"
             elif n_distinct < 2:
@@ -92,60 +125,38 @@ def grow_subtree(
                 stop = "max_depth"
             else:
                 stop = None
-            yield ("node", child, nid, cd, c, n_rows, n_distinct, stop is not None, stop, None, None, None)
+            nodes.append((child, nid, cd, c, n_rows, n_distinct, stop is not None, stop))
             if stop is None:
-                stack.append((child, cd, idx[sel]))
+                stack.append((child, cd, members))
             else:
-                for i in idx[sel]:
-                    yield ("leaf", child, None, None, None, None, None, None, None, None, x[i].tolist(), int(w[i]))
-
-
-RECORD_FIELDS = [
-    "kind",
-    "node_id",
-    "parent_id",
-    "depth",
-    "cluster_id",
-    "n_rows",
-    "n_distinct",
-    "is_leaf",
-    "stop_reason",
-    "center",
-    "features",
-    "w",
-]
-RECORD_SCHEMA = (
-    "kind string, node_id string, parent_id string, depth int, cluster_id int, n_rows long, "
-    "n_distinct long, is_leaf boolean, stop_reason string, center array<double>, "
-    "features array<double>, w long"
-)
+                leaf[members] = len(leaf_ids)
+                leaf_ids.append(child)
+    node_fields = ("node_id", "parent_id", "depth", "cluster_id", "n_rows", "n_distinct", "is_leaf", "stop_reason")
+    return pa.concat_tables(
+        [
+            records("node", len(nodes), **dict(zip(node_fields, zip(*nodes)))),
+            records("center", len(found), **dict(zip(("parent_id", "cluster_id", "n_rows"), zip(*found))), center=vectors(np.concatenate(centers_of))),
+            records("leaf", len(x), node_id=pa.array(leaf_ids, pa.string()).take(pa.array(leaf)), features=vectors(x), w=w),
+        ]
+    )
+
+
+def matrix_of(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists of doubles as (rows, dims)."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def subtree_grower(group_cols: list[str], turns: tuple[int, ...], k: int, max_leaf_size: int, max_depth: int, max_iter: int):
-    """The function handed to ``applyInPandas``: one node's points in, records out."""
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        group_vals = [first[g] for g in group_cols]
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["features"].to_numpy()])
-        w = pdf["w"].to_numpy(dtype=np.int64)
-        recs = list(
-            grow_subtree(
-                str(first["node_id"]),
-                int(first["depth"]),
-                x,
-                w,
-                np.stack(pdf["draws"].to_numpy()),
-                turns,
-                k,
-                max_leaf_size,
-                max_depth,
-                max_iter,
-            )
-        )
-        out = pd.DataFrame.from_records(recs, columns=RECORD_FIELDS)
-        for g, v in zip(group_cols, group_vals):
-            out.insert(0, g, v)
+    """The function handed to ``applyInArrow``: one node's points in, records out."""
+
+    def grow(points: pa.Table) -> pa.Table:
+        x, draws = matrix_of(points["features"]), matrix_of(points["draws"])
+        w = points["w"].to_numpy()
+        node_id, depth = points["node_id"][0].as_py(), points["depth"][0].as_py()
+        out = grow_subtree(node_id, depth, x, w, draws, turns, k, max_leaf_size, max_depth, max_iter)
+        first = pa.array(np.zeros(len(out), np.int64))
+        for i, g in enumerate(group_cols):
+            out = out.add_column(i, g, points[g].slice(0, 1).take(first))
         return out
 
     return grow

@@ -119,9 +119,11 @@ def _partitions(spark: SparkSession, n_points: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-n_points // kmeans.POINTS_PER_PARTITION))
 
 
-# A node whose distinct points times dimensions fit this many cells has its
-# whole subtree grown inside one task (see segtree.operators.local_tree).
+# A node whose distinct points fit this many cells has its whole subtree grown
+# inside one task (see segtree.operators.local_tree).  Besides its coordinates, a
+# point takes room for its draws and its distances to the candidates for a start.
 LOCAL_BUDGET_CELLS = 2_000_000
+CELLS_PER_POINT = 16
 
 
 def cluster_tree(
@@ -140,9 +142,9 @@ def cluster_tree(
 
     With ``group_cols`` every group gets its own root and its own tree; all
     trees grow together.  Roots are always fitted on the distributed path;
-    below them, a node whose distinct points times dimensions fit
-    ``local_budget_cells`` is finished in one task (0 keeps every node
-    distributed).  The result is the same either way.
+    below them, a node whose distinct points fit ``local_budget_cells`` is
+    finished in one task (0 keeps every node distributed).  The result is the
+    same either way.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -194,10 +196,13 @@ def cluster_tree(
         ).first()
         if n_local and read_if_present(spark, f"{p_local}/level={level}") is None:
             local_pts = here.filter(F.col("state") == "local").select(*keys, "features", "w", kmeans.draws(seed).alias("draws"))
+            # Small tables can mean hours of work here, so tasks are not merged by size.
+            n_tasks = min(n_local, 4 * max(spark.sparkContext.defaultParallelism, n_local // 1000))
             (
                 local_pts.withColumn("depth", F.lit(level))
+                .repartition(n_tasks, *keys)
                 .groupBy(*keys)
-                .applyInPandas(grower, _record_schema(points, groups))
+                .applyInArrow(grower, _record_schema(points, groups))
                 .write.mode("overwrite")
                 .parquet(f"{p_local}/level={level}")
             )
@@ -223,7 +228,7 @@ def cluster_tree(
             .when(F.col("n_distinct") < 2, "unsplittable")
             .when(F.lit(depth) >= max_depth, "max_depth")
         )
-        fits = F.col("n_distinct") * F.lit(dim) <= F.lit(local_budget_cells)
+        fits = F.col("n_distinct") * F.lit(dim + CELLS_PER_POINT) <= F.lit(local_budget_cells)
         children = child_stats.select(
             *groups,
             F.col("child_id").alias("node_id"),

@@ -198,3 +198,11 @@ def test_start_meets_every_distant_group(spark):
     for parts in (1, 6):
         start = kmeans.init_centers(_points(spark, blobs).select(F.lit(0).alias("g"), "features").repartition(parts), ["g"], 5).collect()
         assert len({tuple(np.round(np.array(r.center) / 1e5)) for r in start}) == 5
+
+
+def test_points_of_few_dimensions_count_their_working_memory(spark):
+    points = spark.range(8_000).select(F.array((F.col("id") * F.col("id") % 100_003).cast("double")).alias("features"))
+    tree = cluster_tree(points, k=5, max_depth=2, max_iter=2, local_budget_cells=20_000)
+    finished_in_a_task = spark.read.parquet(f"{tree.state_dir}/nodes").filter("state = 'local'")
+    assert (finished_in_a_task.agg(F.max("n_distinct")).first()[0] or 0) * 10 <= 20_000
+    assert tree.leaves.agg(F.sum("w")).first()[0] == 8_000
