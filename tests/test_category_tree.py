@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from segtree.operators import category_tree as tree_module
 from segtree.operators.category_tree import category_tree
 from segtree.plans import segments
 
@@ -25,6 +26,14 @@ def test_one_task_and_many_grow_the_same_tree(spark):
     assert sum(w for _, w in alone.values()) == 1540
 
 
+def test_shares_are_not_counted_where_numbers_decide(spark, monkeypatch):
+    rows = [([float(i // 100 * 1_000_000 + i)], [f"c{i}"]) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    alone = _leaves(category_tree(df, k=3, max_leaf_size=200))
+    monkeypatch.setattr(tree_module, "_nearest", lambda *a: pytest.fail("counted the shares of every value"))
+    assert alone == _leaves(category_tree(df, k=3, max_leaf_size=200, local_points=400))
+
+
 def test_groups_told_apart_by_categories_alone(spark):
     """Three groups share no value with each other; their own values are spread over 100 codes of a second column."""
     rows = [([], [f"g{i % 3}", f"h{i % 3}", f"code {i}"]) for i in range(300)]
