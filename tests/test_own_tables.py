@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from segtree.operators import kmeans, report, saved_tree
 from segtree.plans import matrix, segments
+from segtree.sources.sinks import read_report, write_report
 
 HEADER = 'key,a.b,Höhe (cm),leaf_id,comment'
 
@@ -142,3 +143,11 @@ def test_groups_within_groups_are_found_whole(spark):
     groups = {(r.id % 3, r.id // 3 % 3): tuple(r.path) for r in found}
     assert len(found) == 180 and len(set(groups.values())) == 9 and len({p[0] for p in groups.values()}) == 3
     assert all(groups[r.id % 3, r.id // 3 % 3] == tuple(r.path) for r in found)
+
+
+def test_a_published_document_is_read_without_another_copy(spark, scratch):
+    lines = spark.createDataFrame([([0], '{"name":1,"children":['), ([0, 1], '{"name":2}'), ([1], "]}")], "place array<long>, text string")
+    write_report(lines, scratch)
+    found = read_report(spark, scratch)
+    assert json.loads(found.first()["doc"]) == {"name": 1, "children": [{"name": 2}]}
+    assert "Project" not in found._jdf.queryExecution().executedPlan().toString()
