@@ -201,8 +201,22 @@ def center_labels(positions: dict[str, int], centers: np.ndarray, ids: np.ndarra
     return label
 
 
-def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray):
-    """For ``mapInArrow``: rows with ``leaf_id``, reached from the root 'r' by the nearest child each time."""
+def stacked(packed: list[list]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed centres of several groups as centres (groups, most centres, dims) and cluster ids.
+
+    A group with fewer centres has infinitely distant ones in their place.
+    """
+    most = max((len(centers) for centers in packed), default=0)
+    dim = len(packed[0][0]["center"]) if most else 0
+    values, ids = np.full((len(packed), most, dim), np.inf), np.full((len(packed), most), -1)
+    for i, centers in enumerate(packed):
+        values[i, : len(centers)] = [c["center"] for c in centers]
+        ids[i, : len(centers)] = [c["cluster_id"] for c in centers]
+    return values, ids
+
+
+def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray, root: str = "r"):
+    """For ``mapInArrow``: rows with ``leaf_id``, reached from ``root`` by the nearest child each time."""
     dim = centers.shape[2]
     position = {parent: i for i, parent in enumerate(parents)}
     names = np.array([[f"{parent}.{c}" for c in row] for parent, row in zip(parents, ids)], dtype=object)
@@ -210,8 +224,8 @@ def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray):
 
     def descend(batches):
         for batch in batches:
-            x, leaf = _vectors(batch, dim), np.full(batch.num_rows, "r", dtype=object)
-            rows, at = np.arange(len(x)), np.full(len(x), position["r"])
+            x, leaf = _vectors(batch, dim), np.full(batch.num_rows, root, dtype=object)
+            rows, at = np.arange(len(x)), np.full(len(x), position[root])
             while len(rows):
                 near = squared_distances(x[rows], centers, at).argmin(axis=0)
                 leaf[rows], at = names[at, near], below[at, near]
@@ -219,3 +233,11 @@ def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray):
             yield batch.append_column("leaf_id", pa.array(leaf, pa.string()))
 
     return descend
+
+
+def subtree_leaves(points: pa.Table, nodes: pa.Table) -> pa.Table:
+    """For a cogrouped ``applyInArrow``: points that reached ``leaf_id``, moved down the subtree ``nodes`` below it."""
+    if not len(points) or not len(nodes):
+        return points
+    walk = tree_leaves(nodes["parent_id"].to_pylist(), *stacked(nodes["centers"].to_pylist()), nodes["subtree"][0].as_py())
+    return pa.Table.from_batches(walk(points.drop_columns("leaf_id").to_batches()))

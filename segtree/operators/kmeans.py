@@ -79,18 +79,9 @@ def _group_name(keys: list[str]) -> Column:
 
 
 def center_array(packed: DataFrame, keys: list[str]) -> tuple[list, dict[str, int], np.ndarray, np.ndarray]:
-    """Small packed centres on the driver: group keys, positions by name, centres and cluster ids.
-
-    Centres are (groups, most centres, dims); a group with fewer has infinitely
-    distant ones in their place.
-    """
+    """Small packed centres on the driver: group keys, positions by name, centres and cluster ids (see :func:`batches.stacked`)."""
     rows = packed.select(_group_name(keys), F.struct(*keys).alias("_keys"), "centers").collect()
-    most = max((len(r["centers"]) for r in rows), default=0)
-    dim = len(rows[0]["centers"][0]["center"]) if most else 0
-    centers, ids = np.full((len(rows), most, dim), np.inf), np.full((len(rows), most), -1)
-    for i, r in enumerate(rows):
-        centers[i, : len(r["centers"])] = [c["center"] for c in r["centers"]]
-        ids[i, : len(r["centers"])] = [c["cluster_id"] for c in r["centers"]]
+    centers, ids = batches.stacked([r["centers"] for r in rows])
     return [tuple(r["_keys"]) for r in rows], {r["_group"]: i for i, r in enumerate(rows)}, centers, ids
 
 

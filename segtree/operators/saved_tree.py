@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions import batches
-from segtree.functions.vectors import nearest_center
 from segtree.operators import encoding, kmeans
-from segtree.session import read_if_present
+from segtree.operators.tree import prefixes_of
+from segtree.session import checkpoint_root, read_if_present
 from segtree.spec import FeatureSpec
 
 SLOTS = "feature string, value string, idx int"
 
+# A subtree with at most so many split nodes is walked in one task.
+SUBTREE_SPLITS = 300
+
 
 @dataclass
 class SavedTree:
@@ -31,8 +34,17 @@ class SavedTree:
     nodes: DataFrame
 
     def label(self, points: DataFrame) -> DataFrame:
-        """Add ``features`` and ``leaf_id`` to rows holding the categoricals and ``<numeric>__value`` columns."""
-        return descend(self.encode(points), self.centers)
+        """Add ``features`` and ``leaf_id`` to rows holding the categoricals and ``<numeric>__value`` columns.
+
+        Rows with equal values walk down the tree as one.
+        """
+        checkpoint_root(points.sparkSession)
+        points = points.checkpoint()
+        columns = [*[f"{c}__value" for c in self.spec.numeric], *self.spec.categorical_in_order]
+        kinds = descend(self.encode(points.select(*columns).distinct()), self.centers)
+        same = [F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(columns)]
+        kinds = kinds.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)], "features", "leaf_id")
+        return points.join(kinds, same).select(*points.columns, "features", "leaf_id")
 
     def encode(self, points: DataFrame) -> DataFrame:
         """Add ``features``.  A category that the fit never saw has zeros in all its slots."""
@@ -64,23 +76,25 @@ def descend(rows: DataFrame, centers: DataFrame) -> DataFrame:
     """Walk rows down a fitted tree, to the nearest child centre each time; adds ``leaf_id``.
 
     ``centers`` holds ``parent_id, cluster_id, n_rows, center``; clusters without
-    rows made no node and are no candidates.  A tree whose centres are known to
-    be small goes to every task, so rows are read once and never shuffled;
-    otherwise each level is a join on the node.
+    rows made no node and are no candidates.  The nodes that have many splits below
+    them are few and go to every task.  Rows that end up above a smaller subtree
+    then meet its centres in one group.
     """
-    used = centers.filter("n_rows > 0").select(F.col("parent_id").alias("leaf_id"), "cluster_id", "center")
-    packed = kmeans.pack_centers(used, ["leaf_id"])
-    n_parents, most, dim, depth = packed.agg(
-        F.count("*"), F.max(F.size("centers")), F.max(F.size(F.col("centers")[0]["center"])), F.max(F.size(F.split("leaf_id", r"\.")))
-    ).first()
-    if kmeans.broadcast_ok(n_parents, most or 0, dim or 0):
-        cloudpickle.register_pickle_by_value(batches)
-        groups, _, values, ids = kmeans.center_array(packed, ["leaf_id"])
-        schema = rows.withColumn("leaf_id", F.lit("r")).schema
-        return rows.mapInArrow(batches.tree_leaves([g for (g,) in groups], values, ids), schema)
-    near = nearest_center(F.col("features"), F.col("centers"))
+    cloudpickle.register_pickle_by_value(batches)
+    checkpoint_root(rows.sparkSession)
+    used = centers.filter("n_rows > 0").select("parent_id", "cluster_id", "center")
+    packed = kmeans.pack_centers(used, ["parent_id"]).checkpoint()
+    above = packed.select("parent_id", F.explode(prefixes_of("parent_id")).alias("subtree"))
+    small = above.groupBy("subtree").count().filter(F.col("count") <= SUBTREE_SPLITS)
+    highest = above.join(small, "subtree").groupBy("parent_id").agg(F.min_by("subtree", F.length("subtree")).alias("subtree"))
+    placed = packed.join(highest, "parent_id", "left").checkpoint()
+
     reached = rows.withColumn("leaf_id", F.lit("r"))
-    for _ in range(depth):
-        child = F.concat(F.col("leaf_id"), F.lit("."), near["cluster_id"].cast("string"))
-        reached = reached.join(packed, "leaf_id", "left").withColumn("leaf_id", F.coalesce(child, "leaf_id")).drop("centers")
-    return reached.select(*rows.columns, "leaf_id")
+    groups, _, values, ids = kmeans.center_array(placed.filter("subtree is null"), ["parent_id"])
+    if groups:
+        reached = rows.mapInArrow(batches.tree_leaves([g for (g,) in groups], values, ids), reached.schema).checkpoint()
+    below = placed.filter("subtree is not null")
+    on = F.col("leaf_id") == F.col("subtree")
+    ends = below.select("subtree").distinct()
+    moved = reached.join(ends, on, "left_semi").groupBy("leaf_id").cogroup(below.groupBy("subtree")).applyInArrow(batches.subtree_leaves, reached.schema)
+    return reached.join(ends, on, "left_anti").unionAll(moved)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segtree.operators import kmeans, report, saved_tree
+from segtree.operators.tree import cluster_tree
 from segtree.plans import matrix, segments
 from segtree.sources.sinks import read_report, write_report
 
@@ -151,3 +152,12 @@ def test_a_published_document_is_read_without_another_copy(spark, scratch):
     found = read_report(spark, scratch)
     assert json.loads(found.first()["doc"]) == {"name": 1, "children": [{"name": 2}]}
     assert "Project" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_trees_are_walked_subtree_by_subtree(spark, monkeypatch):
+    points = spark.range(3000).select("id", F.array((F.col("id") % 997).cast("double"), (F.col("id") % 3).cast("double")).alias("features"))
+    tree = cluster_tree(points.select("features"), k=3, max_leaf_size=20)
+    fitted = sorted(tree.members(points).select("id", "leaf_id").collect())
+    for most in (1, 7, 10_000):
+        monkeypatch.setattr(saved_tree, "SUBTREE_SPLITS", most)
+        assert sorted(saved_tree.descend(points, tree.centers).select("id", "leaf_id").collect()) == fitted
