@@ -99,7 +99,10 @@ def grow_subtree(
     nodes, found, centers_of, leaf_ids, leaf = [], [], [], [], np.empty(len(x), np.int32)
     while stack:
         nid, d, idx = stack.pop()
-        xs, ws, own = x[idx], w[idx], [(b, values[idx]) for b, values in parts]
+        # Slots that are zero in all points are zero in all centres too, and add nothing to a distance.
+        used = np.flatnonzero(x[idx].any(axis=0))
+        at = np.ix_(idx, used)
+        xs, ws, own = x[at], w[idx], [(b, values[at]) for b, values in parts]
         centers = initial_centers(xs, ws, draws[idx], turns, k)
         for _ in range(max_iter):
             labels = nearest(xs, centers)
@@ -109,7 +112,9 @@ def grow_subtree(
             if same:
                 break
         labels = nearest(xs, centers)
-        centers_of.append(centers)
+        whole = np.zeros((len(centers), x.shape[1]))
+        whole[:, used] = centers
+        centers_of.append(whole)
         for c in range(centers.shape[0]):
             members = idx[labels == c]
             n_rows, n_distinct = int(w[members].sum()), len(members)

@@ -30,7 +30,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segtree.functions import batches
@@ -97,14 +97,14 @@ class SegmentTree:
         return node_profiles(members, features, list(self.group_cols))
 
 
-def node_profiles(members: DataFrame, features: list[str], group_cols: list[str] | None = None) -> DataFrame:
-    """``group..., node_id, feature, value, n`` from rows carrying ``leaf_id``."""
+def node_profiles(members: DataFrame, features: list[str], group_cols: list[str] | None = None, weight: str | None = None) -> DataFrame:
+    """``group..., node_id, feature, value, n`` from rows carrying ``leaf_id``; each counts ``weight`` times, or once."""
     group_cols = group_cols or []
     pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in features]
     per_leaf = (
-        members.select(*group_cols, "leaf_id", F.explode(F.array(*pairs)).alias("_p"))
+        members.select(*group_cols, "leaf_id", _weight(weight).alias("_n"), F.explode(F.array(*pairs)).alias("_p"))
         .groupBy(*group_cols, "leaf_id", "_p.feature", "_p.value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_n").alias("n"))
     )
     return (
         per_leaf.select(*group_cols, F.explode(prefixes_of("leaf_id")).alias("node_id"), "feature", "value", "n")
@@ -113,6 +113,8 @@ def node_profiles(members: DataFrame, features: list[str], group_cols: list[str]
     )
 
 
+def _weight(weight: str | None) -> Column:
+    return F.col(weight).cast("long") if weight else F.lit(1).cast("long")
 
 
 def _partitions(spark: SparkSession, n_points: int) -> int:
@@ -137,14 +139,15 @@ def cluster_tree(
     state_dir: str | None = None,
     resume: bool = False,
     local_budget_cells: int = LOCAL_BUDGET_CELLS,
+    weight: str | None = None,
 ) -> SegmentTree:
     """Grow a segment tree over ``points`` (``group_cols..., features``).
 
-    With ``group_cols`` every group gets its own root and its own tree; all
-    trees grow together.  Roots are always fitted on the distributed path;
-    below them, a node whose distinct points fit ``local_budget_cells`` is
-    finished in one task (0 keeps every node distributed).  The result is the
-    same either way.
+    A point stands for ``weight`` rows, or one.  With ``group_cols`` every
+    group gets its own root and its own tree; all trees grow together.  A
+    single root is always fitted on the distributed path; any other node whose
+    distinct points fit ``local_budget_cells`` is finished in one task (0 keeps
+    every node distributed).  The result is the same either way.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
@@ -159,15 +162,23 @@ def cluster_tree(
     if done_nodes is not None:
         level = int(done_nodes.agg(F.max("level")).first()[0])
     else:
-        collapsed = points.groupBy(*groups, "features").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+        collapsed = points.groupBy(*groups, "features").agg(F.sum(_weight(weight)).alias("w")).checkpoint(eager=True)
         n_points, dim = _point_stats(collapsed)
         if n_points == 0:
             raise ValueError("no rows to segment")
+        roots = collapsed.groupBy(*groups).agg(F.sum("w").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         root_pts = collapsed.withColumn("node_id", F.lit("r")).withColumn("state", F.lit("open"))
+        if groups:
+            fits = F.col("n_distinct") * F.lit(dim + CELLS_PER_POINT) <= F.lit(local_budget_cells)
+            roots = roots.withColumn("state", F.when(fits, "local").otherwise("open")).checkpoint()
+            own = roots.select(*[F.col(g).alias(f"_root_{g}") for g in groups], "state")
+            same = [F.col(g).eqNullSafe(F.col(f"_root_{g}")) for g in groups]
+            root_pts = root_pts.drop("state").join(own, same).select(*collapsed.columns, "node_id", "state")
+        else:
+            roots = roots.withColumn("state", F.lit("open"))
         root_pts.repartition(_partitions(spark, n_points)).write.mode("overwrite").partitionBy("state").parquet(
             f"{p_points}/level=0"
         )
-        roots = collapsed.groupBy(*groups).agg(F.sum("w").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         roots.select(
             *groups,
             F.lit("r").alias("node_id"),
@@ -178,7 +189,7 @@ def cluster_tree(
             "n_distinct",
             F.lit(False).alias("is_leaf"),
             F.lit(None).cast("string").alias("stop_reason"),
-            F.lit("open").alias("state"),
+            "state",
         ).write.mode("overwrite").parquet(f"{p_nodes}/level=0")
         level = 0
     if done_nodes is not None:
@@ -278,11 +289,10 @@ def cluster_tree(
     center_cols = [*groups, "parent_id", "cluster_id", "n_rows", "center"]
     nodes = spark.read.parquet(p_nodes).select(*node_cols)
     centers_all = read_if_present(spark, p_centers)
-    centers_all = (
-        centers_all.select(*center_cols)
-        if centers_all is not None
-        else spark.createDataFrame([], "parent_id string, cluster_id int, n_rows long, center array<double>")
-    )
+    if centers_all is None:
+        # Every tree was finished in a task.
+        centers_all = local.limit(0)
+    centers_all = centers_all.select(*center_cols)
     leaves = (
         spark.read.parquet(p_points)
         .filter(F.col("state") == "leaf")

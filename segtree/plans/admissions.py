@@ -279,6 +279,18 @@ def encode_points(points: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, Data
     return encoded, dictionary
 
 
+def encode_kinds(rows: DataFrame, spec: FeatureSpec, group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame | None]:
+    """Clean rows with equal features as one: their ``features`` vector and their number, ``_rows``.
+
+    Rows are many and vectors are wide, so only kinds of rows get a vector.  Also
+    returns the frequency dictionary, fitted on all rows.
+    """
+    cats, numbers = spec.categorical_in_order, [f"{c}__value" for c in spec.numeric]
+    dictionary, widths = E.checked_frequency_index(rows, cats) if cats else (None, {})
+    kinds = rows.groupBy(*group_cols, *dict.fromkeys(spec.feature), *numbers).agg(F.count(F.lit(1)).alias("_rows"))
+    return E.assemble(kinds, numbers, cats, dictionary, widths).checkpoint(), dictionary
+
+
 def assembled_feature_vectors(spark: SparkSession, data_dir: str, spec_id: int = 1) -> DataFrame:
     """The clustering vector of every clean admission (unscaled numerics, then one-hot blocks)."""
     spec = spec_of(spark, data_dir, spec_id)

@@ -22,14 +22,13 @@ from segtree.operators.encoding import (
     MAX_ONE_HOT_WIDTH,
     assemble,
     category_dictionary,
-    checked_frequency_index,
     dictionary_widths,
 )
 from segtree.operators.ranking import rank_within
 from segtree.operators.saved_tree import SavedTree
-from segtree.operators.tree import SegmentTree, cluster_tree, prefixes_of
+from segtree.operators.tree import SegmentTree, cluster_tree, node_profiles, path_of, prefixes_of
 from segtree.plans import output_dir, table
-from segtree.plans.admissions import CATEGORICAL, clean_points, encode_points, spec_of
+from segtree.plans.admissions import CATEGORICAL, clean_points, encode_kinds, encode_points, spec_of
 from segtree.session import checkpoint_root
 from segtree.sources.admissions import latest_per_admission
 from segtree.sources.lines import scan_csv
@@ -45,12 +44,53 @@ SEED = 42
 
 @dataclass
 class AdmissionSegments:
+    """Clean rows, their kinds (see :func:`encode_kinds`) and the tree grown over these."""
+
     spec: FeatureSpec
     rows: DataFrame
+    kinds: DataFrame
+    slots: DataFrame | None
     tree: SegmentTree
 
     def members(self) -> DataFrame:
-        return self.tree.members(self.rows)
+        """The rows with ``leaf_id`` and ``path``."""
+        columns = [*self.tree.group_cols, *dict.fromkeys(self.spec.feature)]
+        leaves = self.tree.members(self.kinds).select(*columns, "leaf_id")
+        side = F.broadcast(leaves) if self.tree.small_leaves else leaves
+        return self.rows.join(side, columns).select(*self.rows.columns, "leaf_id", path_of("leaf_id").alias("path"))
+
+    def profiles(self) -> DataFrame:
+        """Counts of every feature's raw text values at every node."""
+        return node_profiles(self.tree.members(self.kinds), list(dict.fromkeys(self.spec.feature)), list(self.tree.group_cols), "_rows")
+
+
+def segments_of(
+    clean: DataFrame,
+    spec: FeatureSpec,
+    group_cols: tuple[str, ...] = (),
+    state_root: str | None = None,
+    max_leaf_size: int = MAX_LEAF_SIZE,
+    max_depth: int = MAX_DEPTH,
+) -> AdmissionSegments:
+    """Grow the tree of clean rows: the categoricals and numerics as text, and ``<numeric>__value`` as doubles."""
+    checkpoint_root(clean.sparkSession)
+    rows = clean.checkpoint()
+    kinds, slots = encode_kinds(rows, spec, group_cols)
+    state_dir = None
+    if state_root:
+        state_dir = os.path.join(state_root, _fingerprint(kinds.select(*group_cols, "features", "_rows"), spec.k, max_leaf_size, max_depth, SEED))
+    tree = cluster_tree(
+        kinds.select(*group_cols, "features", "_rows"),
+        k=spec.k,
+        max_leaf_size=max_leaf_size,
+        max_depth=max_depth,
+        seed=SEED,
+        group_cols=group_cols,
+        state_dir=state_dir,
+        resume=state_dir is not None,
+        weight="_rows",
+    )
+    return AdmissionSegments(spec, rows, kinds, slots, tree)
 
 
 def encoded_admissions(spark: SparkSession, data_dir: str, spec_id: int = 1) -> tuple[FeatureSpec, DataFrame]:
@@ -81,22 +121,8 @@ def admission_segments(
 
     With ``state_root`` a stopped run over the same rows and parameters is resumed.
     """
-    spec, encoded = encoded_admissions(spark, data_dir, spec_id)
-    encoded = encoded.checkpoint(eager=True)
-    state_dir = None
-    if state_root:
-        state_dir = os.path.join(state_root, _fingerprint(encoded.select(*group_cols, "features"), spec.k, max_leaf_size, max_depth, SEED))
-    tree = cluster_tree(
-        encoded.select(*group_cols, "features"),
-        k=spec.k,
-        max_leaf_size=max_leaf_size,
-        max_depth=max_depth,
-        seed=SEED,
-        group_cols=group_cols,
-        state_dir=state_dir,
-        resume=state_dir is not None,
-    )
-    return AdmissionSegments(spec, encoded, tree)
+    spec = spec_of(spark, data_dir, spec_id).validate()
+    return segments_of(clean_points(table(spark, data_dir, "admissions"), spec), spec, group_cols, state_root, max_leaf_size, max_depth)
 
 
 def segment_tree_admissions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,9 +167,7 @@ def segment_leaf_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw value counts of every spec feature at every node of the tree."""
-    seg = admission_segments(spark, data_dir)
-    feats = list(dict.fromkeys(seg.spec.feature))
-    return seg.tree.profiles(seg.members(), feats)
+    return admission_segments(spark, data_dir).profiles()
 
 
 def segment_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +200,7 @@ def segment_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from segtree.operators.report import value_shares
 
-    seg = admission_segments(spark, data_dir)
-    feats = list(dict.fromkeys(seg.spec.feature))
-    return value_shares(seg.tree.profiles(seg.members(), feats), []).select("node_id", "feature", "value", "n", "pct")
+    return value_shares(admission_segments(spark, data_dir).profiles(), []).select("node_id", "feature", "value", "n", "pct")
 
 
 def segment_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +225,8 @@ def kmeans_by_site(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int
 def segment_report_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate segment tree and profile for every site, all sites grown together."""
     seg = admission_segments(spark, data_dir, group_cols=("site_code",))
-    feats = list(dict.fromkeys(seg.spec.feature))
-    prof = seg.tree.profiles(seg.members(), feats)
     nodes = seg.tree.nodes.select("site_code", "node_id", "n_rows")
-    return prof.join(nodes, ["site_code", "node_id"]).select("site_code", "node_id", "n_rows", "feature", "value", "n")
+    return seg.profiles().join(nodes, ["site_code", "node_id"]).select("site_code", "node_id", "n_rows", "feature", "value", "n")
 
 
 def _node_rows(tree: SegmentTree, profiles: DataFrame) -> DataFrame:
@@ -270,8 +290,6 @@ def record_leaf_document(spark: SparkSession, data_dir: str, out_dir: str | None
     neither), ``adm`` and ``payor`` (admission type and payor group numbered from
     1 by frequency, prefixed ``a`` and ``p``).  Published as ``results.json``.
     """
-    from segtree.operators.tree import node_profiles
-
     seg = admission_segments(spark, data_dir)
     rows = seg.members()
     adm = _codes_by_frequency(seg.rows, "admission_type_itemid", "a")
@@ -410,12 +428,8 @@ def publish_report(
     ``names`` gives the features other names in everything written.
     """
     spark = clean.sparkSession
-    checkpoint_root(spark)
-    encoded, slots = encode_points(clean, spec)
-    encoded = encoded.checkpoint()
-    tree = cluster_tree(encoded.select("features"), k=spec.k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
-    members = tree.members(encoded).drop("features").checkpoint()
-    profiles = tree.profiles(members, list(spec.feature))
+    seg = segments_of(clean, spec, max_leaf_size=max_leaf_size, max_depth=max_depth)
+    tree, slots, members, profiles = seg.tree, seg.slots, seg.members(), seg.profiles()
     if names:
         profiles = profiles.replace(names, subset=["feature"])
         slots = slots.replace(names, subset=["feature"]) if slots is not None else None
@@ -522,9 +536,8 @@ def csv_report(spark: SparkSession, csv_path: str, config_path: str, k: int, out
 def save_admissions_tree(spark: SparkSession, data_dir: str, path: str) -> SavedTree:
     """Fit the admissions tree and save it under ``path`` for labelling later rows."""
     seg = admission_segments(spark, data_dir)
-    slots, _ = checked_frequency_index(seg.rows, seg.spec.categorical_in_order)
     # The nodes come last: their presence marks a whole tree.
-    write_tables(saved_tree.tables_of(seg.spec, slots, spark) | {"centers": seg.tree.centers, "nodes": seg.tree.node_table()}, path)
+    write_tables(saved_tree.tables_of(seg.spec, seg.slots, spark) | {"centers": seg.tree.centers, "nodes": seg.tree.node_table()}, path)
     return saved_tree.load(spark, path)
 
 

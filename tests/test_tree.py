@@ -206,3 +206,12 @@ def test_points_of_few_dimensions_count_their_working_memory(spark):
     finished_in_a_task = spark.read.parquet(f"{tree.state_dir}/nodes").filter("state = 'local'")
     assert (finished_in_a_task.agg(F.max("n_distinct")).first()[0] or 0) * 10 <= 20_000
     assert tree.leaves.agg(F.sum("w")).first()[0] == 8_000
+
+
+def test_small_trees_of_groups_are_grown_in_tasks(spark):
+    rows = [(g, [float(i * (g + 3) % 400), float(i % 5)], 1 + i % 2) for g in range(6) for i in range(60 * g + 1)]
+    points = spark.createDataFrame(rows, "g int, features array<double>, n int")
+    found = [cluster_tree(points, k=3, max_depth=4, group_cols=["g"], local_budget_cells=cells, weight="n") for cells in (0, 2_000_000)]
+    nodes, centers = ([sorted(map(str, t.collect())) for t in tables] for tables in zip(*[(tree.node_table(), tree.centers) for tree in found]))
+    assert nodes[0] == nodes[1] and centers[0] == centers[1]
+    assert spark.read.parquet(f"{found[1].state_dir}/nodes").filter("state = 'open'").isEmpty()
