@@ -215,3 +215,21 @@ def test_small_trees_of_groups_are_grown_in_tasks(spark):
     nodes, centers = ([sorted(map(str, t.collect())) for t in tables] for tables in zip(*[(tree.node_table(), tree.centers) for tree in found]))
     assert nodes[0] == nodes[1] and centers[0] == centers[1]
     assert spark.read.parquet(f"{found[1].state_dir}/nodes").filter("state = 'open'").isEmpty()
+
+
+def test_growing_a_subtree_takes_little_more_room_than_its_points():
+    import tracemalloc
+
+    import numpy as np
+
+    from segtree.operators.local_tree import grow_subtree
+
+    draw = np.random.default_rng(1)
+    x = np.eye(100)[draw.integers(2, 100, 10_000)]
+    x[:, 0] = draw.integers(0, 10_000, 10_000) / 10
+    tracemalloc.start()
+    try:
+        grow_subtree("r", 0, x, np.ones(len(x), np.int64), draw.exponential(size=(len(x), 3)), (1, 10, 10), 5, 2_000, 32, 10)
+        assert tracemalloc.get_traced_memory()[1] < 3 * x.nbytes
+    finally:
+        tracemalloc.stop()
