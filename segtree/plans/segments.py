@@ -612,10 +612,10 @@ def segment_report_prefixed_document(spark: SparkSession, data_dir: str, out_dir
     return read_report(spark, out)
 
 
-def _prefixed(members: DataFrame, ethnicity: str, payor: str, admission: str) -> DataFrame:
-    """``leaf_id`` and the three categoricals under their short names, values prefixed by a letter."""
+def _prefixed(members: DataFrame, ethnicity: str, payor: str, admission: str, *keep: str) -> DataFrame:
+    """``leaf_id``, ``keep`` and the three categoricals under their short names, values prefixed by a letter."""
     short = [("eth", "e", ethnicity), ("payor", "p", payor), ("adm", "a", admission)]
-    return members.select("leaf_id", *[F.concat(F.lit(letter), F.col(c)).alias(name) for name, letter, c in short])
+    return members.select("leaf_id", *keep, *[F.concat(F.lit(letter), F.col(c)).alias(name) for name, letter, c in short])
 
 
 def segment_report_positional(
@@ -677,10 +677,12 @@ def _publish_positional(
     for c, w in widths.items():
         if w > MAX_ONE_HOT_WIDTH:
             raise ValueError(f"categorical column {c} has {w} values; over {MAX_ONE_HOT_WIDTH}")
-    blocks = assemble(clean, [], cats, slots, widths, out="blocks")
+    # Rows are many and vectors are wide, so only kinds of rows get a vector.
+    kinds = clean.groupBy(*cats, "numerics").agg(F.count(F.lit(1)).alias("_rows"))
+    blocks = assemble(kinds, [], cats, slots, widths, out="blocks")
     encoded = blocks.withColumn("features", F.concat("numerics", "blocks")).drop("blocks").checkpoint(eager=True)
-    tree = cluster_tree(encoded.select("features"), k=k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED)
-    members = _prefixed(tree.members(encoded), "ethnicity", "payor", "admission")
-    profiles = tree.profiles(members, ["eth", "payor", "adm"]).checkpoint(eager=True)
+    tree = cluster_tree(encoded.select("features", "_rows"), k=k, max_leaf_size=max_leaf_size, max_depth=max_depth, seed=SEED, weight="_rows")
+    members = _prefixed(tree.members(encoded), "ethnicity", "payor", "admission", "_rows")
+    profiles = node_profiles(members, ["eth", "payor", "adm"], weight="_rows").checkpoint(eager=True)
     write_report(_prefixed_doc(tree, profiles), out)
     return _node_rows(tree, profiles).drop("stop_reason")
