@@ -92,20 +92,26 @@ def _split_outgrown(members: DataFrame, saved: SavedTree, max_leaf_size: int, ma
     """Members with those of outgrown leaves moved to new leaves below, and the centres found there."""
     large = members.groupBy("leaf_id").count().filter((F.col("count") > max_leaf_size) & (F.size(F.split("leaf_id", r"\.")) <= max_depth))
     large = large.select("leaf_id").checkpoint()
-    encoded = saved.encode(members.join(large, "leaf_id", "left_semi")).withColumnRenamed("leaf_id", "within").checkpoint()
+    # Rows are many and vectors are wide, so only kinds of rows get a vector.
+    columns = [*[f"{c}__value" for c in saved.spec.numeric], *saved.spec.categorical_in_order]
+    kinds = members.join(large, "leaf_id", "left_semi").groupBy("leaf_id", *columns).agg(F.count(F.lit(1)).alias("_rows"))
+    encoded = saved.encode(kinds).withColumnRenamed("leaf_id", "within").checkpoint()
     # Copies of one row cannot be split.
     mixed = encoded.groupBy("within").agg(F.min("features").alias("low"), F.max("features").alias("high")).filter("low != high").select("within").checkpoint()
     if mixed.isEmpty():
         return members, saved.centers.limit(0)
     outgrown = encoded.join(mixed, "within", "left_semi")
-    tree = cluster_tree(outgrown.select("within", "features"), saved.spec.k, max_leaf_size, max_depth, seed=SEED, group_cols=["within"])
+    points = outgrown.select("within", "features", "_rows")
+    tree = cluster_tree(points, saved.spec.k, max_leaf_size, max_depth, seed=SEED, group_cols=["within"], weight="_rows")
 
     def below(node: str) -> Column:
         return F.concat("within", F.substring(node, 2, 1 << 20))
 
     # All leaves are split together, so nodes past the depth limit are cut off afterwards.
     leaf = F.array_join(F.slice(F.split(below("leaf_id"), r"\."), 1, max_depth + 1), ".")
-    moved = tree.members(outgrown).withColumn("leaf_id", leaf).select(*members.columns)
+    ends = tree.members(outgrown).select("within", leaf.alias("_leaf"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)])
+    same = [F.col("leaf_id") == F.col("within"), *[F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(columns)]]
+    moved = members.join(ends, same).withColumn("leaf_id", F.col("_leaf")).select(*members.columns)
     kept = members.join(mixed.withColumnRenamed("within", "leaf_id"), "leaf_id", "left_anti").select(*members.columns)
     centers = tree.centers.withColumn("parent_id", below("parent_id")).filter(F.size(F.split("parent_id", r"\.")) <= max_depth)
     return kept.unionByName(moved), centers.select(*saved.centers.columns)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from segtree.operators.saved_tree import SavedTree
 from segtree.plans import refresh
 from segtree.spec import FeatureSpec
 
@@ -60,3 +61,12 @@ def test_files_are_added_once_and_outgrown_leaves_split(spark, scratch):
 def test_a_report_must_exist(spark, scratch):
     with pytest.raises(ValueError, match="no report"):
         refresh.add_files(_landed(spark, {}), f"{scratch}/none")
+
+
+def test_repeated_rows_of_outgrown_leaves_are_encoded_once(spark, scratch, monkeypatch):
+    sizes, encode = [], SavedTree.encode
+    refresh.start_report(_landed(spark, {"a.csv": [f"{i},w{i % 3},{i % 60}" for i in range(300)]}), FeatureSpec(("ward", "days"), ("ward",), k=3), scratch)
+    monkeypatch.setattr(SavedTree, "encode", lambda self, rows: sizes.append(rows.count()) or encode(self, rows))
+    rows = refresh.add_files(_landed(spark, {"b.csv": [f"{i},w1,{i % 5}" for i in range(2000)]}), scratch).collect()
+    _check(rows, Counter({"w0": 100, "w1": 2100, "w2": 100}))
+    assert len(sizes) == 2 and max(sizes) <= 65
