@@ -260,6 +260,7 @@ def tree_leaves(parents: list[str], centers: np.ndarray, ids: np.ndarray, root:
 
 def subtree_leaves(points: pa.Table, nodes: pa.Table) -> pa.Table:
     """For a cogrouped ``applyInArrow``: points that reached ``leaf_id``, moved down the subtree ``nodes`` below it."""
+    points = points.drop_columns("_portion")
     if not len(points) or not len(nodes):
         return points
     walk = tree_leaves(nodes["parent_id"].to_pylist(), *stacked(nodes["centers"].to_pylist()), nodes["subtree"][0].as_py())

@@ -25,6 +25,9 @@ SLOTS = "feature string, value string, idx int"
 # A subtree with at most so many split nodes is walked in one task.
 SUBTREE_SPLITS = 300
 
+# Rows that reach one subtree are dealt out over groups of about so many coordinates.
+GROUP_CELLS = 2_000_000
+
 
 @dataclass
 class SavedTree:
@@ -78,7 +81,7 @@ def descend(rows: DataFrame, centers: DataFrame) -> DataFrame:
     ``centers`` holds ``parent_id, cluster_id, n_rows, center``; clusters without
     rows made no node and are no candidates.  The nodes that have many splits below
     them are few and go to every task.  Rows that end up above a smaller subtree
-    then meet its centres in one group.
+    then meet its centres in groups of bounded size, however many rows crowd there.
     """
     cloudpickle.register_pickle_by_value(batches)
     checkpoint_root(rows.sparkSession)
@@ -92,9 +95,14 @@ def descend(rows: DataFrame, centers: DataFrame) -> DataFrame:
     reached = rows.withColumn("leaf_id", F.lit("r"))
     groups, _, values, ids = kmeans.center_array(placed.filter("subtree is null"), ["parent_id"])
     if groups:
-        reached = rows.mapInArrow(batches.tree_leaves([g for (g,) in groups], values, ids), reached.schema).checkpoint()
+        reached = rows.mapInArrow(batches.tree_leaves([g for (g,) in groups], values, ids), reached.schema)
+    reached = reached.checkpoint()
     below = placed.filter("subtree is not null")
     on = F.col("leaf_id") == F.col("subtree")
-    ends = below.select("subtree").distinct()
-    moved = reached.join(ends, on, "left_semi").groupBy("leaf_id").cogroup(below.groupBy("subtree")).applyInArrow(batches.subtree_leaves, reached.schema)
+    arrived = reached.groupBy(F.col("leaf_id").alias("subtree")).agg(F.ceil(F.sum(F.size("features")) / GROUP_CELLS).alias("_portions"))
+    ends = below.select("subtree").distinct().join(arrived, "subtree").checkpoint()
+    portion = F.pmod(F.xxhash64(*reached.columns), "_portions").alias("_portion")
+    crowds = reached.join(ends, on).select(*reached.columns, portion).groupBy("leaf_id", "_portion")
+    walks = below.join(ends, "subtree").withColumn("_portion", F.explode(F.expr("sequence(0L, _portions - 1)"))).groupBy("subtree", "_portion")
+    moved = crowds.cogroup(walks).applyInArrow(batches.subtree_leaves, reached.schema)
     return reached.join(ends, on, "left_anti").unionAll(moved)

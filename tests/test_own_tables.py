@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segtree.functions import batches
 from segtree.operators import kmeans, report, saved_tree
 from segtree.operators.tree import cluster_tree
 from segtree.plans import matrix, segments
@@ -161,3 +162,19 @@ def test_large_trees_are_walked_subtree_by_subtree(spark, monkeypatch):
     for most in (1, 7, 10_000):
         monkeypatch.setattr(saved_tree, "SUBTREE_SPLITS", most)
         assert sorted(saved_tree.descend(points, tree.centers).select("id", "leaf_id").collect()) == fitted
+
+
+def test_rows_that_crowd_below_one_subtree_are_dealt_out(spark, monkeypatch):
+    points = spark.range(300).select("id", F.array(F.col("id").cast("double"), (F.col("id") % 3).cast("double")).alias("features"))
+    tree = cluster_tree(points.select("features"), k=3, max_leaf_size=20)
+    walk = batches.subtree_leaves
+
+    def bounded(rows, nodes):
+        assert len(rows) <= 100
+        return walk(rows, nodes)
+
+    monkeypatch.setattr(batches, "subtree_leaves", bounded)
+    fitted = sorted(tree.members(points).select("id", "leaf_id").collect())
+    for cells in (120, 4):
+        monkeypatch.setattr(saved_tree, "GROUP_CELLS", cells, raising=False)
+        assert sorted(saved_tree.descend(points, tree.centers).select("id", "leaf_id").collect()) == fitted
